@@ -24,7 +24,7 @@ def field(obj: Column, name: str) -> Column:
     """Value of the first non-NULL entry whose key equals ``name`` ignoring case."""
     wanted = name.lower()
     hits = F.filter(F.map_entries(obj), lambda e: (F.lower(e["key"]) == F.lit(wanted)) & e["value"].isNotNull())
-    return F.element_at(hits, 1)["value"]
+    return F.try_element_at(hits, F.lit(1))["value"]
 
 
 def integer(text: Column, dtype: str = "bigint") -> Column:

@@ -34,10 +34,13 @@ def top_k_per_group(
 def top_values(df: DataFrame, column: str, k: int, parents: Sequence[str] = ()) -> DataFrame:
     """The ``k`` largest distinct values of ``column`` (by value), within each parent combination.
 
-    Returns the distinct (parents..., column) rows that are kept.  Distinct
-    values are found with an aggregate first, so the ranking only sees one
-    row per value.
+    Returns the distinct (parents..., column) rows that are kept.  Without
+    parents this is a distributed top-k (each task keeps its own k before
+    the merge); with parents, a ranking window per parent over distinct
+    values.
     """
     values = df.where(F.col(column).isNotNull()).select(*parents, column).distinct()
+    if not parents:
+        return values.orderBy(F.col(column).desc()).limit(k)
     ranked = top_k_per_group(values, list(parents), [F.col(column).desc()], k, "_value_rank", "dense_rank")
     return ranked.drop("_value_rank")
