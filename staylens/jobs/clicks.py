@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.plans import clicks as plan
-from staylens.sources.tables import read_table
+from staylens.sources.tables import read_table, table_path
+from staylens.streaming.clicks import clickstream_tables as run_tables
+from staylens.workspace import run_dir
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +131,25 @@ def heavy_session_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legend figures of the session dashboard series."""
     return plan.session_series_summary(session_series(spark, data_dir))
+
+
+def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the click topic as a stream into the seven windowed tables; report rows per table."""
+    users = plan.current_users(_users(spark, data_dir))
+    codes = plan.current_codes(_codes(spark, data_dir))
+    paths = run_tables(spark, table_path(data_dir, "clickstream"), users, codes, run_dir(spark, "clickstream_tables"), export=False)
+    counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, p in paths.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def window_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every update of the seven windowed click tables as JSON documents; return the documents."""
+    users = plan.current_users(_users(spark, data_dir))
+    codes = plan.current_codes(_codes(spark, data_dir))
+    work = run_dir(spark, "window_table_export")
+    run_tables(spark, table_path(data_dir, "clickstream"), users, codes, work, export=True)
+    docs = spark.read.text(f"{work}/export")
+    return docs.select("table", "batch_id", F.col("value").alias("document"))

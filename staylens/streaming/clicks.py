@@ -70,5 +70,7 @@ def clickstream_tables(
     if export:
         for name, table in window_tables(source(), users, codes).items():
             mode = "complete" if name == "user_sessions" else "update"
-            paths[f"export/{name}"] = export_documents(table, f"{work_dir}/{name}", name, output_mode=mode)
+            paths[f"export/{name}"] = export_documents(
+                table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode
+            )
     return paths

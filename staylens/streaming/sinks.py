@@ -57,13 +57,14 @@ def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "pa
 
 
 def export_documents(
-    stream: DataFrame, work_dir: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
+    stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
 ) -> str:
-    """Export every update of a windowed table as JSON documents with an ``event_ts`` in epoch ms.
+    """Export every update of a windowed table as JSON documents with ``EVENT_TS`` in epoch ms.
 
-    One folder per micro-batch (``batch_id=<n>``), overwritten on replay.
+    Documents land in ``<export_root>/table=<table>/batch_id=<n>``, one
+    folder per micro-batch, overwritten when a batch is replayed.
     """
-    out = f"{work_dir}/export/table={table}"
+    out = f"{export_root}/table={table}"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         docs = batch.select(
@@ -77,7 +78,7 @@ def export_documents(
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write)
-        .option("checkpointLocation", f"{work_dir}/checkpoint/export-{table}")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
