@@ -30,3 +30,15 @@ def field(obj: Column, name: str) -> Column:
 def integer(text: Column, dtype: str = "bigint") -> Column:
     """An integer from a JSON number or integer text; anything else gives NULL."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
+
+
+def object_fields(value: Column, names: list[str]) -> tuple[Column, dict[str, Column]]:
+    """Parse JSON object text once; return (is-an-object flag, field text by lower-case name).
+
+    Each field is first read under its usual lower-case spelling with a
+    plain map lookup; only when that gives NULL is the map searched
+    ignoring case, so well-formed records never pay for the search.
+    """
+    as_map = json_object(value)
+    out = {n: F.coalesce(F.try_element_at(as_map, F.lit(n)), field(as_map, n)) for n in names}
+    return as_map.isNotNull(), out

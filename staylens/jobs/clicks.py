@@ -150,6 +150,6 @@ def window_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     users = plan.current_users(_users(spark, data_dir))
     codes = plan.current_codes(_codes(spark, data_dir))
     work = run_dir(spark, "window_table_export")
-    run_tables(spark, table_path(data_dir, "clickstream"), users, codes, work, export=True)
+    run_tables(spark, table_path(data_dir, "clickstream"), users, codes, work, tables=False, export=True)
     docs = spark.read.text(f"{work}/export")
     return docs.select("table", "batch_id", F.col("value").alias("document"))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.json_fields import field, integer, json_object
+from staylens.functions.json_fields import integer, object_fields
 from staylens.operators.changelog import asof_lookup, latest_by_key, version_intervals
 from staylens.operators.lookup import bounded_broadcast
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
@@ -22,6 +22,7 @@ from staylens.operators.windows import sessionize, windowed_agg
 
 USER_VALUES = ["registered_at", "username", "first_name", "last_name", "city", "level"]
 CODE_VALUES = ["definition"]
+CLICK_FIELDS = ["_time", "time", "ip", "request", "status", "userid", "bytes", "agent"]
 CLICK_COLUMNS = ["partition", "offset", "event_ts", "userid", "username", "ip", "city", "request", "status", "bytes"]
 # Status codes are a small fixed lookup; broadcast it only below this many rows.
 CODE_BROADCAST_ROWS = 100_000
@@ -33,21 +34,21 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     Field names match ignoring case; ``status``, ``bytes``, ``userid`` and
     ``_time`` accept a JSON number or integer text, else NULL.
     """
-    obj = json_object(F.col("value"))
-    parsed = records.select("partition", "offset", "rowtime", obj.alias("_o")).where(F.col("_o").isNotNull())
-    o = F.col("_o")
-    return parsed.select(
+    is_object, f = object_fields(F.col("value"), CLICK_FIELDS)
+    parsed = records.select("partition", "offset", "rowtime", is_object.alias("_ok"), *[f[n].alias(f"_f_{n}") for n in CLICK_FIELDS])
+    text = {n: F.col(f"_f_{n}") for n in CLICK_FIELDS}
+    return parsed.where("_ok").select(
         "partition",
         "offset",
         "rowtime",
-        integer(field(o, "_time"), "bigint").alias("_time"),
-        field(o, "time").alias("time"),
-        field(o, "ip").alias("ip"),
-        field(o, "request").alias("request"),
-        integer(field(o, "status"), "int").alias("status"),
-        integer(field(o, "userid"), "bigint").alias("userid"),
-        integer(field(o, "bytes"), "bigint").alias("bytes"),
-        field(o, "agent").alias("agent"),
+        integer(text["_time"], "bigint").alias("_time"),
+        text["time"].alias("time"),
+        text["ip"].alias("ip"),
+        text["request"].alias("request"),
+        integer(text["status"], "int").alias("status"),
+        integer(text["userid"], "bigint").alias("userid"),
+        integer(text["bytes"], "bigint").alias("bytes"),
+        text["agent"].alias("agent"),
     )
 
 

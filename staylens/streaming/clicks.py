@@ -48,14 +48,17 @@ def clickstream_tables(
     users: DataFrame,
     codes: DataFrame,
     work_dir: str,
+    tables: bool = True,
     export: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> dict[str, str]:
     """Maintain the seven windowed tables from the click topic files, and export their updates.
 
     ``users`` and ``codes`` are current snapshots (see ``plans.clicks``).
-    Each table is a complete-mode query with its own checkpoint; with
-    ``export`` every update is also written as time-stamped JSON documents.
+    With ``tables`` each table is a complete-mode query with its own
+    checkpoint; with ``export`` every update is written as time-stamped
+    JSON documents by an update-mode query (complete mode for sessions,
+    which Spark cannot update in place).
     Returns table and export paths.
     """
     paths: dict[str, str] = {}
@@ -64,9 +67,10 @@ def clickstream_tables(
     def source() -> DataFrame:
         return parquet_stream(spark, clickstream_path, schema, max_files_per_trigger)
 
-    for name, table in window_tables(source(), users, codes).items():
-        build: Callable[[DataFrame], DataFrame] = _identity
-        paths.update(run_to_tables(table, f"{work_dir}/{name}", {name: build}))
+    if tables:
+        for name, table in window_tables(source(), users, codes).items():
+            build: Callable[[DataFrame], DataFrame] = _identity
+            paths.update(run_to_tables(table, f"{work_dir}/{name}", {name: build}))
     if export:
         for name, table in window_tables(source(), users, codes).items():
             mode = "complete" if name == "user_sessions" else "update"
