@@ -50,3 +50,12 @@ def to_topic_records(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
         F.to_json(F.struct(*[F.col(c) for c in key_cols]), opts).alias("key"),
         F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value"),
     )
+
+
+def with_surrogate_id(df: DataFrame, name: str = "row_id") -> DataFrame:
+    """Add a unique (not consecutive) 64-bit id per row, computed without a shuffle.
+
+    The id depends on the partitioning, so it is stable only within one
+    evaluation: persist the frame before joining on it.
+    """
+    return df.withColumn(name, F.monotonically_increasing_id())

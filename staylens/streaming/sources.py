@@ -31,3 +31,19 @@ def parquet_stream(
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder or ".")
+
+
+def avro_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Avro container files under the folder ``path`` as a stream with a declared schema."""
+    from staylens.sources.files import AVRO_FORMATS
+
+    last_error: Exception | None = None
+    for fmt in AVRO_FORMATS:
+        reader = spark.readStream.format(fmt).schema(schema)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        try:
+            return reader.load(path)
+        except Exception as err:
+            last_error = err
+    raise RuntimeError("no Avro stream reader available") from last_error
