@@ -11,15 +11,20 @@ from staylens.operators.records import binarize, normalize_names, tagged_union
 from staylens.plans.wine import FEATURES, HIGH_QUALITY_SCORE, wine_samples
 from staylens.sources.files import read_csv_inferred, replace_path
 from staylens.sources.tables import read_table
-from staylens.workspace import run_dir, shared_dir
+from staylens.workspace import run_dir, shared_dir, subfolders
 
 SWEEP_TRIALS = 96
 SWEEP_PARALLELISM = 10
 
 
-def model_dir(spark: SparkSession) -> str:
-    """Where the chosen quality model is kept for batch scoring (below the shared folder)."""
-    return f"{shared_dir(spark)}/staylens/models/quality_model"
+MODEL_JOB = "quality_model_choice"
+
+
+def latest_model(spark: SparkSession) -> str | None:
+    """The newest model saved by ``best_model`` (runs are named by UTC time), or None."""
+    root = f"{shared_dir(spark)}/staylens/{MODEL_JOB}"
+    runs = [r for r in subfolders(spark, root) if subfolders(spark, f"{root}/{r}/model")]
+    return f"{root}/{max(runs)}/model" if runs else None
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +102,12 @@ def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIA
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forest and tuned boosted trees on the test rows; save the chosen model for batch scoring."""
-    comparison, chosen, _ = choose_model(spark, _split(spark, data_dir))
-    chosen.write().overwrite().save(model_dir(spark))
-    return comparison
+    comparison, chosen, log = choose_model(spark, _split(spark, data_dir))
+    work = run_dir(spark, MODEL_JOB)
+    log.write.parquet(f"{work}/trials")
+    comparison.write.parquet(f"{work}/candidates")
+    chosen.write().save(f"{work}/model")
+    return spark.read.parquet(f"{work}/candidates")
 
 
 def score_table(spark: SparkSession, samples: DataFrame, model_path: str, out_path: str) -> DataFrame:
@@ -112,11 +120,10 @@ def score_table(spark: SparkSession, samples: DataFrame, model_path: str, out_pa
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every wine row with the saved chosen model (choosing one first if none is saved)."""
-    path = model_dir(spark)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+    path = latest_model(spark)
+    if path is None:
         best_model(spark, data_dir)
+        path = latest_model(spark)
     return score_table(spark, _samples(spark, data_dir), path, f"{run_dir(spark, 'batch_score')}/scored")
 
 
@@ -144,7 +151,7 @@ def quality_model(spark: SparkSession, red_path: str, white_path: str, work_dir:
     """
     split = q.with_split(read_wine_files(spark, red_path, white_path))
     comparison, chosen, log = choose_model(spark, split, trials)
-    log.write.mode("overwrite").parquet(f"{work_dir}/trials")
-    comparison.write.mode("overwrite").parquet(f"{work_dir}/candidates")
-    chosen.write().overwrite().save(f"{work_dir}/model")
+    log.write.parquet(f"{work_dir}/trials")
+    comparison.write.parquet(f"{work_dir}/candidates")
+    chosen.write().save(f"{work_dir}/model")
     return score_table(spark, split.drop("split"), f"{work_dir}/model", f"{work_dir}/scored")

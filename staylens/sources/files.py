@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staylens.workspace import owned
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -92,6 +94,16 @@ def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "o
 
 
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the dataset at ``path`` with ``df`` and return it read back from storage."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    """Replace the dataset at ``path`` with ``df`` and return it read back from storage.
+
+    A new path is simply written.  An existing one is replaced only when it
+    lies inside a folder this run created (``workspace.run_dir``); anything
+    else raises instead of deleting data the job did not make.
+    """
+    spark = df.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    if exists and not owned(path):
+        raise ValueError(f"refusing to replace {path}: not made by this run")
+    df.write.mode("overwrite" if exists else "errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.workspace import subfolders
+
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
@@ -27,24 +29,36 @@ def run_to_tables(
     """Run ``stream`` until the available input is processed; keep each output as a Parquet table.
 
     ``outputs`` maps a table name to a function of the written micro-batch.
-    Returns the table paths.  Re-running with the same ``work_dir`` resumes
-    from the checkpoint and only processes new input.
+    Every micro-batch writes a new version of each table
+    (``tables/<name>/batch_id=<n>``); earlier versions are kept, and only a
+    replay of the same batch rewrites its own folder.  Returns the path of
+    the newest version of each table.  Re-running with the same
+    ``work_dir`` resumes from the checkpoint and only processes new input.
     """
-    paths = {name: f"{work_dir}/tables/{name}" for name in outputs}
+    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{work_dir}/batches/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(batch_path)
         written = batch.sparkSession.read.parquet(batch_path)
         for name, build in outputs.items():
-            build(written).write.mode("overwrite").parquet(paths[name])
+            build(written).write.mode("overwrite").parquet(f"{work_dir}/tables/{name}/batch_id={batch_id}")
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     if query_name:
         writer = writer.queryName(query_name)
     query: StreamingQuery = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    return paths
+    return {name: latest_version(spark, f"{work_dir}/tables/{name}") for name in outputs}
+
+
+def latest_version(spark, folder: str) -> str:
+    """Path of the newest ``batch_id=<n>`` version inside ``folder``."""
+    versions = [v for v in subfolders(spark, folder) if v.startswith("batch_id=")]
+    if not versions:
+        raise FileNotFoundError(f"no table version under {folder}")
+    newest = max(versions, key=lambda v: int(v.split("=", 1)[1]))
+    return f"{folder}/{newest}"
 
 
 def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "parquet") -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,10 +57,35 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
 
 
+_OWNED: set[str] = set()
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of one job, below the shared folder."""
+    """A fresh folder for one run of one job, below the shared folder.
+
+    The name starts with the UTC time, so the newest run of a job sorts
+    last.  Folders made here are remembered as owned by this process: only
+    they may be replaced later in the same run.
+    """
     base = shared_dir(spark)
-    path = f"{base}/staylens/{job}/{uuid.uuid4().hex}"
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    path = f"{base}/staylens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _OWNED.add(path)
     return path
+
+
+def owned(path: str) -> bool:
+    """True when ``path`` lies inside a folder made by ``run_dir`` in this process."""
+    return any(path == d or path.startswith(d + "/") for d in _OWNED)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path`` (empty when it does not exist)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -13,6 +13,7 @@ from staylens.sources.files import read_avro, replace_path, save_table, write_av
 from staylens.sources.tables import read_table
 from staylens.streaming.sinks import run_append
 from staylens.streaming.sources import avro_stream
+from staylens.workspace import run_dir
 
 
 def test_declared_csv_keeps_lines_and_nulls_bad_numbers(spark, scratch):
@@ -47,9 +48,10 @@ def test_avro_round_trip_and_stream(spark, sf001, scratch):
 def test_named_table_and_path_replace(spark, scratch):
     t = save_table(spark.range(5), "staylens_test_table", f"{scratch}/t")
     assert t.count() == 5
-    first = replace_path(spark.range(3), f"{scratch}/p")
+    work = run_dir(spark, "replace_test")
+    first = replace_path(spark.range(3), f"{work}/p")
     assert first.count() == 3
-    assert replace_path(spark.range(7), f"{scratch}/p").count() == 7
+    assert replace_path(spark.range(7), f"{work}/p").count() == 7
 
 
 def test_catalog_views_stack_and_drop(spark):
@@ -76,3 +78,10 @@ def test_record_helpers(spark):
         normalize_names(spark.createDataFrame([(1.0, 2.0)], "`a b` double, a_b double"))
     ids = with_surrogate_id(spark.range(100).repartition(4)).select("row_id").distinct().count()
     assert ids == 100
+
+
+def test_replace_path_refuses_foreign_data(spark, scratch):
+    spark.range(2).write.parquet(f"{scratch}/foreign")
+    with pytest.raises(ValueError):
+        replace_path(spark.range(3), f"{scratch}/foreign")
+    assert spark.read.parquet(f"{scratch}/foreign").count() == 2
