@@ -60,3 +60,8 @@ def booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run_booking_stream(spark, path, work)
     tables = run_booking_stream(spark, path, work)
     return spark.read.parquet(tables["category_counts"])
+
+
+def booking_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per broken contract rule."""
+    return plan.quarantine_summary(read_table(spark, data_dir, "bookings"))

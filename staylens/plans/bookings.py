@@ -163,3 +163,14 @@ BOOKING_STREAM_SQL = f"""
 SELECT stay_category, count(hotel_id) AS total_hotels, count(DISTINCT hotel_id) AS distinct_hotels
 FROM (SELECT hotel_id, {_SQL_CATEGORY} AS stay_category FROM bookings) GROUP BY 1
 """
+
+
+def quarantine_summary(bookings: DataFrame) -> DataFrame:
+    """Bookings per broken rule (a booking can count under several rules)."""
+    broken = conform(bookings).where(~F.col("valid")).select(F.explode("reasons").alias("reason"))
+    return broken.groupBy("reason").agg(F.count(F.lit(1)).alias("bookings"))
+
+
+BOOKING_QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, count(*) AS bookings FROM (SELECT unnest(reasons) AS reason FROM ({BOOKING_CONFORM_SQL})) GROUP BY reason
+"""

@@ -60,6 +60,7 @@ CASES = {
     "stay_categories": (booking_jobs.stay_categories, booking_sql.STAY_CATEGORIES_SQL),
     "enriched_bookings": (booking_jobs.enriched_bookings, booking_sql.ENRICHED_BOOKINGS_SQL),
     "booking_stream": (booking_jobs.booking_stream, booking_sql.BOOKING_STREAM_SQL),
+    "booking_quarantine_summary": (booking_jobs.booking_quarantine_summary, booking_sql.BOOKING_QUARANTINE_SUMMARY_SQL),
     "city_daily_stats": (weather_jobs.city_daily_stats, weather_sql.CITY_DAILY_STATS_SQL),
     "top_cities": (weather_jobs.top_cities, weather_sql.TOP_CITIES_SQL),
     "top_city_series": (weather_jobs.top_city_series, weather_sql.TOP_CITY_SERIES_SQL),
