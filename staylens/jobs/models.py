@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +97,18 @@ def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIA
     forest_auc = q.auc(q.score(forest, test), "probability")
     boosted_auc = q.auc(q.score(boosted, test), "probability")
     chosen_name = "forest" if forest_auc >= boosted_auc else "boosted"
-    rows = [("forest", forest_auc, chosen_name == "forest"), ("boosted", boosted_auc, chosen_name == "boosted")]
-    comparison = spark.createDataFrame(rows, "model STRING, test_auc DOUBLE, chosen BOOLEAN")
+    forest_params = json.dumps({"num_trees": 10, "seed": q.SEED})
+    boosted_params = json.dumps(
+        {
+            "trial": best["trial"], "max_depth": best["max_depth"], "learning_rate": best["learning_rate"],
+            "min_child_weight": best["min_child_weight"], "rounds": q.TRIAL_ROUNDS, "seed": q.SEED,
+        }
+    )
+    rows = [
+        ("forest", forest_auc, chosen_name == "forest", forest_params),
+        ("boosted", boosted_auc, chosen_name == "boosted", boosted_params),
+    ]
+    comparison = spark.createDataFrame(rows, "model STRING, test_auc DOUBLE, chosen BOOLEAN, params STRING")
     return comparison, forest if chosen_name == "forest" else boosted, log
 
 
@@ -107,7 +119,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     log.write.parquet(f"{work}/trials")
     comparison.write.parquet(f"{work}/candidates")
     chosen.write().save(f"{work}/model")
-    return spark.read.parquet(f"{work}/candidates")
+    return spark.read.parquet(f"{work}/candidates").select("model", "test_auc", "chosen")
 
 
 def score_table(spark: SparkSession, samples: DataFrame, model_path: str, out_path: str) -> DataFrame:

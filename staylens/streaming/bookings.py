@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from staylens.operators.records import to_topic_records
 from staylens.plans import bookings as plan
-from staylens.streaming.sinks import run_append, run_to_tables
+from staylens.streaming.sinks import start_to_tables, table_paths
 from staylens.streaming.sources import parquet_stream
 
 
@@ -25,11 +25,21 @@ def booking_stream(
     Returns the paths of ``published`` and ``category_counts``.  A second
     call with the same ``work_dir`` resumes where the first stopped.
     """
-    source = parquet_stream(spark, bookings_path, plan.BOOKING_SCHEMA, max_files_per_trigger)
-    enriched = plan.enrich(source)
-    published = run_append(
-        to_topic_records(enriched, ["id"]), f"{work_dir}/published", f"{work_dir}/checkpoint/published"
+    def source():
+        return parquet_stream(spark, bookings_path, plan.BOOKING_SCHEMA, max_files_per_trigger)
+
+    # Both queries run side by side, each with its own checkpoint.
+    publish = (
+        to_topic_records(plan.enrich(source()), ["id"])
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{work_dir}/checkpoint/published")
+        .trigger(availableNow=True)
+        .start(f"{work_dir}/published")
     )
-    state = plan.category_hotel_counts(plan.enrich(parquet_stream(spark, bookings_path, plan.BOOKING_SCHEMA, max_files_per_trigger)))
-    tables = run_to_tables(state, f"{work_dir}/counts", {"category_counts": plan.roll_up_category_counts})
-    return {"published": published, **tables}
+    counts = start_to_tables(
+        plan.category_hotel_counts(plan.enrich(source())), f"{work_dir}/counts", {"category_counts": plan.roll_up_category_counts}
+    )
+    publish.awaitTermination()
+    counts.awaitTermination()
+    return {"published": f"{work_dir}/published", **table_paths(spark, f"{work_dir}/counts", ["category_counts"])}

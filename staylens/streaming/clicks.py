@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.windows import streaming_sessions
 from staylens.plans import clicks as plan
-from staylens.streaming.sinks import export_documents, run_to_tables
+from pyspark.sql.streaming import StreamingQuery
+
+from staylens.streaming.sinks import start_export, start_to_tables, table_paths
 from staylens.streaming.sources import parquet_stream
 
 
@@ -38,6 +38,9 @@ def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, waterm
     }
 
 
+WINDOW_TABLES = ["events_per_min", "pages_per_min", "user_sessions", "error_alerts", "errors_per_min", "code_counts", "user_ip_activity"]
+
+
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
@@ -67,14 +70,19 @@ def clickstream_tables(
     def source() -> DataFrame:
         return parquet_stream(spark, clickstream_path, schema, max_files_per_trigger)
 
+    # All queries start together and run side by side; each keeps its own checkpoint.
+    running: list[StreamingQuery] = []
     if tables:
         for name, table in window_tables(source(), users, codes).items():
-            build: Callable[[DataFrame], DataFrame] = _identity
-            paths.update(run_to_tables(table, f"{work_dir}/{name}", {name: build}))
+            running.append(start_to_tables(table, f"{work_dir}/{name}", {name: _identity}, query_name=None))
     if export:
         for name, table in window_tables(source(), users, codes).items():
             mode = "complete" if name == "user_sessions" else "update"
-            paths[f"export/{name}"] = export_documents(
-                table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode
-            )
+            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode))
+            paths[f"export/{name}"] = f"{work_dir}/export/table={name}"
+    for query in running:
+        query.awaitTermination()
+    if tables:
+        for name in WINDOW_TABLES:
+            paths.update(table_paths(spark, f"{work_dir}/{name}", [name]))
     return paths

@@ -19,23 +19,22 @@ from staylens.workspace import subfolders
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
-def run_to_tables(
+def start_to_tables(
     stream: DataFrame,
     work_dir: str,
     outputs: Outputs,
     output_mode: str = "complete",
     query_name: str | None = None,
-) -> dict[str, str]:
-    """Run ``stream`` until the available input is processed; keep each output as a Parquet table.
+) -> StreamingQuery:
+    """Start ``stream`` with an available-now trigger, keeping each output as a versioned Parquet table.
 
     ``outputs`` maps a table name to a function of the written micro-batch.
     Every micro-batch writes a new version of each table
     (``tables/<name>/batch_id=<n>``); earlier versions are kept, and only a
-    replay of the same batch rewrites its own folder.  Returns the path of
-    the newest version of each table.  Re-running with the same
-    ``work_dir`` resumes from the checkpoint and only processes new input.
+    replay of the same batch rewrites its own folder.  Starting again with
+    the same ``work_dir`` resumes from the checkpoint and only processes
+    new input.
     """
-    spark = stream.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_path = f"{work_dir}/batches/batch_id={batch_id}"
@@ -47,9 +46,24 @@ def run_to_tables(
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
     if query_name:
         writer = writer.queryName(query_name)
-    query: StreamingQuery = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return {name: latest_version(spark, f"{work_dir}/tables/{name}") for name in outputs}
+    return writer.trigger(availableNow=True).start()
+
+
+def table_paths(spark, work_dir: str, names) -> dict[str, str]:
+    """Newest version of each named table kept under ``work_dir``."""
+    return {name: latest_version(spark, f"{work_dir}/tables/{name}") for name in names}
+
+
+def run_to_tables(
+    stream: DataFrame,
+    work_dir: str,
+    outputs: Outputs,
+    output_mode: str = "complete",
+    query_name: str | None = None,
+) -> dict[str, str]:
+    """``start_to_tables``, wait until the available input is processed, return the newest table paths."""
+    start_to_tables(stream, work_dir, outputs, output_mode, query_name).awaitTermination()
+    return table_paths(stream.sparkSession, work_dir, outputs)
 
 
 def latest_version(spark, folder: str) -> str:
@@ -70,13 +84,13 @@ def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "pa
     return out_path
 
 
-def export_documents(
+def start_export(
     stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
-) -> str:
-    """Export every update of a windowed table as JSON documents with ``EVENT_TS`` in epoch ms.
+) -> StreamingQuery:
+    """Start exporting every update of a windowed table as JSON documents with ``EVENT_TS`` in epoch ms.
 
     Documents land in ``<export_root>/table=<table>/batch_id=<n>``, one
-    folder per micro-batch, overwritten when a batch is replayed.
+    folder per micro-batch, rewritten only when that batch is replayed.
     """
     out = f"{export_root}/table={table}"
 
@@ -89,12 +103,18 @@ def export_documents(
         )
         docs.write.mode("overwrite").text(f"{out}/batch_id={batch_id}")
 
-    query = (
+    return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
-    return out
+
+
+def export_documents(
+    stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
+) -> str:
+    """``start_export`` and wait until the available input is processed; returns the export folder."""
+    start_export(stream, export_root, checkpoint, table, ts_col, output_mode).awaitTermination()
+    return f"{export_root}/table={table}"

@@ -82,3 +82,20 @@ def test_matches_sql_sf001(spark, sf001, name):
 def test_matches_sql_odd_rows(spark, odd, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, odd).collect()) == duck_rows(odd, sql)
+
+
+def test_approximate_hotel_counts_stay_within_bound(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from staylens.plans.weather import city_daily_stats
+
+    data = f"{data_root}/sf0.1"
+    approx = weather_jobs.city_hotel_count_approx(spark, data)
+    exact = city_daily_stats(spark.read.parquet(f"{data}/hotel_weather.parquet")).select("city", "day", "hotel_count")
+    joined = approx.join(exact, [approx.city.eqNullSafe(exact.city), approx.day == exact.day], "full")
+    assert joined.count() == exact.count() == approx.count()
+    bad = joined.where(
+        (F.abs(F.col("hotel_count_approx") - F.col("hotel_count")) > F.greatest(F.lit(1.0), 0.1 * F.col("hotel_count")))
+        | ((F.col("hotel_count") > 0) & (F.col("hotel_count_approx") < 1))
+    )
+    assert bad.count() == 0

@@ -84,3 +84,30 @@ def test_user_snapshot_stream_equals_batch(spark, sf001, scratch):
     stream = parquet_stream(spark, src, raw.schema)
     path = snapshot_table(stream, ["user_id"], ["offset"], click_plan.USER_VALUES, f"{scratch}/work", "users")
     assert rows_of(spark.read.parquet(path).collect()) == rows_of(click_plan.current_users(raw).collect())
+
+
+def test_seven_click_tables_stream_equals_batch(spark, sf001, scratch):
+    from staylens.streaming.clicks import clickstream_tables
+
+    records = read_table(spark, sf001, "clickstream")
+    users = click_plan.current_users(read_table(spark, sf001, "user_updates"))
+    codes = click_plan.current_codes(read_table(spark, sf001, "status_codes"))
+    src = f"{scratch}/clicks"
+    _drop_file(records.where("partition = 0"), scratch, src, "a")
+    _drop_file(records.where("partition <> 0"), scratch, src, "b")
+    paths = clickstream_tables(spark, src, users, codes, f"{scratch}/work", max_files_per_trigger=1)
+    uc = click_plan.user_clickstream(records, read_table(spark, sf001, "user_updates"))
+    c = click_plan.clicks(records)
+    batch = {
+        "events_per_min": click_plan.events_per_min(c),
+        "pages_per_min": click_plan.pages_per_min(c),
+        "user_sessions": click_plan.user_sessions(uc),
+        "error_alerts": click_plan.error_alerts(c),
+        "errors_per_min": click_plan.errors_per_min(c),
+        "code_counts": click_plan.code_counts(click_plan.enriched_error_codes(records, read_table(spark, sf001, "status_codes"))),
+        "user_ip_activity": click_plan.user_ip_activity(uc),
+    }
+    for name, expected in batch.items():
+        assert rows_of(spark.read.parquet(paths[name]).collect()) == rows_of(expected.collect()), name
+    exported = spark.read.text(f"{scratch}/work/export")
+    assert exported.select("table").distinct().count() == 7
