@@ -72,8 +72,8 @@ def feature_box_stats(red: DataFrame, white: DataFrame) -> DataFrame:
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     # One row per (feature, label): at most 2 x the number of features.
-    judged = counts.join(F.broadcast(fences), ["feature", "label"])
-    whiskers = judged.groupBy("feature", "label").agg(
+    fenced = counts.join(F.broadcast(fences), ["feature", "label"])
+    whiskers = fenced.groupBy("feature", "label").agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("whisker_low"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("whisker_high"),
         F.sum(F.when((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")), F.col("cnt")).otherwise(0)).alias("outliers"),

@@ -47,6 +47,7 @@ def test_shorter_geohash_is_prefix(spark, lat, lon):
 
 
 def test_parse_date_rejects_junk(spark):
+    # Junk date strings made up for this test.
     values = ["2025-06-05", "2025-02-30", "0000-00-00", "0000-05-10", "2025-13-01", "2025-6-5", "", "n/a", "null", None, "2025-06-05x"]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     out = [r.d for r in df.select(parse_date("s").alias("d")).collect()]
@@ -68,6 +69,7 @@ def test_stay_category_edges(spark):
 
 
 def test_json_fields_tolerate_quoting_case_and_extras(spark):
+    # Click values made up for this test, including deliberately truncated and non-object JSON.
     values = [
         '{"status":"302","bytes":12,"userid":5,"extra":1}',
         '{"status":404,"UserId":7}',

@@ -68,6 +68,7 @@ def test_latest_by_key_applies_updates_and_deletes(spark):
 
 
 def test_asof_lookup_sees_version_at_event_time(spark):
+    # User versions and clicks made up for this test; the last version is a deletion.
     versions = spark.createDataFrame(
         [(1, ts(0), 0, "a"), (1, ts(100), 1, "b"), (1, ts(100), 2, "c"), (1, ts(200), 3, None)], "k int, vt timestamp, o long, v string"
     )

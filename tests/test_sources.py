@@ -18,6 +18,7 @@ from staylens.workspace import run_dir
 
 def test_declared_csv_keeps_lines_and_nulls_bad_numbers(spark, scratch):
     path = f"{scratch}/hotels.csv"
+    # Hotel lines made up for this test; "abc" is a deliberately broken number.
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('"id","name","country","city","address","latitude","longitude"\n')
         fh.write('"1"," Hôtel Ünïcode ","X","  Pad  ","1 Road","12.5","abc"\n')
@@ -64,6 +65,7 @@ def test_catalog_views_stack_and_drop(spark):
 
 
 def test_record_helpers(spark):
+    # Booking rows made up for this test.
     df = spark.createDataFrame([(1, "2025-01-01 10:00:00"), (2, None)], "id bigint, date_time string")
     masked = mask_fields(df, {"date_time": "0000-00-00 00:00:00"})
     assert [(f.name, f.dataType) for f in masked.schema.fields] == [(f.name, f.dataType) for f in df.schema.fields]
