@@ -13,6 +13,11 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+# Files per micro-batch unless a caller says otherwise: a large backlog is then
+# worked off in bounded batches instead of one batch over everything.
+DEFAULT_MAX_FILES_PER_TRIGGER = 10_000
+
+
 def parquet_stream(
     spark: SparkSession, path: str, schema: StructType | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -24,9 +29,7 @@ def parquet_stream(
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, _, name = path.rstrip("/").rpartition("/")
@@ -40,8 +43,7 @@ def avro_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     last_error: Exception | None = None
     for fmt in AVRO_FORMATS:
         reader = spark.readStream.format(fmt).schema(schema)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_MAX_FILES_PER_TRIGGER)
         try:
             return reader.load(path)
         except Exception as err:

@@ -68,3 +68,9 @@ def test_scoring_rejects_missing_or_text_features(spark, sf001):
     with pytest.raises(ValueError):
         q.check_features(samples.withColumn("alcohol", F.col("alcohol").cast("string")))
     q.check_features(samples)
+
+
+def test_forest_is_repeatable(spark, sf001):
+    a = jobs.forest_scores(spark, sf001)
+    b = jobs.forest_scores(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
