@@ -92,17 +92,16 @@ def daily_readings(hotel_weather: DataFrame) -> DataFrame:
 def long_stay_readings(bookings: DataFrame, hotel_weather: DataFrame, min_nights: int = 7) -> DataFrame:
     """Daily temperatures of each long stay's hotel from check-in to check-out, both included.
 
-    Each stay is expanded into its days (bounded by its length) and joined
-    on (hotel, day): an exact equi-join, so no range condition is evaluated
-    against all of a hotel's readings and a busy hotel's rows spread over
-    its days.
+    Each stay is expanded into the calendar months it touches and joined
+    with the daily readings on (hotel, month), keeping the days inside the
+    stay.  Every stay-month meets at most 31 readings, a busy hotel's rows
+    spread over its months, and even an absurdly long stay expands by
+    months, not days.
     """
-    days = long_stays(bookings, min_nights).select(
-        "id", "hotel_id", "ci", "co", F.explode(F.sequence(F.col("ci"), F.col("co"))).alias("wthr_date")
-    )
-    return days.join(daily_readings(hotel_weather), ["hotel_id", "wthr_date"], "inner").select(
-        "id", "hotel_id", "wthr_date", "avg_tmpr_c", "ci", "co"
-    )
+    months = explode_months(long_stays(bookings, min_nights), "ci", "co")
+    daily = daily_readings(hotel_weather).withColumn("month_start", F.trunc("wthr_date", "MM"))
+    joined = months.join(daily, ["hotel_id", "month_start"], "inner").where(F.col("wthr_date").between(F.col("ci"), F.col("co")))
+    return joined.select("id", "hotel_id", "wthr_date", "avg_tmpr_c", "ci", "co")
 
 
 def long_stay_weather(bookings: DataFrame, hotel_weather: DataFrame, min_nights: int = 7) -> DataFrame:
