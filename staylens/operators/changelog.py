@@ -48,18 +48,34 @@ def version_intervals(
     values: Sequence[str],
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    slice_s: int = 86_400,
 ) -> DataFrame:
     """Each version with the half-open time interval during which it is current.
 
     Versions are ordered by (``ts``, ``tie``); a version is current from its
     own time until the next version's time (open-ended for the last).
     Versions sharing a time get empty intervals except the last of them.
+
+    The next version is found in two steps so that a key with very many
+    versions is not ordered in one task: within (key, time slice of
+    ``slice_s``), and, for the last version of a slice, the first time of
+    the key's next slice that has versions (one row per slice).
     """
-    spec = Window.partitionBy(key).orderBy(F.col(ts), F.col(tie))
-    return changelog.select(
+    sliced = changelog.select(
+        F.col(key), F.col(ts), F.col(tie), *[F.col(v) for v in values],
+        F.floor(F.unix_micros(F.col(ts)) / F.lit(slice_s * 1_000_000)).alias("_slice"),
+    )
+    in_slice = Window.partitionBy(key, "_slice").orderBy(F.col(ts), F.col(tie))
+    with_next = sliced.withColumn("_next", F.lead(F.col(ts)).over(in_slice))
+    firsts = sliced.groupBy(key, "_slice").agg(F.min(ts).alias("_first"))
+    next_slice = firsts.select(
+        key, "_slice", F.lead("_first").over(Window.partitionBy(key).orderBy("_slice")).alias("_next_slice_first")
+    )
+    joined = with_next.join(next_slice, [key, "_slice"], "left")
+    return joined.select(
         F.col(key),
         F.col(ts).alias(valid_from),
-        F.lead(F.col(ts)).over(spec).alias(valid_to),
+        F.coalesce(F.col("_next"), F.col("_next_slice_first")).alias(valid_to),
         *[F.col(v) for v in values],
     )
 

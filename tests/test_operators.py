@@ -137,3 +137,16 @@ def test_exact_auc_all_equal_and_one_class(spark):
     same = exact_auc(spark.createDataFrame([(0.5, 0), (0.5, 1)], "s double, y int"), [], "s", "y").first()
     one = exact_auc(spark.createDataFrame([(0.5, 1), (0.7, 1)], "s double, y int"), [], "s", "y").first()
     assert same.auc == 0.5 and one.auc is None
+
+
+def test_version_intervals_across_slices_match_a_plain_scan(spark):
+    # Versions made up for this test: one key with many versions over several days, ties included.
+    rows = [(1, ts(h * 3600), h, f"v{h}") for h in range(0, 100, 3)] + [(1, ts(7200), 99, "tie")] + [(2, ts(10), 0, "only")]
+    versions = spark.createDataFrame(rows, "k int, vt timestamp, o long, v string")
+    got = sorted((r.k, r.valid_from, r.valid_to, r.v) for r in version_intervals(versions, "k", "vt", "o", ["v"], slice_s=6 * 3600).collect())
+    expected = []
+    for key in (1, 2):
+        mine = sorted((t, o, v) for k, t, o, v in rows if k == key)
+        for i, (t, o, v) in enumerate(mine):
+            expected.append((key, t, mine[i + 1][0] if i + 1 < len(mine) else None, v))
+    assert got == sorted(expected, key=lambda r: (r[0], r[1], r[2] or dt.datetime.max, r[3]))
