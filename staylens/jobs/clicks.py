@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.plans import clicks as plan
 from staylens.sources.tables import read_table, table_path
-from staylens.streaming.clicks import clickstream_tables as run_tables
+from staylens.streaming.clicks import topic_pipeline
 from staylens.workspace import run_dir
 
 
@@ -134,10 +134,11 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the click topic as a stream into the seven windowed tables; report rows per table."""
-    users = plan.current_users(_users(spark, data_dir))
-    codes = plan.current_codes(_codes(spark, data_dir))
-    paths = run_tables(spark, table_path(data_dir, "clickstream"), users, codes, run_dir(spark, "clickstream_tables"), export=False)
+    """Run the click, status-code and user topics as streams into the seven windowed tables; rows per table."""
+    paths = topic_pipeline(
+        spark, table_path(data_dir, "clickstream"), table_path(data_dir, "user_updates"), table_path(data_dir, "status_codes"),
+        run_dir(spark, "clickstream_tables"), export=False,
+    )
     counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, p in paths.items()]
     out = counts[0]
     for c in counts[1:]:
@@ -147,9 +148,10 @@ def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every update of the seven windowed click tables as JSON documents; return the documents."""
-    users = plan.current_users(_users(spark, data_dir))
-    codes = plan.current_codes(_codes(spark, data_dir))
     work = run_dir(spark, "window_table_export")
-    run_tables(spark, table_path(data_dir, "clickstream"), users, codes, work, tables=False, export=True)
-    docs = spark.read.text(f"{work}/export")
+    topic_pipeline(
+        spark, table_path(data_dir, "clickstream"), table_path(data_dir, "user_updates"), table_path(data_dir, "status_codes"),
+        work, tables=False, export=True,
+    )
+    docs = spark.read.text(f"{work}/clicks/export")
     return docs.select("table", "batch_id", F.col("value").alias("document"))

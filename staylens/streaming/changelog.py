@@ -6,16 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.changelog import all_null
-from staylens.streaming.sinks import run_to_tables
 
+from staylens.streaming.sinks import start_to_tables, table_paths
 
-def snapshot_table(changelog: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], work_dir: str, name: str) -> str:
-    """Keep the current row per key of a streaming changelog as a checkpointed table.
+
+def start_snapshot(
+    changelog: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], work_dir: str, name: str
+) -> StreamingQuery:
+    """Start keeping the current row per key of a streaming changelog as a checkpointed table.
 
     State is one newest-version struct per key; deletions are removed when
-    the snapshot is written.  Returns the table path.
+    the snapshot is written.
     """
     newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.struct(*[F.col(o) for o in order]))
     state = changelog.groupBy(*keys).agg(newest.alias("_v"))
@@ -24,4 +28,10 @@ def snapshot_table(changelog: DataFrame, keys: Sequence[str], order: Sequence[st
         flat = s.select(*keys, *[F.col("_v")[v].alias(v) for v in values])
         return flat.where(~all_null(values))
 
-    return run_to_tables(state, work_dir, {name: current})[name]
+    return start_to_tables(state, work_dir, {name: current})
+
+
+def snapshot_table(changelog: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str], work_dir: str, name: str) -> str:
+    """``start_snapshot`` and wait until the available input is processed; returns the newest table path."""
+    start_snapshot(changelog, keys, order, values, work_dir, name).awaitTermination()
+    return table_paths(changelog.sparkSession, work_dir, [name])[name]

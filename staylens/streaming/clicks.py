@@ -9,6 +9,7 @@ from staylens.operators.windows import streaming_sessions
 from staylens.plans import clicks as plan
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.streaming.changelog import start_snapshot
 from staylens.streaming.sinks import start_export, start_to_tables, table_paths
 from staylens.streaming.sources import parquet_stream
 
@@ -86,3 +87,29 @@ def clickstream_tables(
         for name in WINDOW_TABLES:
             paths.update(table_paths(spark, f"{work_dir}/{name}", [name]))
     return paths
+
+
+def topic_pipeline(
+    spark: SparkSession,
+    clickstream_path: str,
+    user_updates_path: str,
+    status_codes_path: str,
+    work_dir: str,
+    tables: bool = True,
+    export: bool = True,
+) -> dict[str, str]:
+    """All three topics as streams: user and status-code snapshots, then the seven click tables.
+
+    The two changelog topics are kept as current-snapshot tables (each a
+    checkpointed stream); the click stream is enriched against the newest
+    snapshots and maintains and/or exports the windowed tables.
+    """
+    user_stream = parquet_stream(spark, user_updates_path)
+    code_stream = parquet_stream(spark, status_codes_path)
+    users_q = start_snapshot(user_stream, ["user_id"], ["offset"], plan.USER_VALUES, f"{work_dir}/web_users", "web_users")
+    codes_q = start_snapshot(code_stream, ["code"], ["offset"], plan.CODE_VALUES, f"{work_dir}/status_codes", "status_codes")
+    users_q.awaitTermination()
+    codes_q.awaitTermination()
+    users = spark.read.parquet(table_paths(spark, f"{work_dir}/web_users", ["web_users"])["web_users"])
+    codes = spark.read.parquet(table_paths(spark, f"{work_dir}/status_codes", ["status_codes"])["status_codes"])
+    return clickstream_tables(spark, clickstream_path, users, codes, f"{work_dir}/clicks", tables=tables, export=export)
