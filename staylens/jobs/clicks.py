@@ -155,3 +155,8 @@ def window_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     docs = spark.read.text(f"{work}/clicks/export")
     return docs.select("table", "batch_id", F.col("value").alias("document"))
+
+
+def click_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late records and largest delay per click topic partition."""
+    return plan.click_lateness(_records(spark, data_dir))

@@ -59,3 +59,8 @@ def long_stay_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily hotel temperatures for every long stay."""
     plan = marts.long_stay_readings(read_table(spark, data_dir, "bookings"), read_table(spark, data_dir, "hotel_weather"))
     return plan.select("id", "hotel_id", "wthr_date", "avg_tmpr_c")
+
+
+def hotel_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a reading per hotel and month."""
+    return marts.hotel_reading_gaps(read_table(spark, data_dir, "hotel_weather"))

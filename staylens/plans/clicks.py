@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.json_fields import integer, object_fields
@@ -375,3 +375,40 @@ SELECT username, min(max_events) AS min_value, max(max_events) AS max_value, avg
        sum(max_events)::BIGINT AS total, arg_max(max_events, bucket_start) AS current
 FROM s GROUP BY username
 """
+
+
+def click_lateness(records: DataFrame, block: int = 100_000) -> DataFrame:
+    """Per topic partition: records stamped earlier than a record before them, and the largest such delay.
+
+    A record is late when some record with a smaller offset in the same
+    partition has a later ``rowtime``; its delay is the difference to the
+    latest such time.  The running maximum is computed within blocks of
+    ``block`` offsets and carried across blocks from one row per block, so
+    a large partition is never ordered in one task.  The largest delay is a
+    lower bound for a watermark that would keep every record.
+    """
+    src = records.select("partition", "offset", "rowtime", F.floor(F.col("offset") / F.lit(block)).alias("_block"))
+    before = Window.partitionBy("partition", "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = src.withColumn("_prev_max", F.max("rowtime").over(before))
+    block_max = src.groupBy("partition", "_block").agg(F.max("rowtime").alias("_bmax"))
+    earlier = Window.partitionBy("partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("partition", "_block", F.max("_bmax").over(earlier).alias("_carry"))
+    joined = with_prev.join(carried, ["partition", "_block"], "left")
+    latest_before = F.greatest(F.col("_prev_max"), F.col("_carry"))
+    delay_ms = F.unix_millis(latest_before) - F.unix_millis(F.col("rowtime"))
+    flagged = joined.select("partition", F.when(delay_ms > 0, delay_ms).alias("_delay"))
+    return flagged.groupBy("partition").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("_delay").alias("late_records"),
+        F.coalesce(F.max("_delay"), F.lit(0)).alias("max_delay_ms"),
+    )
+
+
+CLICK_LATENESS_SQL = """
+WITH r AS (SELECT partition, epoch_ms(rowtime) AS t,
+                  max(epoch_ms(rowtime)) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+           FROM clickstream)
+SELECT partition, count(*) AS records, count(*) FILTER (WHERE prev > t) AS late_records,
+       coalesce(max(CASE WHEN prev > t THEN prev - t END), 0) AS max_delay_ms
+FROM r GROUP BY partition
+"""

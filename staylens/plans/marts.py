@@ -200,3 +200,25 @@ a AS (SELECT id, avg(avg_tmpr_c) AS avg_tmpr,
       FROM j GROUP BY id)
 SELECT id, avg_tmpr, fd_tmpr, ld_tmpr, ld_tmpr - fd_tmpr AS trend FROM a
 """
+
+
+def hotel_reading_gaps(hotel_weather: DataFrame) -> DataFrame:
+    """Per hotel and month with readings: days of the month without a (non-NULL) reading."""
+    days = hotel_weather.where(F.col("avg_tmpr_c").isNotNull()).select(F.col("id"), parse_date("wthr_date").alias("d")).where(F.col("d").isNotNull())
+    per_month = days.groupBy("id", F.trunc("d", "MM").alias("month_start")).agg(F.count_distinct("d").alias("days_with_reading"))
+    in_month = F.dayofmonth(F.last_day(F.col("month_start")))
+    return per_month.select(
+        "id",
+        month_key("month_start").alias("m"),
+        F.col("days_with_reading").cast("bigint"),
+        (in_month - F.col("days_with_reading")).cast("bigint").alias("missing_days"),
+    )
+
+
+HOTEL_READING_GAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT id, {_sql_date('wthr_date')} AS d FROM hotel_weather WHERE avg_tmpr_c IS NOT NULL),
+m AS (SELECT id, date_trunc('month', d) AS ms, count(*) AS days_with_reading FROM d WHERE d IS NOT NULL GROUP BY 1, 2)
+SELECT id, CAST(year(ms) AS VARCHAR) || '-' || CAST(month(ms) AS VARCHAR) AS m, days_with_reading,
+       day(last_day(ms)) - days_with_reading AS missing_days
+FROM m
+"""

@@ -28,6 +28,8 @@ CASES = {
     "stay_months": (mart_jobs.stay_months, mart_sql.STAY_MONTHS_SQL),
     "hotel_month_visits": (mart_jobs.hotel_month_visits, mart_sql.HOTEL_MONTH_VISITS_SQL),
     "long_stay_readings": (mart_jobs.long_stay_readings, mart_sql.LONG_STAY_READINGS_SQL),
+    "hotel_reading_gaps": (mart_jobs.hotel_reading_gaps, mart_sql.HOTEL_READING_GAPS_SQL),
+    "click_lateness": (click_jobs.click_lateness, click_sql.CLICK_LATENESS_SQL),
     "click_decode": (click_jobs.click_decode, click_sql.DECODED_CLICKS_SQL),
     "latest_web_users": (click_jobs.latest_web_users, click_sql.CURRENT_USERS_SQL),
     "latest_status_codes": (click_jobs.latest_status_codes, click_sql.CURRENT_CODES_SQL),
