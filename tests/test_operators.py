@@ -10,6 +10,7 @@ from staylens.operators.changelog import asof_lookup, latest_by_key, version_int
 from staylens.operators.months import explode_months
 from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
+from staylens.operators.skew import key_parts, split_left_join
 from staylens.operators.windows import sessionize, windowed_agg
 from staylens.plans import marts
 from staylens.plans.wine import exact_auc
@@ -150,3 +151,34 @@ def test_version_intervals_across_slices_match_a_plain_scan(spark):
         for i, (t, o, v) in enumerate(mine):
             expected.append((key, t, mine[i + 1][0] if i + 1 < len(mine) else None, v))
     assert got == sorted(expected, key=lambda r: (r[0], r[1], r[2] or dt.datetime.max, r[3]))
+
+
+def _skewed_sides(spark):
+    # key "hot" holds most rows on both sides; "lonely" has no right rows; NULL keys never match;
+    # the left repeats one row exactly, the right has a key no left row has
+    left = [("hot", i % 7) for i in range(40)] + [("hot", 3), ("warm", 1), ("warm", 2), ("lonely", 5), (None, 6), (None, 6)]
+    right = [("hot", f"h{i}") for i in range(9)] + [("warm", "w1"), ("unused", "u1"), (None, "n1")]
+    return (
+        spark.createDataFrame(left, "lk string, lv int"),
+        spark.createDataFrame(right, "rk string, rv string"),
+        left,
+        right,
+    )
+
+
+def test_split_left_join_equals_a_plain_left_join(spark):
+    ldf, rdf, left, right = _skewed_sides(spark)
+    expected = []
+    for lk, lv in left:
+        hits = [(rk, rv) for rk, rv in right if lk is not None and rk == lk]
+        expected += [(lk, lv, rk, rv) for rk, rv in hits] or [(lk, lv, None, None)]
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    for rows_per_task in (1, 2, 3, 5, 1000):
+        got = [tuple(r) for r in split_left_join(ldf, rdf, "lk", "rk", rows_per_task).collect()]
+        assert sorted(got, key=key) == sorted(expected, key=key), rows_per_task
+
+
+def test_split_left_join_cuts_only_hot_keys(spark):
+    ldf, rdf, _, _ = _skewed_sides(spark)
+    parts = {r._key: (r._lparts, r._rparts) for r in key_parts(ldf, rdf, "lk", "rk", 5).collect()}
+    assert parts == {"hot": (9, 2)}
