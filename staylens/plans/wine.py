@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.operators.ordered import exact_quantiles, running_totals, value_sums
 from staylens.operators.records import binarize, normalize_names, tagged_union
 
 FEATURES = [
@@ -55,30 +56,29 @@ def long_features(samples: DataFrame, ids: list[str]) -> DataFrame:
 def feature_box_stats(red: DataFrame, white: DataFrame) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR and outlier counts per (feature, label).
 
-    Values are first counted per (feature, label, value); exact quartiles
-    then use ``percentile`` with those counts as frequencies, so memory
-    follows the number of distinct values, not rows.
+    Values are first counted per (feature, label, value).  Exact quartiles
+    come from running counts over the sorted values, computed range by
+    range (``operators.ordered``), so no task holds a whole feature.
     """
     samples = wine_samples(red, white).withColumnRenamed("quality", "label")
-    counts = long_features(samples, ["label"]).groupBy("feature", "label", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    q = counts.groupBy("feature", "label").agg(
-        F.sum("cnt").alias("n"),
-        F.percentile(F.col("value"), [0.25, 0.5, 0.75], F.col("cnt")).alias("_q"),
-    )
-    q = q.select("feature", "label", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    groups = ["feature", "label"]
+    per_value = value_sums(long_features(samples, ["label"]), groups, "value", {"cnt": F.lit(1)})
+    counted = running_totals(per_value, groups, "value", ["cnt"])
+    q = exact_quantiles(counted, groups, "value", "cnt", [0.25, 0.5, 0.75])
+    q = q.select(*groups, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = q.select(
-        "feature", "label",
+        *groups,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     # One row per (feature, label): at most 2 x the number of features.
-    fenced = counts.join(F.broadcast(fences), ["feature", "label"])
-    whiskers = fenced.groupBy("feature", "label").agg(
+    fenced = per_value.join(F.broadcast(fences), groups)
+    whiskers = fenced.groupBy(*groups).agg(
         F.min(F.when(F.col("value") >= F.col("_lo"), F.col("value"))).alias("whisker_low"),
         F.max(F.when(F.col("value") <= F.col("_hi"), F.col("value"))).alias("whisker_high"),
         F.sum(F.when((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi")), F.col("cnt")).otherwise(0)).alias("outliers"),
     )
-    return q.join(whiskers, ["feature", "label"]).select(
+    return q.join(whiskers, groups).select(
         "feature", F.col("label").cast("int"), F.col("n").cast("bigint"), "q1", "median", "q3",
         "whisker_low", "whisker_high", F.col("outliers").cast("bigint"),
     )
@@ -98,20 +98,17 @@ def missing_profile(red: DataFrame, white: DataFrame) -> DataFrame:
 def exact_auc(scored: DataFrame, groups: list[str], score: str, label: str) -> DataFrame:
     """Exact ROC AUC per group, ties counting one half.
 
-    Rows are first counted per (group, score); a running sum of negatives
-    over the distinct scores of each group then gives, for every score,
-    the negatives ranked below it.  Work per group follows distinct scores.
+    Rows are counted per (group, score); running sums of negatives over the
+    sorted distinct scores (``operators.ordered``, range by range) give,
+    for every score, the negatives ranked below it.
     """
-    per_value = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(*groups, score).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).alias("_pos"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).alias("_neg"),
-    )
-    below = Window.partitionBy(*groups).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_value.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    rows = scored.where(F.col(label).isNotNull())
+    weights = {"_pos": F.when(F.col(label) == 1, 1).otherwise(0), "_neg": F.when(F.col(label) == 1, 0).otherwise(1)}
+    ranked = running_totals(value_sums(rows, groups, score, weights), groups, score, list(weights))
     agg = ranked.groupBy(*groups).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
-        F.sum(F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))).alias("_wins"),
+        F.sum(F.col("_pos") * (F.col("_neg_before") + 0.5 * F.col("_neg"))).alias("_wins"),
     )
     auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0), F.col("_wins") / (F.col("positives") * F.col("negatives")))
     return agg.select(*groups, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"), auc.alias("auc"))

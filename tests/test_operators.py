@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators.changelog import asof_lookup, latest_by_key, version_intervals
 from staylens.operators.months import explode_months
 from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
+from staylens.operators.ordered import exact_quantiles, running_totals, value_sums
 from staylens.operators.skew import key_parts, split_left_join
 from staylens.operators.windows import sessionize, windowed_agg
 from staylens.plans import marts
@@ -182,3 +185,47 @@ def test_split_left_join_cuts_only_hot_keys(spark):
     ldf, rdf, _, _ = _skewed_sides(spark)
     parts = {r._key: (r._lparts, r._rparts) for r in key_parts(ldf, rdf, "lk", "rk", 5).collect()}
     assert parts == {"hot": (9, 2)}
+
+
+def _spark_percentile(values, p):
+    vals = sorted(values)
+    pos = (len(vals) - 1) * p
+    lo, hi = math.floor(pos), math.ceil(pos)
+    if lo == hi or vals[lo] == vals[hi]:
+        return vals[lo]
+    return (hi - pos) * vals[lo] + (pos - lo) * vals[hi]
+
+
+def _ordered_rows():
+    # group "a": many values with ties; "b": one repeated value; "c": two values; NULL values are skipped
+    rows = [("a", float((i * 37) % 101) / 4) for i in range(300)] + [("a", 5.0)] * 7 + [("a", None)]
+    rows += [("b", 2.5)] * 4 + [("c", 1.0), ("c", 9.0), ("c", None)]
+    return rows
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 16])
+def test_running_totals_equal_a_plain_scan(spark, ranges):
+    rows = _ordered_rows()
+    df = spark.createDataFrame(rows, "g string, v double")
+    per_value = value_sums(df, ["g"], "v", {"cnt": F.lit(1)})
+    got = {(r.g, r.v): (r.cnt, r.cnt_before, r.cnt_total) for r in running_totals(per_value, ["g"], "v", ["cnt"], ranges).collect()}
+    expected = {}
+    for g, v in rows:
+        if v is None:
+            continue
+        same = [x for k, x in rows if k == g and x is not None]
+        expected[(g, v)] = (same.count(v), sum(1 for x in same if x < v), len(same))
+    assert got == expected
+
+
+@pytest.mark.parametrize("ranges", [1, 5])
+def test_exact_quantiles_match_spark_percentile(spark, ranges):
+    rows = _ordered_rows()
+    df = spark.createDataFrame(rows, "g string, v double")
+    counted = running_totals(value_sums(df, ["g"], "v", {"cnt": F.lit(1)}), ["g"], "v", ["cnt"], ranges)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: (r.n, *[r[f"q{i}"] for i in range(len(probs))]) for r in exact_quantiles(counted, ["g"], "v", "cnt", probs).collect()}
+    for g in ("a", "b", "c"):
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g][0] == len(vals)
+        assert got[g][1:] == pytest.approx([_spark_percentile(vals, p) for p in probs])
