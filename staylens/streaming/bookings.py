@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from staylens.operators.records import to_topic_records
 from staylens.plans import bookings as plan
-from staylens.streaming.sinks import start_to_tables, table_paths
+from staylens.streaming.sinks import finish_changelog_tables, start_changelog_tables
 from staylens.streaming.sources import parquet_stream
 
 
@@ -19,8 +19,9 @@ def booking_stream(
 
     * publish: masked and classified records as (key, value) JSON, key
       ``{"id": ...}``, appended with the exactly-once file sink;
-    * counts: per (stay category, hotel) record counts as streaming state,
-      rolled up every micro-batch into ``category_counts``.
+    * counts: per (stay category, hotel) record counts as streaming state;
+      micro-batches write the changed counts, which are folded per key and
+      rolled up into ``category_counts``.
 
     Returns the paths of ``published`` and ``category_counts``.  A second
     call with the same ``work_dir`` resumes where the first stopped.
@@ -37,9 +38,10 @@ def booking_stream(
         .trigger(availableNow=True)
         .start(f"{work_dir}/published")
     )
-    counts = start_to_tables(
-        plan.category_hotel_counts(plan.enrich(source())), f"{work_dir}/counts", {"category_counts": plan.roll_up_category_counts}
-    )
+    keys = ["stay_category", "hotel_id"]
+    outputs = {"category_counts": plan.roll_up_category_counts}
+    state = plan.category_hotel_counts(plan.enrich(source()))
+    counts = start_changelog_tables(state, f"{work_dir}/counts", keys, outputs)
     publish.awaitTermination()
     counts.awaitTermination()
-    return {"published": f"{work_dir}/published", **table_paths(spark, f"{work_dir}/counts", ["category_counts"])}
+    return {"published": f"{work_dir}/published", **finish_changelog_tables(spark, f"{work_dir}/counts", keys, outputs)}

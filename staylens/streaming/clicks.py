@@ -9,8 +9,8 @@ from staylens.operators.windows import streaming_sessions
 from staylens.plans import clicks as plan
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.streaming.changelog import start_snapshot
-from staylens.streaming.sinks import start_export, start_to_tables, table_paths
+from staylens.streaming.changelog import finish_snapshot, start_snapshot
+from staylens.streaming.sinks import finish_changelog_tables, start_changelog_tables, start_export, start_to_tables, table_paths
 from staylens.streaming.sources import parquet_stream
 
 
@@ -40,6 +40,16 @@ def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, waterm
 
 
 WINDOW_TABLES = ["events_per_min", "pages_per_min", "user_sessions", "error_alerts", "errors_per_min", "code_counts", "user_ip_activity"]
+# Columns that identify a row of each windowed table: its group keys and window start (session end for sessions).
+TABLE_KEYS = {
+    "events_per_min": ["userid", "event_ts"],
+    "pages_per_min": ["userid", "event_ts"],
+    "user_sessions": ["username", "event_ts"],
+    "error_alerts": ["status", "event_ts"],
+    "errors_per_min": ["status", "event_ts"],
+    "code_counts": ["code", "definition", "event_ts"],
+    "user_ip_activity": ["username", "ip", "city", "event_ts"],
+}
 
 
 def _identity(df: DataFrame) -> DataFrame:
@@ -55,14 +65,18 @@ def clickstream_tables(
     tables: bool = True,
     export: bool = True,
     max_files_per_trigger: int | None = None,
+    watermark: str | None = None,
+    compact_every: int = 10,
 ) -> dict[str, str]:
     """Maintain the seven windowed tables from the click topic files, and export their updates.
 
     ``users`` and ``codes`` are current snapshots (see ``plans.clicks``).
-    With ``tables`` each table is a complete-mode query with its own
-    checkpoint; with ``export`` every update is written as time-stamped
-    JSON documents by an update-mode query (complete mode for sessions,
-    which Spark cannot update in place).
+    With ``tables`` each table is a query with its own checkpoint that
+    writes only the windows a micro-batch changed (update mode) and folds
+    them into the table every ``compact_every`` batches.  Sessions cannot
+    be updated in place: without a ``watermark`` they are kept in complete
+    mode; with one, closed sessions are appended once.  With ``export``
+    every update is written as time-stamped JSON documents.
     Returns table and export paths.
     """
     paths: dict[str, str] = {}
@@ -71,21 +85,32 @@ def clickstream_tables(
     def source() -> DataFrame:
         return parquet_stream(spark, clickstream_path, schema, max_files_per_trigger)
 
+    def mode(name: str) -> str:
+        if name != "user_sessions":
+            return "update"
+        return "append" if watermark else "complete"
+
     # All queries start together and run side by side; each keeps its own checkpoint.
     running: list[StreamingQuery] = []
     if tables:
-        for name, table in window_tables(source(), users, codes).items():
-            running.append(start_to_tables(table, f"{work_dir}/{name}", {name: _identity}, query_name=None))
+        for name, table in window_tables(source(), users, codes, watermark).items():
+            if mode(name) == "complete":
+                running.append(start_to_tables(table, f"{work_dir}/{name}", {name: _identity}))
+            else:
+                outputs = {name: _identity}
+                running.append(start_changelog_tables(table, f"{work_dir}/{name}", TABLE_KEYS[name], outputs, compact_every, mode(name)))
     if export:
-        for name, table in window_tables(source(), users, codes).items():
-            mode = "complete" if name == "user_sessions" else "update"
-            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode))
+        for name, table in window_tables(source(), users, codes, watermark).items():
+            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode(name)))
             paths[f"export/{name}"] = f"{work_dir}/export/table={name}"
     for query in running:
         query.awaitTermination()
     if tables:
         for name in WINDOW_TABLES:
-            paths.update(table_paths(spark, f"{work_dir}/{name}", [name]))
+            if mode(name) == "complete":
+                paths.update(table_paths(spark, f"{work_dir}/{name}", [name]))
+            else:
+                paths.update(finish_changelog_tables(spark, f"{work_dir}/{name}", TABLE_KEYS[name], {name: _identity}))
     return paths
 
 
@@ -110,6 +135,6 @@ def topic_pipeline(
     codes_q = start_snapshot(code_stream, ["code"], ["offset"], plan.CODE_VALUES, f"{work_dir}/status_codes", "status_codes")
     users_q.awaitTermination()
     codes_q.awaitTermination()
-    users = spark.read.parquet(table_paths(spark, f"{work_dir}/web_users", ["web_users"])["web_users"])
-    codes = spark.read.parquet(table_paths(spark, f"{work_dir}/status_codes", ["status_codes"])["status_codes"])
+    users = spark.read.parquet(finish_snapshot(spark, ["user_id"], plan.USER_VALUES, f"{work_dir}/web_users", "web_users"))
+    codes = spark.read.parquet(finish_snapshot(spark, ["code"], plan.CODE_VALUES, f"{work_dir}/status_codes", "status_codes"))
     return clickstream_tables(spark, clickstream_path, users, codes, f"{work_dir}/clicks", tables=tables, export=export)

@@ -1,9 +1,20 @@
-"""Streaming sinks: complete-mode tables kept on storage, and time-stamped document export.
+"""Streaming sinks: keyed tables kept on storage, and time-stamped document export.
 
-Both run through ``foreachBatch``.  Each micro-batch is first written to a
+All run through ``foreachBatch``.  Each micro-batch is first written to a
 folder named after its batch id and the outputs are computed from those
 files: a replayed batch overwrites the same folder (idempotent), and the
 outputs never re-run the stateful micro-batch plan.
+
+Two ways to keep a table:
+
+* ``start_changelog_tables`` (update mode): a micro-batch writes only the
+  rows whose aggregate changed.  Every ``compact_every`` batches, and when
+  a run ends, the newest row per key is folded into a compacted state
+  version, and the outputs are built from it.  Work per micro-batch
+  follows the changes, not the size of the table.
+* ``start_to_tables`` (complete mode): every micro-batch rewrites the whole
+  result.  Only for aggregates Spark cannot emit as updates (session
+  windows without a watermark) or for small, bounded results.
 """
 
 from __future__ import annotations
@@ -14,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.workspace import subfolders
+from staylens.operators.changelog import latest_by_key
+from staylens.workspace import is_complete, subfolders
 
 Outputs = Mapping[str, Callable[[DataFrame], DataFrame]]
 
@@ -75,6 +87,84 @@ def latest_version(spark, folder: str) -> str:
     return f"{folder}/{newest}"
 
 
+def _batch_ids(spark, folder: str) -> list[int]:
+    return [int(v.split("=", 1)[1]) for v in subfolders(spark, folder) if v.startswith("batch_id=")]
+
+
+def _compacted(spark, work_dir: str) -> set[int]:
+    """Batch ids whose compacted state was written completely (an interrupted compaction is redone)."""
+    return {b for b in _batch_ids(spark, f"{work_dir}/state") if is_complete(spark, f"{work_dir}/state/batch_id={b}")}
+
+
+def changed_rows(spark, work_dir: str, keys, upto: int | None = None) -> DataFrame:
+    """Newest row per key from the last compacted state and the change batches after it (up to ``upto``)."""
+    done = max((v for v in _compacted(spark, work_dir) if upto is None or v <= upto), default=None)
+    changes = spark.read.parquet(f"{work_dir}/changes")
+    if done is not None:
+        changes = changes.where(F.col("batch_id") > done)
+    if upto is not None:
+        changes = changes.where(F.col("batch_id") <= upto)
+    if done is not None:
+        base = spark.read.parquet(f"{work_dir}/state/batch_id={done}").withColumn("batch_id", F.lit(done))
+        changes = base.unionByName(changes)
+    values = [c for c in changes.columns if c not in set(keys) | {"batch_id"}]
+    return latest_by_key(changes, list(keys), ["batch_id"], values, drop_deleted=False)
+
+
+def compact(spark, work_dir: str, keys, outputs: Outputs, upto: int) -> None:
+    """Fold the changes up to batch ``upto`` into ``state/batch_id=<upto>`` and rebuild the outputs from it."""
+    path = f"{work_dir}/state/batch_id={upto}"
+    changed_rows(spark, work_dir, keys, upto).write.mode("overwrite").parquet(path)
+    state = spark.read.parquet(path)
+    for name, build in outputs.items():
+        build(state).write.mode("overwrite").parquet(f"{work_dir}/tables/{name}/batch_id={upto}")
+
+
+def start_changelog_tables(
+    stream: DataFrame,
+    work_dir: str,
+    keys,
+    outputs: Outputs,
+    compact_every: int = 10,
+    output_mode: str = "update",
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """Start ``stream`` writing each micro-batch's changed rows, compacted per key every ``compact_every`` batches.
+
+    ``keys`` identify a row of the stream's result (group keys and window
+    start).  Changes land in ``changes/batch_id=<n>``; compacted state in
+    ``state/batch_id=<n>``; outputs in ``tables/<name>/batch_id=<n>``.
+    Call ``finish_changelog_tables`` after the query stops so the newest
+    changes are compacted too.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{work_dir}/changes/batch_id={batch_id}")
+        if batch_id % compact_every == 0:
+            compact(batch.sparkSession, work_dir, keys, outputs, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", f"{work_dir}/checkpoint")
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.trigger(availableNow=True).start()
+
+
+def finish_changelog_tables(spark, work_dir: str, keys, outputs: Outputs) -> dict[str, str]:
+    """Compact the changes not yet folded into state; return the newest path of every output."""
+    written = _batch_ids(spark, f"{work_dir}/changes")
+    if written and max(written) not in _compacted(spark, work_dir):
+        compact(spark, work_dir, keys, outputs, max(written))
+    return table_paths(spark, work_dir, outputs)
+
+
+def run_changelog_tables(
+    stream: DataFrame, work_dir: str, keys, outputs: Outputs, compact_every: int = 10, output_mode: str = "update"
+) -> dict[str, str]:
+    """``start_changelog_tables``, wait until the available input is processed, compact, return table paths."""
+    start_changelog_tables(stream, work_dir, keys, outputs, compact_every, output_mode).awaitTermination()
+    return finish_changelog_tables(stream.sparkSession, work_dir, keys, outputs)
+
+
 def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "parquet") -> str:
     """Append a stream to files at ``out_path`` (exactly-once file sink) until input is processed."""
     query = (

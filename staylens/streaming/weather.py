@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from staylens.plans import weather as plan
-from staylens.streaming.sinks import run_to_tables
+from staylens.streaming.sinks import run_changelog_tables
 from staylens.streaming.sources import parquet_stream
 
 
 def city_weather_stream(
-    spark: SparkSession, hotel_weather_path: str, work_dir: str, k: int = 10, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    hotel_weather_path: str,
+    work_dir: str,
+    k: int = 10,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 10,
 ) -> dict[str, str]:
     """Stream hotel weather files; keep ``city_daily_stats``, ``top_cities`` and ``top_city_series``.
 
-    The stream's state is the (city, day, hotel name) partial aggregate in
-    complete mode; every micro-batch rolls it up into the three tables.
+    The stream's state is the (city, day, hotel name) partial aggregate.
+    A micro-batch writes only the partials it changed (update mode); they
+    are folded into the state table per key every ``compact_every``
+    batches and at the end of the run, and the three tables are rolled up
+    from that state.
     Returns the table paths.  Calling again with the same ``work_dir``
     resumes from the checkpoint.
     """
@@ -27,4 +35,4 @@ def city_weather_stream(
         "top_cities": lambda s: plan.top_cities_from_state(s, k),
         "top_city_series": lambda s: plan.top_city_series_from_state(s, k),
     }
-    return run_to_tables(state, work_dir, outputs)
+    return run_changelog_tables(state, work_dir, ["city", "day", "name"], outputs, compact_every)

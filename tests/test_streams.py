@@ -14,7 +14,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
-from staylens.streaming.sinks import run_to_tables
+from staylens.streaming.sinks import run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
 from tests.conftest import rows_of
@@ -47,6 +47,27 @@ def test_events_per_min_stream_equals_batch_after_restart(spark, sf001, scratch)
     assert run() == rows_of(click_plan.events_per_min(click_plan.clicks(raw)).collect())
 
 
+def test_changed_windows_fold_into_the_batch_table_across_restarts(spark, sf001, scratch):
+    raw = read_table(spark, sf001, "clickstream")
+    src = f"{scratch}/clicks"
+    # the late-arriving third file touches windows the first two already opened
+    _drop_file(raw.where("partition = 0"), scratch, src, "a")
+    _drop_file(raw.where("partition = 1"), scratch, src, "b")
+    work = f"{scratch}/work"
+
+    def run():
+        stream = parquet_stream(spark, src, raw.schema, max_files_per_trigger=1)
+        table = click_plan.events_per_min(click_plan.clicks(stream))
+        path = run_changelog_tables(table, work, ["userid", "event_ts"], {"t": lambda d: d}, compact_every=2)["t"]
+        return rows_of(spark.read.parquet(path).collect())
+
+    assert run() == rows_of(click_plan.events_per_min(click_plan.clicks(raw.where("partition <= 1"))).collect())
+    _drop_file(raw.where("partition > 1"), scratch, src, "c")
+    assert run() == rows_of(click_plan.events_per_min(click_plan.clicks(raw)).collect())
+    changed = spark.read.parquet(f"{work}/changes").where("batch_id = 2").count()
+    assert 0 < changed < spark.read.parquet(f"{work}/changes").count()
+
+
 def test_booking_stream_resumes_without_double_counting(spark, sf001, scratch):
     raw = read_table(spark, sf001, "bookings")
     src = f"{scratch}/bookings"
