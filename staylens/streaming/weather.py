@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from staylens.plans import weather as plan
-from staylens.streaming.sinks import run_changelog_tables
+from staylens.streaming.sinks import run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 
 
@@ -15,17 +15,19 @@ def city_weather_stream(
     work_dir: str,
     k: int = 10,
     max_files_per_trigger: int | None = None,
+    output_mode: str = "complete",
     compact_every: int = 10,
 ) -> dict[str, str]:
     """Stream hotel weather files; keep ``city_daily_stats``, ``top_cities`` and ``top_city_series``.
 
-    The stream's state is the (city, day, hotel name) partial aggregate.
-    A micro-batch writes only the partials it changed (update mode); they
-    are folded into the state table per key every ``compact_every``
-    batches and at the end of the run, and the three tables are rolled up
-    from that state.
+    The stream's state is the (city, day, hotel name) partial aggregate,
+    and the three tables are rolled up from it.  In ``complete`` mode every
+    micro-batch rolls up the whole state.  In ``update`` mode a micro-batch
+    writes only the partials it changed; they are folded into a state table
+    per key every ``compact_every`` batches and at the end of the run, so a
+    long-running stream over a large state does not rewrite it per batch.
     Returns the table paths.  Calling again with the same ``work_dir``
-    resumes from the checkpoint.
+    (and mode) resumes from the checkpoint.
     """
     schema = spark.read.parquet(hotel_weather_path).schema
     events = parquet_stream(spark, hotel_weather_path, schema, max_files_per_trigger)
@@ -35,4 +37,6 @@ def city_weather_stream(
         "top_cities": lambda s: plan.top_cities_from_state(s, k),
         "top_city_series": lambda s: plan.top_city_series_from_state(s, k),
     }
+    if output_mode == "complete":
+        return run_to_tables(state, work_dir, outputs)
     return run_changelog_tables(state, work_dir, ["city", "day", "name"], outputs, compact_every)

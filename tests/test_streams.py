@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.plans import bookings as booking_plan
@@ -85,14 +86,15 @@ def test_booking_stream_resumes_without_double_counting(spark, sf001, scratch):
     assert keys.where(F.col("id").isNull()).count() == 0
 
 
-def test_city_weather_stream_restart_reaches_batch_rows(spark, sf001, scratch):
+@pytest.mark.parametrize("mode", ["complete", "update"])
+def test_city_weather_stream_restart_reaches_batch_rows(spark, sf001, scratch, mode):
     raw = read_table(spark, sf001, "hotel_weather")
     src = f"{scratch}/hw"
     _drop_file(raw.where("month <= 7"), scratch, src, "a")
     work = f"{scratch}/work"
-    city_weather_stream(spark, src, work)
+    city_weather_stream(spark, src, work, output_mode=mode)
     _drop_file(raw.where("month > 7"), scratch, src, "b")
-    paths = city_weather_stream(spark, src, work)
+    paths = city_weather_stream(spark, src, work, output_mode=mode)
     assert rows_of(spark.read.parquet(paths["city_daily_stats"]).collect()) == rows_of(weather_plan.city_daily_stats(raw).collect())
     assert rows_of(spark.read.parquet(paths["top_cities"]).collect()) == rows_of(weather_plan.top_cities(raw).collect())
     assert rows_of(spark.read.parquet(paths["top_city_series"]).collect()) == rows_of(weather_plan.top_city_series(raw).collect())
