@@ -108,3 +108,59 @@ def asof_lookup(
     )
     joined = events.join(right, cond, "left")
     return joined.select(*events.columns, *[F.col(f"_v_{v}").alias(v) for v in values])
+
+
+def asof_values(
+    events: DataFrame,
+    event_key: str,
+    event_ts: str,
+    versions: DataFrame,
+    key: str,
+    ts: str,
+    tie: str,
+    values: Sequence[str],
+    slice_s: int = 600,
+) -> DataFrame:
+    """Attach to every event the values of its key's newest version not after the event's time.
+
+    "Newest" orders versions by (``ts``, ``tie``); a version stamped at the
+    event's own time counts.  Events whose key or time is NULL, or that
+    precede every version of their key, get NULL values; a deletion
+    (all value fields NULL) also gives NULL values.  The event count is
+    unchanged.
+
+    No event is compared with every version of its key.  Events and
+    versions are merged in time order within (key, time slice of
+    ``slice_s``), and the newest version so far is carried along; an event
+    with no earlier version in its slice takes the last version of the
+    key's nearest earlier slice, found on a table with one row per
+    (key, slice).  A busy key is thus spread over its slices, and the work
+    is a sort, not a product of events and versions.
+    """
+    micros = F.unix_micros(F.col("_t"))
+    ver = versions.where(F.col(key).isNotNull() & F.col(ts).isNotNull()).select(
+        F.col(key).alias("_k"),
+        F.col(ts).alias("_t"),
+        F.lit(0).alias("_kind"),
+        F.col(tie).alias("_tie"),
+        F.struct(*[F.col(v) for v in values]).alias("_ver"),
+    )
+    ev = events.select("*", F.col(event_key).alias("_k"), F.col(event_ts).alias("_t"), F.lit(1).alias("_kind"))
+    merged = ev.unionByName(ver, allowMissingColumns=True).withColumn("_s", F.floor(micros / F.lit(slice_s * 1_000_000)))
+    so_far = Window.partitionBy("_k", "_s").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = merged.withColumn("_in", F.last("_ver", ignorenulls=True).over(so_far)).where(F.col("_kind") == 1)
+
+    # Last version of every (key, slice) that has versions, and the slices whose events still need one.
+    ver_sliced = ver.withColumn("_s", F.floor(micros / F.lit(slice_s * 1_000_000)))
+    last_in_slice = ver_sliced.groupBy("_k", "_s").agg(F.max_by("_ver", F.struct("_t", "_tie")).alias("_lv"))
+    needed = in_slice.where(F.col("_in").isNull() & F.col("_k").isNotNull()).select("_k", "_s").distinct()
+    # At equal slice the request sorts first, so it only sees versions of earlier slices.
+    steps = needed.select("_k", "_s", F.lit(0).alias("_q")).unionByName(
+        last_in_slice.select("_k", "_s", F.lit(1).alias("_q"), "_lv"), allowMissingColumns=True
+    )
+    earlier = Window.partitionBy("_k").orderBy("_s", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carry = steps.withColumn("_carry", F.last("_lv", ignorenulls=True).over(earlier)).where(F.col("_q") == 0).select("_k", "_s", "_carry")
+
+    joined = in_slice.join(carry, ["_k", "_s"], "left")
+    version = F.coalesce(F.col("_in"), F.col("_carry"))
+    return joined.select(*[F.col(c) for c in events.columns], *[version[v].alias(v) for v in values])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.json_fields import integer, object_fields
-from staylens.operators.changelog import asof_lookup, latest_by_key, version_intervals
+from staylens.operators.changelog import asof_values, latest_by_key
 from staylens.operators.lookup import bounded_broadcast
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
 from staylens.operators.windows import sessionize, windowed_agg
@@ -91,8 +91,7 @@ def enriched_error_codes(records: DataFrame, status_codes: DataFrame) -> DataFra
 
 def asof_user_clickstream(records: DataFrame, user_updates: DataFrame) -> DataFrame:
     """Every click with the user's name and city as they stood at the click's time."""
-    intervals = version_intervals(user_updates, "user_id", "rowtime", "offset", ["username", "city"])
-    enriched = asof_lookup(clicks(records), "userid", "event_ts", intervals, "user_id", ["username", "city"])
+    enriched = asof_values(clicks(records), "userid", "event_ts", user_updates, "user_id", "rowtime", "offset", ["username", "city"])
     return enriched.select(*CLICK_COLUMNS)
 
 

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.changelog import asof_lookup, latest_by_key, version_intervals
+from staylens.operators.changelog import asof_lookup, asof_values, latest_by_key, version_intervals
 from staylens.operators.months import explode_months
 from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
@@ -229,3 +229,21 @@ def test_exact_quantiles_match_spark_percentile(spark, ranges):
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g][0] == len(vals)
         assert got[g][1:] == pytest.approx([_spark_percentile(vals, p) for p in probs])
+
+
+def test_asof_values_equal_a_plain_scan(spark):
+    # key 1 changes often across many slices, with two versions at one instant and a deletion;
+    # key 2 has one version; key 3 none; events come before, at and after version times; one event has no key
+    versions = [(1, ts(t), o, f"n{o}") for o, t in enumerate(range(0, 2000, 37))]
+    versions += [(1, ts(500), 900, "late-offset"), (1, ts(1500), 901, None), (1, ts(1600), 902, "back")]
+    versions += [(2, ts(100), 0, "only")]
+    events = [(i, k, ts(t)) for i, (k, t) in enumerate([(1, t) for t in range(-50, 2100, 13)] + [(1, 500), (2, 99), (2, 100), (2, 5000), (3, 10), (None, 10)])]
+    vdf = spark.createDataFrame(versions, "k int, t timestamp, o int, name string")
+    edf = spark.createDataFrame(events, "id int, k int, t timestamp")
+    for slice_s in (60, 600, 100000):
+        got = {r.id: r.name for r in asof_values(edf, "k", "t", vdf, "k", "t", "o", ["name"], slice_s).collect()}
+        expected = {}
+        for i, k, t in events:
+            seen = [v for v in versions if k is not None and v[0] == k and v[1] <= t]
+            expected[i] = max(seen, key=lambda v: (v[1], v[2]))[3] if seen else None
+        assert got == expected, slice_s
