@@ -91,22 +91,36 @@ def _batch_ids(spark, folder: str) -> list[int]:
     return [int(v.split("=", 1)[1]) for v in subfolders(spark, folder) if v.startswith("batch_id=")]
 
 
-def _compacted(spark, work_dir: str) -> set[int]:
-    """Batch ids whose compacted state was written completely (an interrupted compaction is redone)."""
-    return {b for b in _batch_ids(spark, f"{work_dir}/state") if is_complete(spark, f"{work_dir}/state/batch_id={b}")}
+def _newest_compacted(spark, work_dir: str, upto: int | None) -> int | None:
+    """Newest batch id (at most ``upto``) whose compacted state was written completely.
+
+    An interrupted compaction leaves no finished-write marker and is passed over, so it is redone.
+    """
+    for b in sorted(_batch_ids(spark, f"{work_dir}/state"), reverse=True):
+        if (upto is None or b <= upto) and is_complete(spark, f"{work_dir}/state/batch_id={b}"):
+            return b
+    return None
 
 
 def changed_rows(spark, work_dir: str, keys, upto: int | None = None) -> DataFrame:
-    """Newest row per key from the last compacted state and the change batches after it (up to ``upto``)."""
-    done = max((v for v in _compacted(spark, work_dir) if upto is None or v <= upto), default=None)
-    changes = spark.read.parquet(f"{work_dir}/changes")
-    if done is not None:
-        changes = changes.where(F.col("batch_id") > done)
-    if upto is not None:
-        changes = changes.where(F.col("batch_id") <= upto)
+    """Newest row per key from the last compacted state and the change batches after it (up to ``upto``).
+
+    Only the change folders after the compacted state are read, so the work
+    of a compaction does not grow with the number of batches already folded.
+    """
+    done = _newest_compacted(spark, work_dir, upto)
+    pending = [
+        b for b in _batch_ids(spark, f"{work_dir}/changes") if (done is None or b > done) and (upto is None or b <= upto)
+    ]
+    parts = []
     if done is not None:
-        base = spark.read.parquet(f"{work_dir}/state/batch_id={done}").withColumn("batch_id", F.lit(done))
-        changes = base.unionByName(changes)
+        parts.append(spark.read.parquet(f"{work_dir}/state/batch_id={done}").withColumn("batch_id", F.lit(done)))
+    if pending:
+        folders = [f"{work_dir}/changes/batch_id={b}" for b in pending]
+        parts.append(spark.read.option("basePath", f"{work_dir}/changes").parquet(*folders))
+    if not parts:
+        raise FileNotFoundError(f"no changes or state under {work_dir}")
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     values = [c for c in changes.columns if c not in set(keys) | {"batch_id"}]
     return latest_by_key(changes, list(keys), ["batch_id"], values, drop_deleted=False)
 
@@ -152,7 +166,7 @@ def start_changelog_tables(
 def finish_changelog_tables(spark, work_dir: str, keys, outputs: Outputs) -> dict[str, str]:
     """Compact the changes not yet folded into state; return the newest path of every output."""
     written = _batch_ids(spark, f"{work_dir}/changes")
-    if written and max(written) not in _compacted(spark, work_dir):
+    if written and not is_complete(spark, f"{work_dir}/state/batch_id={max(written)}"):
         compact(spark, work_dir, keys, outputs, max(written))
     return table_paths(spark, work_dir, outputs)
 
