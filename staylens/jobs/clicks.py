@@ -53,6 +53,11 @@ def asof_user_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.asof_user_clickstream(_records(spark, data_dir), _users(spark, data_dir))
 
 
+def asof_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks with the status definition as of the click's time."""
+    return plan.asof_error_codes(_records(spark, data_dir), _codes(spark, data_dir))
+
+
 def events_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks per user per minute."""
     return plan.events_per_min(plan.clicks(_records(spark, data_dir)))

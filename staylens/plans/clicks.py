@@ -95,6 +95,18 @@ def asof_user_clickstream(records: DataFrame, user_updates: DataFrame) -> DataFr
     return enriched.select(*CLICK_COLUMNS)
 
 
+def asof_error_codes(records: DataFrame, status_codes: DataFrame) -> DataFrame:
+    """Every click with its status as ``code`` and the code's definition as it stood at the click's time.
+
+    The status-code table changes while clicks arrive (definitions are
+    reworded, codes deleted and re-added); this replays each click against
+    the version current at its own time instead of today's snapshot.
+    """
+    c = clicks(records)
+    enriched = asof_values(c, "status", "event_ts", status_codes, "code", "rowtime", "offset", CODE_VALUES)
+    return enriched.select("partition", "offset", "event_ts", F.col("status").alias("code"), "definition")
+
+
 def events_per_min(click_rows: DataFrame, watermark: str | None = None) -> DataFrame:
     """Clicks per user in 60 s tumbling windows."""
     src = click_rows.where(F.col("userid").isNotNull()).select("userid", "event_ts")
@@ -253,6 +265,15 @@ SELECT c.partition, c."offset", c.event_ts, c.userid, m.s.username AS username,
 FROM c LEFT JOIN m ON c.partition = m.partition AND c."offset" = m."offset"
 """
 
+ASOF_ERROR_CODES_SQL = f"""
+WITH c AS ({CLICKS_SQL}),
+v AS (SELECT code, rowtime AT TIME ZONE 'UTC' AS vt, "offset" AS vo, definition FROM status_codes),
+m AS (SELECT c.partition, c."offset", arg_max(struct_pack(definition := v.definition), struct_pack(t := v.vt, o := v.vo)) AS s
+      FROM c JOIN v ON c.status = v.code AND v.vt <= c.event_ts GROUP BY 1, 2)
+SELECT c.partition, c."offset", c.event_ts, c.status AS code, m.s.definition AS definition
+FROM c LEFT JOIN m ON c.partition = m.partition AND c."offset" = m."offset"
+"""
+
 
 def _sql_windows(src: str, keys: str, length_s: int, slide_s: int, agg: str) -> str:
     n = length_s // slide_s

@@ -36,6 +36,7 @@ CASES = {
     "user_clickstream": (click_jobs.user_clickstream, click_sql.USER_CLICKSTREAM_SQL),
     "enriched_error_codes": (click_jobs.enriched_error_codes, click_sql.ENRICHED_ERROR_CODES_SQL),
     "asof_user_clickstream": (click_jobs.asof_user_clickstream, click_sql.ASOF_USER_CLICKSTREAM_SQL),
+    "asof_error_codes": (click_jobs.asof_error_codes, click_sql.ASOF_ERROR_CODES_SQL),
     "events_per_min": (click_jobs.events_per_min, click_sql.EVENTS_PER_MIN_SQL),
     "pages_per_min": (click_jobs.pages_per_min, click_sql.PAGES_PER_MIN_SQL),
     "user_sessions": (click_jobs.user_sessions, click_sql.USER_SESSIONS_SQL),
