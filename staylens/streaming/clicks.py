@@ -10,23 +10,39 @@ from staylens.plans import clicks as plan
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.streaming.changelog import finish_snapshot, start_snapshot
-from staylens.streaming.sinks import finish_changelog_tables, start_changelog_tables, start_export, start_to_tables, table_paths
+from staylens.streaming.sinks import finish_changelog_tables, run_append, start_changelog_tables, start_export, start_to_tables, table_paths
 from staylens.streaming.sources import parquet_stream
 
 
-def enriched_click_streams(records: DataFrame, users: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Clicks, clicks with user name and city, and clicks with code definitions (stream-static joins)."""
+ENRICHED_COLUMNS = [*plan.CLICK_COLUMNS, "definition"]
+
+
+def enriched_clicks(records: DataFrame, users: DataFrame, codes: DataFrame) -> DataFrame:
+    """Decoded clicks with the user's name and city and the status definition (stream-static joins).
+
+    One row per click: ``CLICK_COLUMNS`` plus ``definition``.  The status
+    codes are a small lookup and are broadcast; the user snapshot is joined
+    as the planner chooses.
+    """
     c = plan.clicks(records)
     u = users.select("user_id", "username", "city")
-    with_users = c.join(u, F.col("userid") == F.col("user_id"), "left").select(*plan.CLICK_COLUMNS)
-    d = F.broadcast(codes.select("code", "definition"))
-    with_codes = c.join(d, c["status"] == d["code"], "left").select("partition", "offset", "event_ts", c["status"].alias("code"), "definition")
-    return c, with_users, with_codes
+    d = F.broadcast(codes.select(F.col("code").alias("_code"), "definition"))
+    with_users = c.join(u, F.col("userid") == F.col("user_id"), "left")
+    with_codes = with_users.join(d, F.col("status") == F.col("_code"), "left")
+    return with_codes.select(*ENRICHED_COLUMNS)
 
 
-def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, watermark: str | None = None) -> dict[str, DataFrame]:
-    """The seven windowed click tables over a streaming (or batch) click frame."""
-    c, uc, cc = enriched_click_streams(records, users, codes)
+def split_enriched(enriched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clicks, clicks with user name and city, and clicks with code definitions, from enriched rows."""
+    c = enriched.select("partition", "offset", "event_ts", "userid", "ip", "request", "status", "bytes")
+    uc = enriched.select(*plan.CLICK_COLUMNS)
+    cc = enriched.select("partition", "offset", "event_ts", F.col("status").alias("code"), "definition")
+    return c, uc, cc
+
+
+def tables_from_enriched(enriched: DataFrame, watermark: str | None = None) -> dict[str, DataFrame]:
+    """The seven windowed click tables over a streaming (or batch) frame of enriched clicks."""
+    c, uc, cc = split_enriched(enriched)
     sessions = streaming_sessions(uc.where(F.col("username").isNotNull()).select("username", "event_ts"), ["username"], "event_ts", 30, watermark=watermark)
     return {
         "events_per_min": plan.events_per_min(c, watermark),
@@ -39,6 +55,11 @@ def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, waterm
     }
 
 
+def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, watermark: str | None = None) -> dict[str, DataFrame]:
+    """The seven windowed click tables straight from click topic records."""
+    return tables_from_enriched(enriched_clicks(records, users, codes), watermark)
+
+
 WINDOW_TABLES = ["events_per_min", "pages_per_min", "user_sessions", "error_alerts", "errors_per_min", "code_counts", "user_ip_activity"]
 # Columns that identify a row of each windowed table: its group keys and window start (session end for sessions).
 TABLE_KEYS = {
@@ -71,6 +92,10 @@ def clickstream_tables(
     """Maintain the seven windowed tables from the click topic files, and export their updates.
 
     ``users`` and ``codes`` are current snapshots (see ``plans.clicks``).
+    Raw records are decoded and enriched once by an append query into
+    ``enriched`` (typed columns, exactly-once file sink); every table and
+    export query then streams those rows, so the JSON is parsed and the
+    lookups joined once, not once per query.
     With ``tables`` each table is a query with its own checkpoint that
     writes only the windows a micro-batch changed (update mode) and folds
     them into the table every ``compact_every`` batches.  Sessions cannot
@@ -82,8 +107,16 @@ def clickstream_tables(
     paths: dict[str, str] = {}
     schema = spark.read.parquet(clickstream_path).schema
 
+    # Stage 1: every raw record is decoded and enriched once, into an exactly-once append table.
+    enriched_path = f"{work_dir}/enriched"
+    raw = parquet_stream(spark, clickstream_path, schema, max_files_per_trigger)
+    run_append(enriched_clicks(raw, users, codes), enriched_path, f"{work_dir}/checkpoint-enriched")
+    paths["enriched"] = enriched_path
+    enriched_schema = spark.read.parquet(enriched_path).schema
+
+    # Stage 2: the table and export queries read the typed, enriched rows as a stream.
     def source() -> DataFrame:
-        return parquet_stream(spark, clickstream_path, schema, max_files_per_trigger)
+        return parquet_stream(spark, enriched_path, enriched_schema, max_files_per_trigger)
 
     def mode(name: str) -> str:
         if name != "user_sessions":
@@ -93,14 +126,14 @@ def clickstream_tables(
     # All queries start together and run side by side; each keeps its own checkpoint.
     running: list[StreamingQuery] = []
     if tables:
-        for name, table in window_tables(source(), users, codes, watermark).items():
+        for name, table in tables_from_enriched(source(), watermark).items():
             if mode(name) == "complete":
                 running.append(start_to_tables(table, f"{work_dir}/{name}", {name: _identity}))
             else:
                 outputs = {name: _identity}
                 running.append(start_changelog_tables(table, f"{work_dir}/{name}", TABLE_KEYS[name], outputs, compact_every, mode(name)))
     if export:
-        for name, table in window_tables(source(), users, codes, watermark).items():
+        for name, table in tables_from_enriched(source(), watermark).items():
             running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode(name)))
             paths[f"export/{name}"] = f"{work_dir}/export/table={name}"
     for query in running:
