@@ -110,6 +110,10 @@ def asof_lookup(
     return joined.select(*events.columns, *[F.col(f"_v_{v}").alias(v) for v in values])
 
 
+# Parts over which the events of one time slice that have no key are spread.
+NULL_KEY_SPREAD = 64
+
+
 def asof_values(
     events: DataFrame,
     event_key: str,
@@ -145,9 +149,14 @@ def asof_values(
         F.col(tie).alias("_tie"),
         F.struct(*[F.col(v) for v in values]).alias("_ver"),
     )
-    ev = events.select("*", F.col(event_key).alias("_k"), F.col(event_ts).alias("_t"), F.lit(1).alias("_kind"))
+    # Events without a key can match no version; they are spread over NULL_KEY_SPREAD parts instead of one per slice.
+    spread = F.when(F.col(event_key).isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in events.columns]), F.lit(NULL_KEY_SPREAD)))
+    ev = events.select(
+        "*", F.col(event_key).alias("_k"), F.col(event_ts).alias("_t"), F.lit(1).alias("_kind"), F.coalesce(spread, F.lit(0)).alias("_p")
+    )
+    ver = ver.withColumn("_p", F.lit(0).cast("bigint"))
     merged = ev.unionByName(ver, allowMissingColumns=True).withColumn("_s", F.floor(micros / F.lit(slice_s * 1_000_000)))
-    so_far = Window.partitionBy("_k", "_s").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy("_k", "_s", "_p").orderBy("_t", "_kind", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     in_slice = merged.withColumn("_in", F.last("_ver", ignorenulls=True).over(so_far)).where(F.col("_kind") == 1)
 
     # Last version of every (key, slice) that has versions, and the slices whose events still need one.
@@ -159,8 +168,9 @@ def asof_values(
         last_in_slice.select("_k", "_s", F.lit(1).alias("_q"), "_lv"), allowMissingColumns=True
     )
     earlier = Window.partitionBy("_k").orderBy("_s", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carry = steps.withColumn("_carry", F.last("_lv", ignorenulls=True).over(earlier)).where(F.col("_q") == 0).select("_k", "_s", "_carry")
+    carry = steps.withColumn("_carry", F.last("_lv", ignorenulls=True).over(earlier)).where(F.col("_q") == 0)
+    carry = carry.select("_k", "_s", F.lit(0).cast("bigint").alias("_p"), "_carry")
 
-    joined = in_slice.join(carry, ["_k", "_s"], "left")
+    joined = in_slice.join(carry, ["_k", "_s", "_p"], "left")
     version = F.coalesce(F.col("_in"), F.col("_carry"))
     return joined.select(*[F.col(c) for c in events.columns], *[version[v].alias(v) for v in values])
