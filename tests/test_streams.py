@@ -15,7 +15,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
-from staylens.streaming.sinks import run_changelog_tables, run_to_tables
+from staylens.streaming.sinks import changed_rows, run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
 from tests.conftest import rows_of
@@ -134,3 +134,16 @@ def test_seven_click_tables_stream_equals_batch(spark, sf001, scratch):
         assert rows_of(spark.read.parquet(paths[name]).collect()) == rows_of(expected.collect()), name
     exported = spark.read.text(f"{scratch}/work/export")
     assert exported.select("table").distinct().count() == 7
+
+
+def test_changed_rows_take_newest_per_key_and_skip_an_unfinished_state(spark, scratch):
+    work = f"{scratch}/tables"
+    batches = {0: [("a", 1), ("b", 1)], 1: [("a", 2)], 2: [("c", 5), ("b", 3)]}
+    for batch_id, rows in batches.items():
+        spark.createDataFrame(rows, "k string, n int").write.parquet(f"{work}/changes/batch_id={batch_id}")
+    # a compaction of batch 1 that stopped before it finished: wrong rows and no finished-write marker
+    spark.createDataFrame([("a", 99)], "k string, n int").write.parquet(f"{work}/state/batch_id=1")
+    os.remove(f"{work}/state/batch_id=1/_SUCCESS")
+    got = sorted(tuple(r) for r in changed_rows(spark, work, ["k"]).collect())
+    assert got == [("a", 2), ("b", 3), ("c", 5)]
+    assert sorted(tuple(r) for r in changed_rows(spark, work, ["k"], upto=1).collect()) == [("a", 2), ("b", 1)]
