@@ -6,6 +6,8 @@ import datetime as dt
 import math
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staylens.operators.changelog import asof_lookup, asof_values, latest_by_key, version_intervals
@@ -247,3 +249,23 @@ def test_asof_values_equal_a_plain_scan(spark):
             seen = [v for v in versions if k is not None and v[0] == k and v[1] <= t]
             expected[i] = max(seen, key=lambda v: (v[1], v[2]))[3] if seen else None
         assert got == expected, slice_s
+
+
+_keys = st.sampled_from(["x", "y", "z", None])
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    left=st.lists(st.tuples(_keys, st.integers(0, 3)), max_size=30),
+    right=st.lists(st.tuples(_keys, st.integers(0, 3)), max_size=12),
+    rows_per_task=st.integers(1, 6),
+)
+def test_split_left_join_property(spark, left, right, rows_per_task):
+    ldf = spark.createDataFrame(left, "lk string, lv int")
+    rdf = spark.createDataFrame(right, "rk string, rv int")
+    got = sorted((tuple(r) for r in split_left_join(ldf, rdf, "lk", "rk", rows_per_task).collect()), key=str)
+    expected = []
+    for lk, lv in left:
+        hits = [(rk, rv) for rk, rv in right if lk is not None and rk == lk]
+        expected += [(lk, lv, rk, rv) for rk, rv in hits] or [(lk, lv, None, None)]
+    assert got == sorted(expected, key=str)
