@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from staylens.operators.changelog import asof_lookup, asof_values, latest_by_key, version_intervals
+from staylens.operators.lookup import bounded_broadcast, lookup_size
 from staylens.operators.months import explode_months
 from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
@@ -269,3 +270,16 @@ def test_split_left_join_property(spark, left, right, rows_per_task):
         hits = [(rk, rv) for rk, rv in right if lk is not None and rk == lk]
         expected += [(lk, lv, rk, rv) for rk, rv in hits] or [(lk, lv, None, None)]
     assert got == sorted(expected, key=str)
+
+
+def _broadcast_hinted(df) -> bool:
+    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_bounded_broadcast_checks_rows_and_bytes(spark):
+    lookup = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "code int, text string")
+    rows, size = lookup_size(lookup, 1000)
+    assert rows == 50 and size > 50 * 100
+    assert _broadcast_hinted(bounded_broadcast(lookup, 1000))
+    assert not _broadcast_hinted(bounded_broadcast(lookup, 49))
+    assert not _broadcast_hinted(bounded_broadcast(lookup, 1000, max_bytes=1000))
