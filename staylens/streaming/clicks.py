@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.lookup import bounded_broadcast
 from staylens.operators.windows import streaming_sessions
 from staylens.plans import clicks as plan
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +22,12 @@ def enriched_clicks(records: DataFrame, users: DataFrame, codes: DataFrame) -> D
     """Decoded clicks with the user's name and city and the status definition (stream-static joins).
 
     One row per click: ``CLICK_COLUMNS`` plus ``definition``.  The status
-    codes are a small lookup and are broadcast; the user snapshot is joined
-    as the planner chooses.
+    codes are broadcast after a size check; the user snapshot is joined as
+    the planner chooses.
     """
     c = plan.clicks(records)
     u = users.select("user_id", "username", "city")
-    d = F.broadcast(codes.select(F.col("code").alias("_code"), "definition"))
+    d = bounded_broadcast(codes.select(F.col("code").alias("_code"), "definition"), plan.CODE_BROADCAST_ROWS)
     with_users = c.join(u, F.col("userid") == F.col("user_id"), "left")
     with_codes = with_users.join(d, F.col("status") == F.col("_code"), "left")
     return with_codes.select(*ENRICHED_COLUMNS)
