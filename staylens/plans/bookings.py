@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from staylens.functions.dates import DATE_LAYOUT, nights, parse_date, parse_utc_timestamp
+from staylens.functions.dates import nights, parse_date, parse_utc_timestamp
 from staylens.functions.stays import stay_category
 from staylens.operators.records import mask_fields, violations
 
