@@ -147,3 +147,23 @@ def test_changed_rows_take_newest_per_key_and_skip_an_unfinished_state(spark, sc
     got = sorted(tuple(r) for r in changed_rows(spark, work, ["k"]).collect())
     assert got == [("a", 2), ("b", 3), ("c", 5)]
     assert sorted(tuple(r) for r in changed_rows(spark, work, ["k"], upto=1).collect()) == [("a", 2), ("b", 1)]
+
+
+def test_click_tables_with_a_watermark_keep_every_row_and_close_sessions(spark, sf001, scratch):
+    from staylens.streaming.clicks import clickstream_tables
+
+    records = read_table(spark, sf001, "clickstream")
+    users = click_plan.current_users(read_table(spark, sf001, "user_updates"))
+    codes = click_plan.current_codes(read_table(spark, sf001, "status_codes"))
+    src = f"{scratch}/clicks"
+    _drop_file(records.where("partition = 0"), scratch, src, "a")
+    _drop_file(records.where("partition <> 0"), scratch, src, "b")
+    paths = clickstream_tables(spark, src, users, codes, f"{scratch}/work", export=False, max_files_per_trigger=1, watermark="1 day")
+    c = click_plan.clicks(records)
+    # a day of allowed lateness drops no click, so the updated tables equal the batch tables
+    assert rows_of(spark.read.parquet(paths["events_per_min"]).collect()) == rows_of(click_plan.events_per_min(c).collect())
+    assert rows_of(spark.read.parquet(paths["error_alerts"]).collect()) == rows_of(click_plan.error_alerts(c).collect())
+    # sessions are appended once closed: every appended session is a final batch session
+    batch_sessions = set(rows_of(click_plan.user_sessions(click_plan.user_clickstream(records, read_table(spark, sf001, "user_updates"))).collect()))
+    appended = set(rows_of(spark.read.parquet(paths["user_sessions"]).collect()))
+    assert appended and appended <= batch_sessions
