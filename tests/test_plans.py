@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from staylens.jobs import clicks as click_jobs
-from staylens.plans import geo, marts
+from staylens.plans import geo, marts, wine
 from staylens.sources.tables import read_table
 
 
@@ -22,6 +22,9 @@ def _plan(df) -> str:
         lambda s, d: geo.hotel_weather_join(read_table(s, d, "hotels"), read_table(s, d, "places"), read_table(s, d, "weather")),
         lambda s, d: click_jobs.user_sessions(s, d),
         lambda s, d: click_jobs.asof_user_clickstream(s, d),
+        lambda s, d: click_jobs.asof_error_codes(s, d),
+        lambda s, d: wine.feature_box_stats(read_table(s, d, "wine_red"), read_table(s, d, "wine_white")),
+        lambda s, d: wine.feature_auc(read_table(s, d, "wine_red"), read_table(s, d, "wine_white")),
     ],
 )
 def test_no_python_or_cartesian_steps(spark, sf001, build):
