@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.operators.ranking import top_values
+from staylens.workspace import materialize
 
 # Default dashboard range: the week of click data, in UTC.
 DEFAULT_START = dt.datetime(2026, 3, 2)
@@ -81,6 +82,9 @@ def bucket_series(
     with no ``top`` there is one series.  Empty buckets carry NULL.
     """
     rows = in_range(df, ts, start, end)
+    if top:
+        # The rows in range feed the top-value steps and the metric: compute them once.
+        rows = materialize(rows)
     keys = nested_top(rows, list(top), k) if top else None
     if keys is not None:
         rows = rows.join(F.broadcast(keys), list(top), "left_semi")

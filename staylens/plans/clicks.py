@@ -19,6 +19,7 @@ from staylens.operators.changelog import asof_values, latest_by_key
 from staylens.operators.lookup import bounded_broadcast
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
 from staylens.operators.windows import sessionize, windowed_agg
+from staylens.workspace import materialize
 
 USER_VALUES = ["registered_at", "username", "first_name", "last_name", "city", "level"]
 CODE_VALUES = ["definition"]
@@ -170,7 +171,7 @@ def alert_series(alerts: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.
 
 def user_ip_rollup(activity: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Activity rows per kept (ip, username, city): top ten ips, usernames within, cities within."""
-    rows = in_range(activity, "event_ts", start, end)
+    rows = materialize(in_range(activity, "event_ts", start, end))
     keys = nested_top(rows, ["ip", "username", "city"])
     kept = rows.join(F.broadcast(keys), ["ip", "username", "city"], "left_semi")
     return kept.groupBy("ip", "username", "city").agg(F.count(F.lit(1)).alias("rows"))
@@ -188,7 +189,7 @@ def page_view_series(pages: DataFrame, start: dt.datetime = DEFAULT_START, end:
 
 def code_rollup(counts: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Peak windowed count per kept (code, definition): top ten codes, definitions within."""
-    rows = in_range(counts, "event_ts", start, end)
+    rows = materialize(in_range(counts, "event_ts", start, end))
     keys = nested_top(rows, ["code", "definition"])
     kept = rows.join(F.broadcast(keys), ["code", "definition"], "left_semi")
     return kept.groupBy("code", "definition").agg(F.max("count").alias("max_count"))

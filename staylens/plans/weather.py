@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_date
+from staylens.workspace import materialize
 
 STATS_COLUMNS = ["city", "day", "hotel_count", "avg_tmpr", "max_tmpr", "min_tmpr"]
 
@@ -64,8 +65,12 @@ def top_city_series_from_state(state: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_city_series(hotel_weather: DataFrame, k: int = 10) -> DataFrame:
-    """One daily statistics series per top city."""
-    return top_city_series_from_state(name_day_state(hotel_weather), k)
+    """One daily statistics series per top city.
+
+    The (city, day, name) partials feed both the ranking and the series,
+    so they are computed once and read twice.
+    """
+    return top_city_series_from_state(materialize(name_day_state(hotel_weather)), k)
 
 
 def city_hotel_count_approx(hotel_weather: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -101,3 +101,14 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder (a reliable checkpoint).
+
+    For a small intermediate result that a plan reads several times: the
+    branches then read the checkpoint instead of each recomputing its
+    inputs from the source tables.  Survives the loss of executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
