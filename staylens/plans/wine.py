@@ -41,7 +41,8 @@ def quality_histogram(red: DataFrame, white: DataFrame) -> DataFrame:
     """Samples per raw score, every integer score from the lowest to the highest present."""
     scores = stacked(red, white).select("quality")
     counts = scores.groupBy("quality").agg(F.count(F.lit(1)).alias("samples"))
-    spine = scores.agg(F.explode(F.sequence(F.min("quality"), F.max("quality"))).alias("quality"))
+    # The score range comes from the (few) per-score counts, not from another pass over the samples.
+    spine = counts.agg(F.explode(F.sequence(F.min("quality"), F.max("quality"))).alias("quality"))
     return spine.join(counts, "quality", "left").select(
         F.col("quality").cast("int"), F.coalesce(F.col("samples"), F.lit(0)).cast("bigint").alias("samples")
     )
