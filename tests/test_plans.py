@@ -36,7 +36,9 @@ def test_no_python_or_cartesian_steps(spark, sf001, build):
 def test_top_k_limits_before_shuffle(spark, sf001):
     df = marts.busiest_hotels(read_table(spark, sf001, "bookings"))
     df.collect()
-    assert "WindowGroupLimit" in _plan(df)
+    plan = _plan(df)
+    # the partial limit runs before the shuffle, so each task ships at most k rows per month
+    assert "row_number(), 10, Partial" in plan and "row_number(), 10, Final" in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf001):
