@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 from staylens.workspace import shared_dir
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (a NULL group is still a group); keeps the left key columns."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def value_sums(df: DataFrame, groups: Sequence[str], value: str, weights: Mapping[str, Column]) -> DataFrame:
     """Summed weights per distinct (groups, ``value``), NULL values ignored; checkpointed.
 
@@ -54,10 +64,10 @@ def running_totals(
         cuts = [i / ranges for i in range(1, ranges)]
         splits = per_value.groupBy(*groups).agg(F.percentile_approx(value, cuts).alias("_cuts"))
         # One row of cut points per group; without groups a single row.
-        with_cuts = per_value.join(splits, list(groups), "left") if groups else per_value.crossJoin(F.broadcast(splits))
+        with_cuts = _join_on(per_value, splits, list(groups), "left") if groups else per_value.crossJoin(F.broadcast(splits))
         ranged = with_cuts.select(
             *per_value.columns,
-            F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col(value))).alias("_range"),
+            F.coalesce(F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col(value))), F.lit(0)).alias("_range"),
         )
     else:
         ranged = per_value.withColumn("_range", F.lit(0))
@@ -76,7 +86,7 @@ def running_totals(
         "_range",
         *[F.coalesce(F.sum(n).over(earlier_values), F.lit(0)).alias(f"_in_{n}") for n in names],
     )
-    joined = inside.join(offsets, [*groups, "_range"])
+    joined = _join_on(inside, offsets, [*groups, "_range"], "inner")
     return joined.select(
         *groups,
         value,

@@ -203,6 +203,8 @@ def _ordered_rows():
     # group "a": many values with ties; "b": one repeated value; "c": two values; NULL values are skipped
     rows = [("a", float((i * 37) % 101) / 4) for i in range(300)] + [("a", 5.0)] * 7 + [("a", None)]
     rows += [("b", 2.5)] * 4 + [("c", 1.0), ("c", 9.0), ("c", None)]
+    # a NULL group is a group of its own
+    rows += [(None, 3.0), (None, 1.0), (None, 3.0)]
     return rows
 
 
@@ -228,7 +230,7 @@ def test_exact_quantiles_match_spark_percentile(spark, ranges):
     counted = running_totals(value_sums(df, ["g"], "v", {"cnt": F.lit(1)}), ["g"], "v", ["cnt"], ranges)
     probs = [0.0, 0.25, 0.5, 0.75, 1.0]
     got = {r.g: (r.n, *[r[f"q{i}"] for i in range(len(probs))]) for r in exact_quantiles(counted, ["g"], "v", "cnt", probs).collect()}
-    for g in ("a", "b", "c"):
+    for g in ("a", "b", "c", None):
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g][0] == len(vals)
         assert got[g][1:] == pytest.approx([_spark_percentile(vals, p) for p in probs])
