@@ -285,3 +285,28 @@ def test_bounded_broadcast_checks_rows_and_bytes(spark):
     assert _broadcast_hinted(bounded_broadcast(lookup, 1000))
     assert not _broadcast_hinted(bounded_broadcast(lookup, 49))
     assert not _broadcast_hinted(bounded_broadcast(lookup, 1000, max_bytes=1000))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    versions=st.lists(st.tuples(st.sampled_from([1, 2]), st.integers(0, 400), st.integers(0, 50), st.sampled_from(["p", "q", None])), max_size=15),
+    events=st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), st.integers(-20, 420)), max_size=20),
+    slice_s=st.sampled_from([7, 60, 1000]),
+)
+def test_asof_values_property(spark, versions, events, slice_s):
+    vrows = [(k, ts(t), o, v) for k, t, o, v in versions]
+    erows = [(i, k, ts(t)) for i, (k, t) in enumerate(events)]
+    vdf = spark.createDataFrame(vrows, "k int, t timestamp, o int, name string")
+    edf = spark.createDataFrame(erows, "id int, k int, t timestamp")
+    got = {r.id: r.name for r in asof_values(edf, "k", "t", vdf, "k", "t", "o", ["name"], slice_s).collect()}
+    expected = {}
+    for i, k, t in erows:
+        seen = [v for v in vrows if k is not None and v[0] == k and v[1] <= t]
+        # among versions at the same time and offset the tie is open; only check unambiguous cases
+        if seen:
+            top = max(seen, key=lambda v: (v[1], v[2]))
+            ties = {v[3] for v in seen if (v[1], v[2]) == (top[1], top[2])}
+            expected[i] = top[3] if len(ties) == 1 else got.get(i)
+        else:
+            expected[i] = None
+    assert got == expected
