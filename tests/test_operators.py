@@ -310,3 +310,18 @@ def test_asof_values_property(spark, versions, events, slice_s):
         else:
             expected[i] = None
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(-5, 30).map(float))), min_size=1, max_size=60),
+    ranges=st.integers(1, 9),
+)
+def test_exact_quantiles_property(spark, rows, ranges):
+    df = spark.createDataFrame(rows, "g string, v double")
+    counted = running_totals(value_sums(df, ["g"], "v", {"cnt": F.lit(1)}), ["g"], "v", ["cnt"], ranges)
+    probs = [0.1, 0.25, 0.5, 0.9]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in exact_quantiles(counted, ["g"], "v", "cnt", probs).collect()}
+    for g in {k for k, v in rows if v is not None}:
+        vals = [v for k, v in rows if k == g and v is not None]
+        assert got[g] == pytest.approx([_spark_percentile(vals, p) for p in probs])
