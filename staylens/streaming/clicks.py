@@ -155,6 +155,8 @@ def topic_pipeline(
     work_dir: str,
     tables: bool = True,
     export: bool = True,
+    watermark: str | None = None,
+    compact_every: int = 10,
 ) -> dict[str, str]:
     """All three topics as streams: user and status-code snapshots, then the seven click tables.
 
@@ -170,4 +172,7 @@ def topic_pipeline(
     codes_q.awaitTermination()
     users = spark.read.parquet(finish_snapshot(spark, ["user_id"], plan.USER_VALUES, f"{work_dir}/web_users", "web_users"))
     codes = spark.read.parquet(finish_snapshot(spark, ["code"], plan.CODE_VALUES, f"{work_dir}/status_codes", "status_codes"))
-    return clickstream_tables(spark, clickstream_path, users, codes, f"{work_dir}/clicks", tables=tables, export=export)
+    return clickstream_tables(
+        spark, clickstream_path, users, codes, f"{work_dir}/clicks", tables=tables, export=export,
+        watermark=watermark, compact_every=compact_every,
+    )
