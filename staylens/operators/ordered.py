@@ -45,21 +45,40 @@ def value_sums(df: DataFrame, groups: Sequence[str], value: str, weights: Mappin
     return per_value.checkpoint()
 
 
+def range_count(per_value: DataFrame, groups: Sequence[str], values_per_range: int, most: int = 256) -> int:
+    """Ranges per group so that no range holds more than about ``values_per_range`` distinct values.
+
+    One small aggregate over the per-value table: the largest group's
+    number of distinct values decides.  Small groups get a single range,
+    which skips the cut points altogether.
+    """
+    if groups:
+        largest = per_value.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    else:
+        largest = per_value.count()
+    return int(min(most, max(1, -(-largest // values_per_range))))
+
+
 def running_totals(
     per_value: DataFrame,
     groups: Sequence[str],
     value: str,
     names: Sequence[str],
-    ranges: int = 64,
+    ranges: int | None = None,
+    values_per_range: int = 1_000_000,
 ) -> DataFrame:
     """Add, for every weight column in ``names``, its sums over smaller values and over the group.
 
     ``per_value`` has one row per distinct (groups, ``value``), as made by
-    ``value_sums``.  For every weight ``w`` the result has ``w``,
+    ``value_sums``.  ``ranges`` is the number of value ranges per group;
+    by default it follows the largest group (``range_count``).  For every
+    weight ``w`` the result has ``w``,
     ``w_before`` (sum over rows of the group with a smaller value) and
     ``w_total`` (sum over the group).
     """
     names = list(names)
+    if ranges is None:
+        ranges = range_count(per_value, groups, values_per_range)
     if ranges > 1:
         cuts = [i / ranges for i in range(1, ranges)]
         splits = per_value.groupBy(*groups).agg(F.percentile_approx(value, cuts).alias("_cuts"))

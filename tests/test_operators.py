@@ -15,7 +15,7 @@ from staylens.operators.lookup import bounded_broadcast, lookup_size
 from staylens.operators.months import explode_months
 from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
-from staylens.operators.ordered import exact_quantiles, running_totals, value_sums
+from staylens.operators.ordered import exact_quantiles, range_count, running_totals, value_sums
 from staylens.operators.skew import key_parts, split_left_join
 from staylens.operators.windows import sessionize, windowed_agg
 from staylens.plans import marts
@@ -325,3 +325,12 @@ def test_exact_quantiles_property(spark, rows, ranges):
     for g in {k for k, v in rows if v is not None}:
         vals = [v for k, v in rows if k == g and v is not None]
         assert got[g] == pytest.approx([_spark_percentile(vals, p) for p in probs])
+
+
+def test_range_count_follows_the_largest_group(spark):
+    rows = [("a", float(i)) for i in range(300)] + [("b", 1.0)]
+    per_value = value_sums(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"cnt": F.lit(1)})
+    assert range_count(per_value, ["g"], 1_000_000) == 1
+    assert range_count(per_value, ["g"], 10) == 30
+    assert range_count(per_value, ["g"], 1, most=64) == 64
+    assert range_count(per_value, [], 100) == 4
