@@ -195,10 +195,26 @@ def start_export(
 
     Documents land in ``<export_root>/table=<table>/batch_id=<n>``, one
     folder per micro-batch, rewritten only when that batch is replayed.
+    In complete mode (tables Spark cannot emit as updates) each full
+    result is kept next to the checkpoint and only rows that differ from
+    the previous micro-batch's result are exported, so a document still
+    stands for a new or changed row.
     """
     out = f"{export_root}/table={table}"
+    results = f"{checkpoint}-results"
+
+    def changed(batch: DataFrame, batch_id: int) -> DataFrame:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+        current = spark.read.parquet(f"{results}/batch_id={batch_id}")
+        earlier = [b for b in _batch_ids(spark, results) if b < batch_id and is_complete(spark, f"{results}/batch_id={b}")]
+        if not earlier:
+            return current
+        return current.exceptAll(spark.read.parquet(f"{results}/batch_id={max(earlier)}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if output_mode == "complete":
+            batch = changed(batch, batch_id)
         docs = batch.select(
             F.to_json(
                 F.struct(*[F.col(c) for c in batch.columns if c != ts_col], F.unix_millis(F.col(ts_col)).alias("EVENT_TS")),

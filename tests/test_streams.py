@@ -167,3 +167,32 @@ def test_click_tables_with_a_watermark_keep_every_row_and_close_sessions(spark,
     batch_sessions = set(rows_of(click_plan.user_sessions(click_plan.user_clickstream(records, read_table(spark, sf001, "user_updates"))).collect()))
     appended = set(rows_of(spark.read.parquet(paths["user_sessions"]).collect()))
     assert appended and appended <= batch_sessions
+
+
+def test_complete_mode_export_sends_only_changed_sessions(spark, sf001, scratch):
+    from staylens.streaming.clicks import clickstream_tables
+
+    records = read_table(spark, sf001, "clickstream")
+    updates = read_table(spark, sf001, "user_updates")
+    users = click_plan.current_users(updates)
+    codes = click_plan.current_codes(read_table(spark, sf001, "status_codes"))
+    src = f"{scratch}/clicks"
+    first = records.where("partition = 0")
+    _drop_file(first, scratch, src, "a")
+    _drop_file(records.where("partition <> 0"), scratch, src, "b")
+    paths = clickstream_tables(spark, src, users, codes, f"{scratch}/work", tables=False, max_files_per_trigger=1)
+    docs = spark.read.text(paths["export/user_sessions"]).select(
+        "batch_id",
+        F.get_json_object("value", "$.username").alias("username"),
+        F.get_json_object("value", "$.EVENT_TS").cast("bigint").alias("ms"),
+        F.get_json_object("value", "$.events").cast("bigint").alias("events"),
+    )
+
+    def sessions(clicks):
+        rows = click_plan.user_sessions(click_plan.user_clickstream(clicks, updates))
+        return {(r.username, int(r.event_ts.timestamp() * 1000), r.events) for r in rows.collect()}
+
+    before, after = sessions(first), sessions(records)
+    sent = {b: {(r.username, r.ms, r.events) for r in docs.where(F.col("batch_id") == b).collect()} for b in (0, 1)}
+    assert sent[0] == before
+    assert sent[1] == after - before
