@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.jobs.geo import read_hotel_files
+from staylens.jobs.geo import read_hotel_files, read_weather_tree
 from staylens.operators.records import mask_fields, normalize_names, to_topic_records, with_surrogate_id
 from staylens.plans.bookings import BOOKING_SCHEMA
 from staylens.sources.catalog import create_schema, drop_views, register_views
@@ -87,3 +87,17 @@ def test_replace_path_refuses_foreign_data(spark, scratch):
     with pytest.raises(ValueError):
         replace_path(spark.range(3), f"{scratch}/foreign")
     assert spark.read.parquet(f"{scratch}/foreign").count() == 2
+
+
+def test_weather_tree_round_trip_with_folder_values_as_integers(spark, sf001, scratch):
+    weather = read_table(spark, sf001, "weather")
+    folder = f"{scratch}/weather"
+    weather.write.partitionBy("wthr_year", "wthr_month", "wthr_day").parquet(folder)
+    tree = read_weather_tree(spark, folder)
+    assert dict(tree.dtypes)["wthr_month"] == "int"
+    back = tree.select(*[F.col(c).cast("string") if c.startswith("wthr_") and c != "wthr_date" else F.col(c) for c in tree.columns])
+    assert back.exceptAll(weather.select(*tree.columns)).count() == 0
+    assert weather.select(*tree.columns).exceptAll(back).count() == 0
+    # a filter on a folder value reads only the matching folders
+    plan = tree.where("wthr_month = 7")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(wthr_month" in plan
