@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def months_touched(start: Column, end: Column) -> Column:
-    """Array of first days of every month from ``start``'s month through ``end``'s month."""
-    return F.sequence(F.trunc(start, "MM"), F.trunc(end, "MM"), F.expr("interval 1 month"))
+    """Array of first days of every month from ``start``'s month through ``end``'s month.
+
+    The count of months comes from ``months_between`` of the two first days
+    (always a whole number there, so no rounding is involved), and each
+    month is ``add_months`` of the first one.
+    """
+    first = F.trunc(start, "MM")
+    count = F.months_between(F.trunc(end, "MM"), first).cast("int")
+    return F.transform(F.sequence(F.lit(0), count), lambda i: F.add_months(first, i))
 
 
 def explode_months(df: DataFrame, start: str, end: str, out: str = "month_start") -> DataFrame:
