@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -49,3 +50,37 @@ def avro_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
         except Exception as err:
             last_error = err
     raise RuntimeError("no Avro stream reader available") from last_error
+
+
+def from_kafka_layout(raw: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source in the topic record layout the plans read.
+
+    ``key`` and ``value`` become text, the record timestamp becomes
+    ``rowtime``; ``partition`` and ``offset`` are kept.  NULL values
+    (tombstones) stay NULL.
+    """
+    return raw.select(
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+        F.col("partition"),
+        F.col("offset"),
+        F.col("timestamp").alias("rowtime"),
+    )
+
+
+def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka topic as a stream in the topic record layout (needs Spark's Kafka connector on the cluster).
+
+    Topics are read from the earliest offset by default, so a new
+    pipeline first works off the history; ``max_offsets_per_trigger``
+    bounds a micro-batch.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return from_kafka_layout(reader.load())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from staylens.sources.catalog import create_schema, drop_views, register_views
 from staylens.sources.files import read_avro, replace_path, save_table, write_avro, write_parquet
 from staylens.sources.tables import read_table
 from staylens.streaming.sinks import run_append
-from staylens.streaming.sources import avro_stream
+from staylens.streaming.sources import avro_stream, from_kafka_layout
 from staylens.workspace import run_dir
 
 
@@ -101,3 +103,18 @@ def test_weather_tree_round_trip_with_folder_values_as_integers(spark, sf001, sc
     # a filter on a folder value reads only the matching folders
     plan = tree.where("wthr_month = 7")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(wthr_month" in plan
+
+
+def test_kafka_layout_feeds_the_click_decoder(spark):
+    from staylens.plans.clicks import decode_clicks
+
+    # made-up records in the column layout of Spark's Kafka source (binary key and value)
+    rows = [
+        (b"10.0.0.1", b'{"ip": "10.0.0.1", "userid": 7, "status": "404", "bytes": 12}', "clicks", 0, 5, dt.datetime(2026, 3, 2, 0, 0, 1)),
+        (b"10.0.0.2", None, "clicks", 1, 6, dt.datetime(2026, 3, 2, 0, 0, 2)),
+    ]
+    raw = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    records = from_kafka_layout(raw)
+    assert records.columns == ["key", "value", "partition", "offset", "rowtime"]
+    decoded = decode_clicks(records).collect()
+    assert [(r.partition, r.offset, r.userid, r.status, r.bytes) for r in decoded] == [(0, 5, 7, 404, 12)]
