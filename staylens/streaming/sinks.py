@@ -102,13 +102,15 @@ def _newest_compacted(spark, work_dir: str, upto: int | None) -> int | None:
     return None
 
 
-def changed_rows(spark, work_dir: str, keys, upto: int | None = None) -> DataFrame:
+def changed_rows(spark, work_dir: str, keys, upto: int | None = None, state_before: int | None = None) -> DataFrame:
     """Newest row per key from the last compacted state and the change batches after it (up to ``upto``).
 
     Only the change folders after the compacted state are read, so the work
     of a compaction does not grow with the number of batches already folded.
+    With ``state_before`` only a state older than that batch is used.
     """
-    done = _newest_compacted(spark, work_dir, upto)
+    newest_allowed = upto if state_before is None else (state_before - 1 if upto is None else min(upto, state_before - 1))
+    done = _newest_compacted(spark, work_dir, newest_allowed)
     pending = [
         b for b in _batch_ids(spark, f"{work_dir}/changes") if (done is None or b > done) and (upto is None or b <= upto)
     ]
@@ -128,7 +130,8 @@ def changed_rows(spark, work_dir: str, keys, upto: int | None = None) -> DataFra
 def compact(spark, work_dir: str, keys, outputs: Outputs, upto: int) -> None:
     """Fold the changes up to batch ``upto`` into ``state/batch_id=<upto>`` and rebuild the outputs from it."""
     path = f"{work_dir}/state/batch_id={upto}"
-    changed_rows(spark, work_dir, keys, upto).write.mode("overwrite").parquet(path)
+    # A replayed batch may find its own compaction finished: fold from an older state, never read what is rewritten.
+    changed_rows(spark, work_dir, keys, upto, state_before=upto).write.mode("overwrite").parquet(path)
     state = spark.read.parquet(path)
     for name, build in outputs.items():
         build(state).write.mode("overwrite").parquet(f"{work_dir}/tables/{name}/batch_id={upto}")

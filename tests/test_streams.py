@@ -15,7 +15,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
-from staylens.streaming.sinks import changed_rows, run_changelog_tables, run_to_tables
+from staylens.streaming.sinks import changed_rows, compact, run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
 from tests.conftest import rows_of
@@ -196,3 +196,15 @@ def test_complete_mode_export_sends_only_changed_sessions(spark, sf001, scratch)
     sent = {b: {(r.username, r.ms, r.events) for r in docs.where(F.col("batch_id") == b).collect()} for b in (0, 1)}
     assert sent[0] == before
     assert sent[1] == after - before
+
+
+def test_a_replayed_compaction_rewrites_its_state_from_the_older_one(spark, scratch):
+    work = f"{scratch}/tables"
+    batches = {0: [("a", 1), ("b", 1)], 1: [("a", 2)]}
+    for batch_id, rows in batches.items():
+        spark.createDataFrame(rows, "k string, n int").write.parquet(f"{work}/changes/batch_id={batch_id}")
+    outputs = {"t": lambda d: d}
+    compact(spark, work, ["k"], outputs, 0)
+    compact(spark, work, ["k"], outputs, 1)
+    compact(spark, work, ["k"], outputs, 1)  # the same batch again, as after a restart
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/state/batch_id=1").collect()) == [("a", 2), ("b", 1)]
