@@ -79,12 +79,15 @@ def run_to_tables(
 
 
 def latest_version(spark, folder: str) -> str:
-    """Path of the newest ``batch_id=<n>`` version inside ``folder``."""
-    versions = [v for v in subfolders(spark, folder) if v.startswith("batch_id=")]
-    if not versions:
-        raise FileNotFoundError(f"no table version under {folder}")
-    newest = max(versions, key=lambda v: int(v.split("=", 1)[1]))
-    return f"{folder}/{newest}"
+    """Path of the newest completely written ``batch_id=<n>`` version inside ``folder``.
+
+    A version whose write was cut off (no finished-write marker) is passed
+    over; the micro-batch that makes it is replayed when the stream restarts.
+    """
+    for b in sorted(_batch_ids(spark, folder), reverse=True):
+        if is_complete(spark, f"{folder}/batch_id={b}"):
+            return f"{folder}/batch_id={b}"
+    raise FileNotFoundError(f"no table version under {folder}")
 
 
 def _batch_ids(spark, folder: str) -> list[int]:

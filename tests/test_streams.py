@@ -15,7 +15,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
-from staylens.streaming.sinks import changed_rows, compact, run_changelog_tables, run_to_tables
+from staylens.streaming.sinks import changed_rows, compact, latest_version, run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
 from tests.conftest import rows_of
@@ -208,3 +208,11 @@ def test_a_replayed_compaction_rewrites_its_state_from_the_older_one(spark, scra
     compact(spark, work, ["k"], outputs, 1)
     compact(spark, work, ["k"], outputs, 1)  # the same batch again, as after a restart
     assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/state/batch_id=1").collect()) == [("a", 2), ("b", 1)]
+
+
+def test_latest_version_passes_over_an_unfinished_write(spark, scratch):
+    folder = f"{scratch}/tables/t"
+    spark.createDataFrame([("a", 1)], "k string, n int").write.parquet(f"{folder}/batch_id=3")
+    spark.createDataFrame([("a", 2)], "k string, n int").write.parquet(f"{folder}/batch_id=4")
+    os.remove(f"{folder}/batch_id=4/_SUCCESS")
+    assert latest_version(spark, folder) == f"{folder}/batch_id=3"
