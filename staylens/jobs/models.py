@@ -13,7 +13,7 @@ from staylens.operators.records import binarize, normalize_names, tagged_union
 from staylens.plans.wine import FEATURES, HIGH_QUALITY_SCORE, wine_samples
 from staylens.sources.files import read_csv_inferred, replace_path
 from staylens.sources.tables import read_table
-from staylens.workspace import run_dir, shared_dir, subfolders
+from staylens.workspace import is_complete, run_dir, shared_dir, subfolders
 
 SWEEP_TRIALS = 96
 SWEEP_PARALLELISM = 10
@@ -25,7 +25,8 @@ MODEL_JOB = "quality_model_choice"
 def latest_model(spark: SparkSession) -> str | None:
     """The newest model saved by ``best_model`` (runs are named by UTC time), or None."""
     root = f"{shared_dir(spark)}/staylens/{MODEL_JOB}"
-    runs = [r for r in subfolders(spark, root) if subfolders(spark, f"{root}/{r}/model")]
+    # A run counts once its candidates table, written after the model, is complete; a cut-off run is passed over.
+    runs = [r for r in subfolders(spark, root) if is_complete(spark, f"{root}/{r}/candidates")]
     return f"{root}/{max(runs)}/model" if runs else None
 
 
@@ -116,9 +117,10 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forest and tuned boosted trees on the test rows; save the chosen model for batch scoring."""
     comparison, chosen, log = choose_model(spark, _split(spark, data_dir))
     work = run_dir(spark, MODEL_JOB)
+    chosen.write().save(f"{work}/model")
     log.write.parquet(f"{work}/trials")
+    # Written last: a run whose candidates table is complete has a complete model.
     comparison.write.parquet(f"{work}/candidates")
-    chosen.write().save(f"{work}/model")
     return spark.read.parquet(f"{work}/candidates").select("model", "test_auc", "chosen")
 
 
