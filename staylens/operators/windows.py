@@ -45,6 +45,40 @@ def windowed_agg(
     return out.select(*cols, *[F.col(c) for c in rest])
 
 
+def hopping_count(
+    df: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    length_s: int,
+    slide_s: int,
+    out: str,
+    start_col: str = "event_ts",
+    watermark: str | None = None,
+) -> DataFrame:
+    """Rows per (keys, hopping window of ``length_s`` every ``slide_s``), window start as ``start_col``.
+
+    On a batch frame the rows are first counted per (keys, ``slide_s``
+    bucket); each bucket count is then copied into the ``length_s /
+    slide_s`` windows that contain the bucket and summed.  The copying thus
+    applies to one row per key and bucket, not to every event, which
+    matters for a busy key.  A streaming frame allows only one
+    aggregation, so it uses Spark's hopping window directly.  Both give
+    epoch-aligned, half-open windows; ``length_s`` must be a multiple of
+    ``slide_s``.
+    """
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    if df.isStreaming:
+        return windowed_agg(df, keys, ts, length_s, [F.count(F.lit(1)).alias(out)], slide_s=slide_s, start_col=start_col, watermark=watermark)
+    step = slide_s * 1_000_000
+    per_bucket = df.groupBy(*keys, F.floor(F.unix_micros(F.col(ts)) / F.lit(step)).alias("_b")).agg(F.count(F.lit(1)).alias("_n"))
+    spread = per_bucket.select(
+        *keys, F.explode(F.sequence(F.col("_b") - F.lit(length_s // slide_s - 1), F.col("_b"))).alias("_w"), "_n"
+    )
+    counted = spread.groupBy(*keys, "_w").agg(F.sum("_n").alias(out))
+    return counted.select(*keys, F.timestamp_micros(F.col("_w") * F.lit(step)).alias(start_col), F.col(out))
+
+
 def sessionize(
     df: DataFrame,
     keys: Sequence[str],

@@ -18,7 +18,7 @@ from staylens.functions.json_fields import integer, object_fields
 from staylens.operators.changelog import asof_values, latest_by_key
 from staylens.operators.lookup import bounded_broadcast
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
-from staylens.operators.windows import sessionize, windowed_agg
+from staylens.operators.windows import hopping_count, sessionize, windowed_agg
 from staylens.workspace import materialize
 
 USER_VALUES = ["registered_at", "username", "first_name", "last_name", "city", "level"]
@@ -117,20 +117,20 @@ def events_per_min(click_rows: DataFrame, watermark: str | None = None) -> DataF
 def pages_per_min(click_rows: DataFrame, watermark: str | None = None) -> DataFrame:
     """Requests containing 'html' per user in 60 s windows every 5 s."""
     src = click_rows.where(F.col("userid").isNotNull() & F.col("request").contains("html")).select("userid", "event_ts")
-    return windowed_agg(src, ["userid"], "event_ts", 60, [F.count(F.lit(1)).alias("pages")], slide_s=5, watermark=watermark)
+    return hopping_count(src, ["userid"], "event_ts", 60, 5, "pages", watermark=watermark)
 
 
 def error_alerts(click_rows: DataFrame, threshold: int = 5, watermark: str | None = None) -> DataFrame:
     """Status codes above 400 seen more than ``threshold`` times in 60 s windows every 20 s."""
     src = click_rows.where(F.col("status") > 400).select("status", "event_ts")
-    counts = windowed_agg(src, ["status"], "event_ts", 60, [F.count(F.lit(1)).alias("errors")], slide_s=20, watermark=watermark)
+    counts = hopping_count(src, ["status"], "event_ts", 60, 20, "errors", watermark=watermark)
     return counts.where(F.col("errors") > threshold)
 
 
 def errors_per_min(click_rows: DataFrame, watermark: str | None = None) -> DataFrame:
     """Clicks per status code above 400 in 60 s windows every 5 s."""
     src = click_rows.where(F.col("status") > 400).select("status", "event_ts")
-    return windowed_agg(src, ["status"], "event_ts", 60, [F.count(F.lit(1)).alias("errors")], slide_s=5, watermark=watermark)
+    return hopping_count(src, ["status"], "event_ts", 60, 5, "errors", watermark=watermark)
 
 
 def code_counts(coded_clicks: DataFrame, watermark: str | None = None) -> DataFrame:

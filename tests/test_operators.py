@@ -17,7 +17,7 @@ from staylens.operators.ranking import top_k_per_group
 from staylens.operators.rollups import bucket_series
 from staylens.operators.ordered import exact_quantiles, range_count, running_totals, value_sums
 from staylens.operators.skew import key_parts, split_left_join
-from staylens.operators.windows import sessionize, windowed_agg
+from staylens.operators.windows import hopping_count, sessionize, windowed_agg
 from staylens.plans import marts
 from staylens.plans.wine import exact_auc
 
@@ -334,3 +334,14 @@ def test_range_count_follows_the_largest_group(spark):
     assert range_count(per_value, ["g"], 10) == 30
     assert range_count(per_value, ["g"], 1, most=64) == 64
     assert range_count(per_value, [], 100) == 4
+
+
+@pytest.mark.parametrize("length_s,slide_s", [(60, 5), (60, 20), (30, 30)])
+def test_bucketed_hopping_count_equals_spark_hopping_windows(spark, length_s, slide_s):
+    # a busy key with events on and around window boundaries, and a sparse key
+    times = [0, 4.999, 5, 19.5, 20, 59.999, 60, 61, 119, 120, 300.25] + [i * 1.7 for i in range(100)]
+    rows = [("busy", ts(t)) for t in times] + [("quiet", ts(t)) for t in (7, 400)]
+    df = spark.createDataFrame(rows, "k string, t timestamp")
+    got = sorted(tuple(r) for r in hopping_count(df, ["k"], "t", length_s, slide_s, "n").collect())
+    native = windowed_agg(df, ["k"], "t", length_s, [F.count(F.lit(1)).alias("n")], slide_s=slide_s if slide_s < length_s else None)
+    assert got == sorted(tuple(r) for r in native.collect())
