@@ -85,7 +85,7 @@ def sessionize(
     ts: str,
     gap_s: int,
     sum_cols: Sequence[str] = (),
-    slice_s: int = 600,
+    slice_s: int = 60,
 ) -> DataFrame:
     """Sessions per key: events at most ``gap_s`` apart share a session (batch only).
 
@@ -102,6 +102,10 @@ def sessionize(
        each partial's own span plus ``gap_s``.  A key has at most one
        partial per slice boundary plus one per session, far fewer than its
        events.
+
+    A slice of one minute keeps the largest stage-1 group to one minute of
+    the busiest key's events, while a quiet key's session crosses few slice
+    boundaries and so yields few partials.
     """
     micros = F.unix_micros(F.col(ts))
     sliced = df.withColumn("_slice", F.floor(micros / F.lit(slice_s * 1_000_000)))
