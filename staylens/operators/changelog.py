@@ -123,7 +123,7 @@ def asof_values(
     ts: str,
     tie: str,
     values: Sequence[str],
-    slice_s: int = 600,
+    slice_s: int = 60,
 ) -> DataFrame:
     """Attach to every event the values of its key's newest version not after the event's time.
 
