@@ -16,8 +16,13 @@ INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def json_object(value: Column) -> Column:
-    """The JSON object in ``value`` as MAP<STRING, STRING>; NULL for NULL, broken or non-object text."""
-    return F.from_json(value, "map<string,string>")
+    """The JSON object in ``value`` as MAP<STRING, STRING>; NULL for NULL, broken or non-object text.
+
+    The parser stops after the first object it reads. Inside brackets it has
+    to read the text to its end, so anything after the object counts as broken.
+    """
+    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, objects[0])
 
 
 def field(obj: Column, name: str) -> Column:

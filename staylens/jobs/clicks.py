@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.rollups import reaching
 from staylens.plans import clicks as plan
 from staylens.sources.tables import read_table, table_path
 from staylens.streaming.clicks import topic_pipeline
@@ -15,6 +16,16 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "clickstream")
 
 
+def _windowed(spark: SparkSession, data_dir: str, length_s: int) -> DataFrame:
+    """Records that the dashboards' windows of ``length_s`` seconds can hold."""
+    return reaching(_records(spark, data_dir), "rowtime", length_s)
+
+
+def _before_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks with user names up to the session gap after the dashboards' range, which shows where its last sessions end."""
+    return plan.user_clickstream(reaching(_records(spark, data_dir), "rowtime", 30, start=None), _users(spark, data_dir))
+
+
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_updates")
 
@@ -100,37 +111,37 @@ def malicious_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert dashboard series."""
-    return plan.alert_series(error_alerts(spark, data_dir))
+    return plan.alert_series(plan.error_alerts(plan.clicks(_windowed(spark, data_dir, 60))))
 
 
 def user_ip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """User dashboard rollup."""
-    return plan.user_ip_rollup(user_ip_activity(spark, data_dir))
+    return plan.user_ip_rollup(plan.user_ip_activity(plan.user_clickstream(_windowed(spark, data_dir, 60), _users(spark, data_dir))))
 
 
 def session_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session dashboard series."""
-    return plan.session_series(user_sessions(spark, data_dir))
+    return plan.session_series(plan.user_sessions(_before_end(spark, data_dir)))
 
 
 def page_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page-view dashboard series."""
-    return plan.page_view_series(pages_per_min(spark, data_dir))
+    return plan.page_view_series(plan.pages_per_min(plan.clicks(_windowed(spark, data_dir, 60))))
 
 
 def code_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status dashboard rollup."""
-    return plan.code_rollup(code_counts(spark, data_dir))
+    return plan.code_rollup(plan.code_counts(plan.enriched_error_codes(_windowed(spark, data_dir, 30), _codes(spark, data_dir))))
 
 
 def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events dashboard series."""
-    return plan.event_series(events_per_min(spark, data_dir))
+    return plan.event_series(plan.events_per_min(plan.clicks(_windowed(spark, data_dir, 60))))
 
 
 def heavy_session_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraping-client dashboard series."""
-    return plan.heavy_session_series(malicious_user_sessions(spark, data_dir))
+    return plan.heavy_session_series(plan.malicious_user_sessions(_before_end(spark, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,16 +150,18 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the click, status-code and user topics as streams into the seven windowed tables; rows per table."""
+    """Run the three topics as streams into seven windowed tables and export their updates; rows and documents per table."""
+    work = run_dir(spark, "clickstream_tables")
     paths = topic_pipeline(
         spark, table_path(data_dir, "clickstream"), table_path(data_dir, "user_updates"), table_path(data_dir, "status_codes"),
-        run_dir(spark, "clickstream_tables"), export=False,
+        work, export=True,
     )
     counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, p in paths.items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    documents = spark.read.text(f"{work}/clicks/export").groupBy("table").agg(F.count(F.lit(1)).alias("documents"))
+    return out.join(documents, "table", "left").select("table", "rows", F.coalesce("documents", F.lit(0)).alias("documents"))
 
 
 def window_table_export(spark: SparkSession, data_dir: str) -> DataFrame:

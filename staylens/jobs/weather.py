@@ -13,9 +13,10 @@ from staylens.workspace import run_dir
 def _stream_tables(spark: SparkSession, data_dir: str, job: str) -> dict[str, str]:
     work = run_dir(spark, job)
     path = table_path(data_dir, "hotel_weather")
-    run_city_weather_stream(spark, path, work)
+    only = None if job == "city_weather_stream" else job
+    run_city_weather_stream(spark, path, work, only=only)
     # Restart from the checkpoint: nothing new arrives, the tables stay as they are.
-    return run_city_weather_stream(spark, path, work)
+    return run_city_weather_stream(spark, path, work, only=only)
 
 
 def city_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:

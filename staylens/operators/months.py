@@ -11,11 +11,12 @@ def months_touched(start: Column, end: Column) -> Column:
 
     The count of months comes from ``months_between`` of the two first days
     (always a whole number there, so no rounding is involved), and each
-    month is ``add_months`` of the first one.
+    month is ``add_months`` of the first one. There are none when ``end``
+    lies in an earlier month than ``start``.
     """
     first = F.trunc(start, "MM")
     count = F.months_between(F.trunc(end, "MM"), first).cast("int")
-    return F.transform(F.sequence(F.lit(0), count), lambda i: F.add_months(first, i))
+    return F.when(count >= 0, F.transform(F.sequence(F.lit(0), count), lambda i: F.add_months(first, i)))
 
 
 def explode_months(df: DataFrame, start: str, end: str, out: str = "month_start") -> DataFrame:

@@ -45,7 +45,7 @@ def value_sums(df: DataFrame, groups: Sequence[str], value: str, weights: Mappin
     return per_value.checkpoint()
 
 
-def range_count(per_value: DataFrame, groups: Sequence[str], values_per_range: int, most: int = 256) -> int:
+def range_count(per_value: DataFrame, groups: Sequence[str], values_per_range: int) -> int:
     """Ranges per group so that no range holds more than about ``values_per_range`` distinct values.
 
     One small aggregate over the per-value table: the largest group's
@@ -56,7 +56,7 @@ def range_count(per_value: DataFrame, groups: Sequence[str], values_per_range: i
         largest = per_value.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
     else:
         largest = per_value.count()
-    return int(min(most, max(1, -(-largest // values_per_range))))
+    return max(1, -(-largest // values_per_range))
 
 
 def running_totals(
@@ -81,7 +81,7 @@ def running_totals(
         ranges = range_count(per_value, groups, values_per_range)
     if ranges > 1:
         cuts = [i / ranges for i in range(1, ranges)]
-        splits = per_value.groupBy(*groups).agg(F.percentile_approx(value, cuts).alias("_cuts"))
+        splits = per_value.groupBy(*groups).agg(F.percentile_approx(value, cuts, max(10_000, 100 * ranges)).alias("_cuts"))
         # One row of cut points per group; without groups a single row.
         with_cuts = _join_on(per_value, splits, list(groups), "left") if groups else per_value.crossJoin(F.broadcast(splits))
         ranged = with_cuts.select(

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.json_fields import integer, object_fields
-from staylens.operators.changelog import asof_values, latest_by_key
-from staylens.operators.lookup import bounded_broadcast
+from staylens.operators.changelog import asof_lookup, asof_values, latest_by_key, version_intervals
+from staylens.operators.lookup import MAX_BROADCAST_BYTES, bounded_broadcast, lookup_size
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
 from staylens.operators.windows import hopping_count, sessionize, windowed_agg
 from staylens.workspace import materialize
@@ -104,7 +104,12 @@ def asof_error_codes(records: DataFrame, status_codes: DataFrame) -> DataFrame:
     the version current at its own time instead of today's snapshot.
     """
     c = clicks(records)
-    enriched = asof_values(c, "status", "event_ts", status_codes, "code", "rowtime", "offset", CODE_VALUES)
+    versions = version_intervals(status_codes, "code", "rowtime", "offset", CODE_VALUES)
+    rows, size = lookup_size(versions, CODE_BROADCAST_ROWS)
+    if rows <= CODE_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES:
+        enriched = asof_lookup(c, "status", "event_ts", F.broadcast(versions), "code", CODE_VALUES)
+    else:
+        enriched = asof_values(c, "status", "event_ts", status_codes, "code", "rowtime", "offset", CODE_VALUES)
     return enriched.select("partition", "offset", "event_ts", F.col("status").alias("code"), "definition")
 
 
@@ -416,8 +421,8 @@ def click_lateness(records: DataFrame, block: int = 100_000) -> DataFrame:
     carried = block_max.select("partition", "_block", F.max("_bmax").over(earlier).alias("_carry"))
     joined = with_prev.join(carried, ["partition", "_block"], "left")
     latest_before = F.greatest(F.col("_prev_max"), F.col("_carry"))
-    delay_ms = F.unix_millis(latest_before) - F.unix_millis(F.col("rowtime"))
-    flagged = joined.select("partition", F.when(delay_ms > 0, delay_ms).alias("_delay"))
+    delay = F.unix_micros(latest_before) - F.unix_micros(F.col("rowtime"))
+    flagged = joined.select("partition", F.when(delay > 0, F.ceil(delay / 1000)).alias("_delay"))
     return flagged.groupBy("partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count("_delay").alias("late_records"),
@@ -426,10 +431,10 @@ def click_lateness(records: DataFrame, block: int = 100_000) -> DataFrame:
 
 
 CLICK_LATENESS_SQL = """
-WITH r AS (SELECT partition, epoch_ms(rowtime) AS t,
-                  max(epoch_ms(rowtime)) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+WITH r AS (SELECT partition, epoch_us(rowtime) AS t,
+                  max(epoch_us(rowtime)) OVER (PARTITION BY partition ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
            FROM clickstream)
 SELECT partition, count(*) AS records, count(*) FILTER (WHERE prev > t) AS late_records,
-       coalesce(max(CASE WHEN prev > t THEN prev - t END), 0) AS max_delay_ms
+       coalesce(max(CASE WHEN prev > t THEN ceil((prev - t) / 1000)::BIGINT END), 0) AS max_delay_ms
 FROM r GROUP BY partition
 """

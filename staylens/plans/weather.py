@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.dates import parse_date
-from staylens.workspace import materialize
 
 STATS_COLUMNS = ["city", "day", "hotel_count", "avg_tmpr", "max_tmpr", "min_tmpr"]
 
@@ -28,6 +27,11 @@ def name_day_state(hotel_weather: DataFrame) -> DataFrame:
     )
 
 
+def name_state(hotel_weather: DataFrame) -> DataFrame:
+    """Readings per (city, hotel name): all that the ranking of cities needs."""
+    return hotel_weather.groupBy("city", "name").agg(F.count(F.lit(1)).alias("readings"))
+
+
 def daily_stats_from_state(state: DataFrame) -> DataFrame:
     """City and day statistics from the (city, day, name) state."""
     agg = state.groupBy("city", "day").agg(
@@ -67,10 +71,11 @@ def top_city_series_from_state(state: DataFrame, k: int = 10) -> DataFrame:
 def top_city_series(hotel_weather: DataFrame, k: int = 10) -> DataFrame:
     """One daily statistics series per top city.
 
-    The (city, day, name) partials feed both the ranking and the series,
-    so they are computed once and read twice.
+    The cities are ranked on their names alone; the second scan then keeps
+    only the rows of at most ``k`` cities.
     """
-    return top_city_series_from_state(materialize(name_day_state(hotel_weather)), k)
+    top = F.broadcast(top_cities_from_state(name_state(hotel_weather), k).select("city"))
+    return city_daily_stats(hotel_weather.join(top, "city", "left_semi"))
 
 
 def city_hotel_count_approx(hotel_weather: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -5,10 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from staylens.sources.catalog import create_schema
 from staylens.workspace import owned
 
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+# The schema that holds the named tables of this library's jobs, so that no table of another owner is replaced.
+TABLE_SCHEMA = "staylens"
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -23,16 +30,21 @@ def read_csv_declared(
     """Read delimited text with a declared schema (no inference pass over the data).
 
     PERMISSIVE mode keeps every line: a field that does not parse as its
-    declared type, or equals ``null_value``, becomes NULL.
+    declared type, or equals ``null_value``, becomes NULL. Doubles have to be
+    written as decimal numbers; the parser alone would also take ``12d``.
     """
-    return (
-        spark.read.schema(schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    as_text = StructType([StructField(f.name, StringType() if f.dataType == DoubleType() else f.dataType) for f in declared])
+    text = (
+        spark.read.schema(as_text)
         .option("header", header)
         .option("sep", sep)
         .option("nullValue", null_value)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    numbers = {f.name: F.when(text[f.name].rlike(DECIMAL_TEXT), text[f.name].try_cast("double")) for f in declared if f.dataType == DoubleType()}
+    return text.withColumns(numbers)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
@@ -80,12 +92,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
 
 
 def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
-    """Save ``df`` as the named table ``name`` and return the table as now stored.
+    """Save ``df`` as table ``name`` of the library's own schema and return the table as now stored.
 
     With ``path`` the table's files live there (an external table on shared
     storage); otherwise in the session's warehouse folder.  Reading the
     table back cuts the lineage: later steps start from the written files.
     """
+    create_schema(df.sparkSession, TABLE_SCHEMA)
+    name = f"{TABLE_SCHEMA}.{name}"
     writer = df.write.mode(mode).format(fmt)
     if path:
         writer = writer.option("path", path)

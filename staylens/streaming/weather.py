@@ -17,6 +17,7 @@ def city_weather_stream(
     max_files_per_trigger: int | None = None,
     output_mode: str = "complete",
     compact_every: int = 10,
+    only: str | None = None,
 ) -> dict[str, str]:
     """Stream hotel weather files; keep ``city_daily_stats``, ``top_cities`` and ``top_city_series``.
 
@@ -26,17 +27,24 @@ def city_weather_stream(
     writes only the partials it changed; they are folded into a state table
     per key every ``compact_every`` batches and at the end of the run, so a
     long-running stream over a large state does not rewrite it per batch.
+    ``only`` names a single table to keep; the top cities alone need no more
+    state than one row per city and hotel name.
     Returns the table paths.  Calling again with the same ``work_dir``
     (and mode) resumes from the checkpoint.
     """
+    if only == "top_cities":
+        keys, partials = ["city", "name"], plan.name_state
+    else:
+        keys, partials = ["city", "day", "name"], plan.name_day_state
     schema = spark.read.parquet(hotel_weather_path).schema
     events = parquet_stream(spark, hotel_weather_path, schema, max_files_per_trigger)
-    state = plan.name_day_state(events)
+    state = partials(events)
     outputs = {
         "city_daily_stats": plan.daily_stats_from_state,
         "top_cities": lambda s: plan.top_cities_from_state(s, k),
         "top_city_series": lambda s: plan.top_city_series_from_state(s, k),
     }
+    outputs = {name: roll_up for name, roll_up in outputs.items() if only in (None, name)}
     if output_mode == "complete":
         return run_to_tables(state, work_dir, outputs)
-    return run_changelog_tables(state, work_dir, ["city", "day", "name"], outputs, compact_every)
+    return run_changelog_tables(state, work_dir, keys, outputs, compact_every)

@@ -332,7 +332,7 @@ def test_range_count_follows_the_largest_group(spark):
     per_value = value_sums(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", {"cnt": F.lit(1)})
     assert range_count(per_value, ["g"], 1_000_000) == 1
     assert range_count(per_value, ["g"], 10) == 30
-    assert range_count(per_value, ["g"], 1, most=64) == 64
+    assert range_count(per_value, ["g"], 1) == 300
     assert range_count(per_value, [], 100) == 4
 
 
