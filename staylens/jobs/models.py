@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from staylens.models import quality as q
 from staylens.operators.records import binarize, normalize_names, tagged_union
 from staylens.plans.wine import FEATURES, HIGH_QUALITY_SCORE, wine_samples
-from staylens.sources.files import read_csv_inferred, replace_path
+from staylens.sources.files import read_csv_inferred, replace_path, save_table
 from staylens.sources.tables import read_table
 from staylens.workspace import is_complete, run_dir, shared_dir, subfolders
 
@@ -44,7 +46,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forest(split: DataFrame) -> PipelineModel:
-    return q.forest_pipeline().fit(q.fit_rows(split.where(F.col("split") == "train")))
+    return q.forest_pipeline().fit(q.in_fixed_layout(q.fit_rows(split.where(F.col("split") == "train"))))
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +66,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with early stopping on a validation part; rounds and AUCs."""
+    shared_dir(spark)  # boosting cuts its lineage there every few rounds
     split = _split(spark, data_dir)
     train = q.fit_rows(split.where(F.col("split") == "train"))
     fit_part, valid_part = q.validation_split(train)
@@ -74,6 +77,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sweep(spark: SparkSession, split: DataFrame, trials: int) -> DataFrame:
+    shared_dir(spark)  # boosting cuts its lineage there every few rounds
     train = q.fit_rows(split.where(F.col("split") == "train"))
     fit_part, valid_part = q.validation_split(train)
     results = q.run_sweep(fit_part, valid_part, q.draw_trials(trials), parallelism=SWEEP_PARALLELISM)
@@ -84,7 +88,7 @@ def param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """96 seeded random boosted-tree trials, ten at a time; the trial log is written and returned."""
     log = _sweep(spark, _split(spark, data_dir), SWEEP_TRIALS)
     path = f"{run_dir(spark, 'param_sweep')}/trials"
-    return replace_path(log, path)
+    return replace_path(log, path).drop("rounds")
 
 
 def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIALS) -> tuple[DataFrame, PipelineModel, DataFrame]:
@@ -93,8 +97,8 @@ def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIA
     best = log.where("best").first()
     train = q.fit_rows(split.where(F.col("split") == "train"))
     test = q.fit_rows(split.where(F.col("split") == "test"))
-    forest = q.forest_pipeline().fit(train)
-    boosted = q.boosted_pipeline(q.TRIAL_ROUNDS, best["learning_rate"], best["max_depth"], q.min_instances(best["min_child_weight"])).fit(train)
+    forest = q.forest_pipeline().fit(q.in_fixed_layout(train))
+    boosted = q.boosted_pipeline(best["rounds"], best["learning_rate"], best["max_depth"], q.min_instances(best["min_child_weight"])).fit(train)
     forest_auc = q.auc(q.score(forest, test), "probability")
     boosted_auc = q.auc(q.score(boosted, test), "probability")
     chosen_name = "forest" if forest_auc >= boosted_auc else "boosted"
@@ -102,7 +106,7 @@ def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIA
     boosted_params = json.dumps(
         {
             "trial": best["trial"], "max_depth": best["max_depth"], "learning_rate": best["learning_rate"],
-            "min_child_weight": best["min_child_weight"], "rounds": q.TRIAL_ROUNDS, "seed": q.SEED,
+            "min_child_weight": best["min_child_weight"], "rounds": best["rounds"], "seed": q.SEED,
         }
     )
     rows = [
@@ -159,13 +163,16 @@ def quality_model(spark: SparkSession, red_path: str, white_path: str, work_dir:
     """End to end: read files, label, split, fit and tune, keep the better model, score the table.
 
     Writes the trial log, the candidates (parameters and test AUC), the
-    chosen model and the scored table under ``work_dir``; the model is
-    reloaded from storage before scoring, and the scored table replaces
-    whatever was at its path.
+    chosen model and the scored table to a new folder under ``work_dir``,
+    named by the UTC time; the model is reloaded from storage before
+    scoring. Table ``quality_scores`` then stands for the newest scores, so
+    a later run replaces it without deleting files of an earlier one.
     """
+    work_dir = f"{work_dir}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
     split = q.with_split(read_wine_files(spark, red_path, white_path))
     comparison, chosen, log = choose_model(spark, split, trials)
     log.write.parquet(f"{work_dir}/trials")
     comparison.write.parquet(f"{work_dir}/candidates")
     chosen.write().save(f"{work_dir}/model")
-    return score_table(spark, split.drop("split"), f"{work_dir}/model", f"{work_dir}/scored")
+    scored = q.score(PipelineModel.load(f"{work_dir}/model"), split.drop("split"), "prediction")
+    return save_table(scored, "quality_scores", f"{work_dir}/scored")

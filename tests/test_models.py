@@ -70,6 +70,39 @@ def test_scoring_rejects_missing_or_text_features(spark, sf001):
     q.check_features(samples)
 
 
+def test_split_share_is_close_on_small_samples(spark, data_root):
+    rows = wine_jobs.wine_samples(spark, f"{data_root}/sf0.1")
+    for seed in range(4):
+        split = q.with_split(rows.sample(0.17, seed))
+        share = split.agg(F.avg((F.col("split") == "test").cast("int"))).first()[0]
+        assert 0.23 <= share <= 0.27
+
+
+def test_forest_ignores_the_file_layout(spark, sf001):
+    train = q.fit_rows(wine_jobs.wine_samples(spark, sf001))
+    one, other = (q.forest_pipeline().fit(q.in_fixed_layout(rows)) for rows in (train, train.repartition(5)))
+    assert q.score(one, train).exceptAll(q.score(other, train)).count() == 0
+
+
+def test_a_second_model_run_replaces_the_scores(spark, sf001, scratch):
+    for colour in ("red", "white"):
+        table = spark.read.parquet(f"{sf001}/wine_{colour}.parquet")
+        table.write.option("header", True).option("sep", ";").csv(f"{scratch}/{colour}")
+    for _ in range(2):
+        scored = jobs.quality_model(spark, f"{scratch}/red", f"{scratch}/white", f"{scratch}/work", trials=3)
+        assert scored.where("prediction BETWEEN 0 AND 1").count() > 0
+        assert spark.table("staylens.quality_scores").count() == scored.count()
+
+
+def test_sweep_trials_stop_on_their_own(spark, sf001):
+    fit_part, valid_part = q.validation_split(q.fit_rows(wine_jobs.wine_samples(spark, sf001)))
+    results = q.run_sweep(fit_part, valid_part, q.draw_trials(4))
+    rounds = [r for _, _, r in results]
+    assert len(set(rounds)) > 1 and max(rounds) < q.MAX_ROUNDS
+    assert all(0 <= a <= 1 for _, a, _ in results)
+    assert q.trials_frame(spark, results).where("best").count() == 1
+
+
 def test_forest_is_repeatable(spark, sf001):
     a = jobs.forest_scores(spark, sf001)
     b = jobs.forest_scores(spark, sf001)
