@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text worked on at once inside a task. Working memory is a small multiple of this, or of the longest text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def sliced(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -23,11 +23,13 @@ def sliced(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         stop = max(start + 1, int(np.searchsorted(ends, base + size, side="right")))
         yield column.slice(start, stop - start)
         start, base = stop, int(ends[stop - 1])
+    # Python workers outlive their tasks; what this one no longer needs goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, result: pa.DataType) -> pa.Array:
+def in_slices(function: Callable[[pa.Array], pa.Array], column: pa.Array, result: pa.DataType, size: int = SLICE_BYTES) -> pa.Array:
     """``function`` over every part of ``column``, joined again."""
-    parts = [function(part) for part in sliced(column)]
+    parts = [function(part) for part in sliced(column, size)]
     return pa.concat_arrays(parts) if parts else pa.array([], result)
 
 
