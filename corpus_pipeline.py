@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.llm import byte_pairs, mixing, resampling, simhash, toxicity
 from staylens.sources.tables import read_table
@@ -40,8 +39,7 @@ def source_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def training_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, source, token ids, and whether the ids decode to exactly the document's text."""
     ranks = byte_pairs.read_rank_file(os.environ["TOKENIZER_DIR"])
-    encoded = byte_pairs.with_tokens(docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text")), ranks)
-    return encoded.select("doc_id", "source", "tokens", (byte_pairs.decode(F.col("tokens"), ranks) == F.encode("text", "UTF-8")).alias("exact"))
+    return byte_pairs.with_tokens(docs.select("doc_id", "source", "text"), ranks)
 
 
 STAGES = [

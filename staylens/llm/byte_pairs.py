@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from staylens.llm.arrays import in_slices, offsets_of
+from staylens.llm.arrays import in_slices, offsets_of, sliced
 from staylens.sources.tables import read_table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +41,9 @@ INNER_SPACE = r"[\p{Z}\t-\r\x{85}] (?:[\p{Z}\t-\r\x{85}]|$)"
 # Pieces merged by one query. Like the size of the memo, it bounds a task's memory, not its results.
 PIECES_PER_QUERY = 20_000
 
+# Larger slices than elsewhere, because looking up what is known costs about the same for any number of parts.
+SLICE = 8 << 20
+
 MERGE_SQL = """
 WITH RECURSIVE merging(piece, step, tokens) AS (
     SELECT piece, 0, tokens FROM pieces
@@ -67,7 +71,7 @@ GROUP BY run ORDER BY run
 class Memo:
     """Results of earlier keys, kept in two compact arrays; when ``size`` keys are reached, it starts anew."""
 
-    def __init__(self, key: pa.DataType, value: pa.DataType, size: int = 1_200_000):
+    def __init__(self, key: pa.DataType, value: pa.DataType, size: int):
         self.size, self.empty = size, (pa.array([], key), pa.array([], value))
         self.keys, self.values = self.empty
 
@@ -88,7 +92,7 @@ class Memo:
 class BytePairs:
     """One vocabulary with its merge table in a private in-memory DuckDB database."""
 
-    def __init__(self, rank_file: bytes):
+    def __init__(self, rank_file: bytes, remembered: int):
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.starts_word = np.zeros(max(ranks.values()) + 1, bool)
@@ -105,7 +109,7 @@ class BytePairs:
         self.db.register("given", merges).execute("CREATE TABLE merges AS FROM given").unregister("given")
         self.db.register("given", vocabulary).execute("CREATE TABLE vocabulary AS FROM given").unregister("given")
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.parts, self.pieces, self.runs = Memo(pa.string(), TOKENS), Memo(pa.string(), TOKENS), Memo(pa.binary(), pa.binary())
+        self.parts, self.pieces, self.runs = Memo(pa.string(), TOKENS, remembered), Memo(pa.string(), TOKENS, remembered), Memo(pa.binary(), pa.binary(), remembered)
 
     def query(self, sql: str, name: str, table: pa.Table) -> pa.Array:
         self.db.register(name, table)
@@ -181,9 +185,9 @@ def joined(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 @lru_cache(maxsize=1)
-def byte_pairs(rank_file: bytes) -> BytePairs:
+def byte_pairs(rank_file: bytes, remembered: int = 1_200_000) -> BytePairs:
     """The vocabulary's state in this Python process, kept from one batch and task to the next."""
-    return BytePairs(rank_file)
+    return BytePairs(rank_file, remembered)
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
@@ -195,7 +199,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def tokens(texts: pa.Array) -> pa.Array:
-        return in_slices(byte_pairs(rank_file).encode, texts, TOKENS)
+        return in_slices(byte_pairs(rank_file).encode, texts, TOKENS, SLICE)
 
     return tokens(text)
 
@@ -205,14 +209,33 @@ def decode(tokens: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def data(ids: pa.Array) -> pa.Array:
-        return in_slices(byte_pairs(rank_file).decode, ids, pa.binary())
+        return in_slices(byte_pairs(rank_file).decode, ids, pa.binary(), SLICE)
 
     return data(tokens)
 
 
-def with_tokens(docs: DataFrame, rank_file: bytes, text: str = "text", tokens: str = "tokens") -> DataFrame:
-    """``docs`` with the token ids of column ``text`` as column ``tokens``, which replaces one of that name."""
-    return docs.withColumn(tokens, encode(docs[text], rank_file))
+def with_tokens(docs: DataFrame, rank_file: bytes, remembered: int = 300_000) -> DataFrame:
+    """``docs`` with its column ``text`` replaced by ``tokens`` and ``exact``.
+
+    ``exact`` says whether the ids decode to the text's bytes. Rows leave in
+    small batches and little is remembered, so this takes less memory and
+    more time than ``encode`` and ``decode``. NULL counts as empty text.
+    """
+    kept = [name for name in docs.columns if name not in ("text", "tokens", "exact")]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = byte_pairs(rank_file, remembered)
+        for batch in batches:
+            start, rest = 0, batch.select(kept)
+            for texts in sliced(pc.fill_null(batch.column("text"), "")):
+                tokens = pairs.encode(texts)
+                exact = pc.equal(pairs.decode(tokens), texts.cast(pa.binary()))
+                columns = rest.slice(start, len(texts)).columns
+                yield pa.RecordBatch.from_arrays([*columns, tokens, exact], [*kept, "tokens", "exact"])
+                start += len(texts)
+
+    fields = [docs.schema[name] for name in kept]
+    return docs.select(*kept, "text").mapInArrow(work, StructType([*fields, *StructType.fromDDL("tokens array<int>, exact boolean").fields]))
 
 
 def read_rank_file(folder: str, name: str = "byte_bpe_multi_50k.tiktoken") -> bytes:

@@ -28,7 +28,8 @@ def ranks() -> bytes:
 def test_tokens_equal_the_tokenizer_library_and_decode_exactly(odd_docs, ranks):
     known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
     library = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
-    encoded = byte_pairs.with_tokens(odd_docs, ranks)
+    assert byte_pairs.with_tokens(odd_docs, ranks).where("exact").count() == odd_docs.count()
+    encoded = odd_docs.withColumn("tokens", byte_pairs.encode(F.col("text"), ranks))
     rows = encoded.withColumn("back", byte_pairs.decode(F.col("tokens"), ranks)).collect()
     assert len(rows) == odd_docs.count()
     for row in rows:
