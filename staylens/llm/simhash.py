@@ -111,7 +111,7 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     ball around it, so their number has a fixed bound.
     """
     # A few bytes of fingerprints become many points, so they are spread before, not by their own size.
-    spread = crowded(prints, radius).repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fp")
+    spread = crowded(prints, radius).repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
     met = spread.select("fp", F.explode(points(F.col("fp"), radius, 64)).alias("point"))
     near = F.struct(F.bit_count(F.col("fp").bitwiseXOR(F.col("point"))).alias("flips"), "fp")
     groups = met.groupBy("point").agg(F.min(near)["fp"].alias("a"), F.collect_list("fp").alias("members")).where(F.size("members") > 1)
