@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.jobs import clicks as click_jobs
 from staylens.plans import bookings as booking_plan
 from staylens.plans import clicks as click_plan
 from staylens.plans import weather as weather_plan
@@ -216,3 +217,10 @@ def test_latest_version_passes_over_an_unfinished_write(spark, scratch):
     spark.createDataFrame([("a", 2)], "k string, n int").write.parquet(f"{folder}/batch_id=4")
     os.remove(f"{folder}/batch_id=4/_SUCCESS")
     assert latest_version(spark, folder) == f"{folder}/batch_id=3"
+
+
+def test_click_pipeline_keeps_tables_and_exports_their_updates(spark, data_root):
+    rows = {row["table"]: row for row in click_jobs.clickstream_tables(spark, f"{data_root}/sf0.001").collect()}
+    assert len(rows) == 7
+    assert all(row["documents"] >= row["rows"] for row in rows.values())
+    assert rows["events_per_min"]["rows"] == click_jobs.events_per_min(spark, f"{data_root}/sf0.001").count()
