@@ -156,7 +156,7 @@ def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table_path(data_dir, "clickstream"), table_path(data_dir, "user_updates"), table_path(data_dir, "status_codes"),
         work, export=True,
     )
-    counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, p in paths.items() if not name.startswith("export/")]
+    counts = [spark.read.parquet(p).select(F.lit(name).alias("table"), F.count(F.lit(1)).alias("rows")) for name, p in paths.items() if f"export/{name}" in paths]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
