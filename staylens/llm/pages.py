@@ -11,6 +11,8 @@ takes the blocks under those paths.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -39,25 +41,85 @@ SKIPPED_TAGS = set("nav footer aside form button dialog menu".split())
 SKIPPED_NAMES = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disclaimer footer gdpr menu modal nav navbar navigation newsletter notice notices pager pagination popup promo
     related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# Tags and words of parts that often have more text than the article. The others also name the layout around an article.
+TALKATIVE = set("""nav footer aside button dialog menu header comment comments complementary consent contentinfo cookie cookies disclaimer
+    gdpr modal newsletter notice notices popup related replies""".split())
+# The ids of these are link targets, made from the words of a heading.
+ANCHORS = set("h1 h2 h3 h4 h5 h6 p a span".split())
 
 # Least share of a host's votes that a path needs. At most ten paths of a host can have it.
 LEAST_SHARE = 0.1
+# Characters from which text counts as an article though its element is named like something else.
+LONG_TEXT = 200
+
+
+@dataclass(slots=True)
+class Part:
+    """An element that looks like no part of the article."""
+
+    at: int
+    parent: int
+    before: int
+    container: int
+    talkative: bool
 
 
 class Page:
     """Containers and text blocks of one page."""
 
     def __init__(self, html: str):
-        self.keys, self.parents, self.articles = [0], [0], [False]
+        self.wanted: set[int] = set()
+        self.read(html)
+        if wanted := self.wrongly_skipped():
+            self.wanted = wanted
+            self.read(html)
+
+    def wrongly_skipped(self) -> set[int]:
+        """Where the skipped elements start that hold the page's article.
+
+        Such an element has the main element, the longest article element or
+        most of the text in it. Only text outside links counts.
+        """
+        kept = Counter({article: chars for (part, article), chars in self.chars.items() if not part})
+        if 2 * sum(chars for article, chars in kept.items() if article) >= self.chars.total():
+            return set()
+        own: list[Counter[int]] = [Counter() for _ in self.parts]
+        for (part, article), chars in self.chars.items():
+            own[part][article] += chars
+        under = [Counter(chars) for chars in own]
+        for place in range(len(self.parts) - 1, 0, -1):
+            under[self.parts[place].parent].update(under[place])
+        whole = {0}
+        for place, part in enumerate(self.parts[1:], 1):
+            if part.parent not in whole:
+                continue
+            longest = max((chars for article, chars in kept.items() if article), default=0)
+            inner = {article: chars for article, chars in under[place].items() if article > part.before}
+            if inner:
+                most = max(inner.values())
+                holds = not self.mains.isdisjoint(inner) or (not longest and most > kept.total() if part.talkative else most > longest)
+            elif part.talkative:
+                holds = not kept.total() and under[place].total() >= LONG_TEXT
+            else:
+                holds = under[place].total() > kept.total() and (not longest or self.articles[part.container] > 0)
+            if holds:
+                whole.add(place)
+                kept.update(own[place])
+        return {self.parts[place].at for place in whole if place}
+
+    def read(self, html: str) -> None:
+        # For each container its path, its parent, and the outermost main or article element around it, if any.
+        self.keys, self.parents, self.articles = [0], [0], [0]
+        self.mains: set[int] = set()
         self.blocks: list[tuple[int, str, int]] = []
-        # Open elements: tag, container, whether its text is left out, whether it is (in) a link.
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        # Skipped elements (the first stands for the rest of the page), and the characters outside links by skipped and article element.
+        self.parts = [Part(0, 0, 0, 0, False)]
+        self.chars: Counter[tuple[int, int]] = Counter()
+        # Open elements: tag, container, the skipped element it is (in), whether it is (in) a link.
+        self.open: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
         self.counts: dict[str, int] = {}
         self.text: list[str] = []
         self.linked = 0
-        self.read(html)
-
-    def read(self, html: str) -> None:
         at = 0
         while tag := TAG.search(html, at):
             self.say(html[at : tag.start()])
@@ -72,12 +134,14 @@ class Page:
                 close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
                 at = close.end() if close else len(html) if name in ("script", "style") else at
             elif name:
-                self.start(name, tag[3])
+                self.start(name, tag[3], tag.start())
         self.say(html[at:])
         self.flush()
 
     def say(self, text: str) -> None:
-        _, _, skipped, linked = self.open[-1]
+        _, container, skipped, linked = self.open[-1]
+        if not linked and (chars := len(text.strip())):
+            self.chars[skipped, self.articles[container]] += chars
         if text and not skipped:
             self.text.append(unescape(text))
             self.linked += len(text) if linked else 0
@@ -88,7 +152,7 @@ class Page:
                 self.blocks.append((self.open[-1][1], text, max(len(text) - self.linked, 0)))
             self.text, self.linked = [], 0
 
-    def start(self, name: str, attributes: str) -> None:
+    def start(self, name: str, attributes: str, at: int) -> None:
         if name in BLOCKS:
             self.flush()
             if self.counts.get("p"):
@@ -102,15 +166,22 @@ class Page:
             return
         _, container, skipped, linked = self.open[-1]
         named = {kind.lower(): a or b or c for kind, a, b, c in NAMES.findall(attributes)} if "=" in attributes else {}
-        if not skipped and name not in ("html", "body", "main", "article"):
-            words = {word.lower() for value in named.values() for part in value.split() if not part.startswith(("has-", "with-", "no-")) for word in WORDS.findall(part)}
-            skipped = name in SKIPPED_TAGS or not words.isdisjoint(SKIPPED_NAMES) or not self.articles[container] and (name == "header" or "header" in words)
+        if name not in ("html", "body", "main", "article") and at not in self.wanted:
+            judged = [value for kind, value in named.items() if kind != "id" or name not in ANCHORS]
+            words = {word.lower() for value in judged for part in value.split() if not part.startswith(("has-", "with-", "no-")) for word in WORDS.findall(part)}
+            if name in SKIPPED_TAGS or not words.isdisjoint(SKIPPED_NAMES) or not self.articles[container] and (name == "header" or "header" in words):
+                talkative = name in TALKATIVE or not words.isdisjoint(TALKATIVE - {"nav", "header", "menu"})
+                self.parts.append(Part(at, skipped, len(self.keys) - 1, container, talkative))
+                skipped = len(self.parts) - 1
         if name in CONTAINERS:
             step = f"{self.keys[container]}>{name}.{'.'.join(sorted(re.sub(r'[0-9]+', '#', named.get('class', '')).split()))}"
             self.keys.append(xxhash.xxh64_intdigest(step) >> 1)
             self.parents.append(container)
-            self.articles.append(self.articles[container] or name in ("main", "article"))
-            container = len(self.keys) - 1
+            place = len(self.keys) - 1
+            self.articles.append(self.articles[container] or (place if name in ("main", "article") else 0))
+            if name == "main":
+                self.mains.add(place)
+            container = place
         self.open.append((name, container, skipped, linked or name == "a"))
         self.counts[name] = self.counts.get(name, 0) + 1
 

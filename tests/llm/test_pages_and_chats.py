@@ -36,6 +36,23 @@ def test_broken_markup(html):
     assert pages.Page(html).under([]) == "a\n\nb"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='content-sidebar-wrap'><main>{}</main></div><div class='sidebar'>Other text</div>",
+        "<div class='search-page'><div class='comments-open'><article>{}</article><div id='comments'>Nice</div></div></div>",
+        "<form id='page'><div class='text'>{}</div></form><div class='cookie-bar'>We use cookies</div>",
+        "<article><div class='share-enabled'>{}</div></article>",
+        "<main><article>{}</article></main><div id='comments'><article>" + "A long comment. " * 99 + "</article></div>",
+        "<div class='text'>{}</div><div id='comments'>" + "A long comment. " * 99 + "</div>",
+    ],
+)
+def test_names_of_the_layout_do_not_hide_the_article(html):
+    text = ["Looking for words", "A text about search. " * 9 + "End.", "Related work", "More of it."]
+    body = "<h2 id='search'>{}</h2><p id='notice'>{}</p><h2 id='related-work'>{}</h2><p>{}</p>".format(*text)
+    assert pages.Page(html.format(body)).under([]) == "\n\n".join(text)
+
+
 # Made up: the same exchange in several layouts.
 CHATS = {
     '{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}': [("user", "q"), ("assistant", "a")],
