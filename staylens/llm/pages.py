@@ -73,6 +73,15 @@ class Page:
         if wanted := self.wrongly_skipped():
             self.wanted = wanted
             self.read(html)
+        # For each container the characters in and under it, and how many of them are outside links.
+        self.sizes = [[0, 0] for _ in self.keys]
+        for container, text, chars in self.blocks:
+            self.sizes[container][0] += len(text)
+            self.sizes[container][1] += chars
+        for place in range(len(self.keys) - 1, 0, -1):
+            above, own = self.sizes[self.parents[place]], self.sizes[place]
+            above[0] += own[0]
+            above[1] += own[1]
 
     def wrongly_skipped(self) -> set[int]:
         """Where the skipped elements start that hold the page's article.
@@ -111,6 +120,7 @@ class Page:
         # For each container its path, its parent, and the outermost main or article element around it, if any.
         self.keys, self.parents, self.articles = [0], [0], [0]
         self.mains: set[int] = set()
+        self.frames: set[int] = set()
         self.blocks: list[tuple[int, str, int]] = []
         # Skipped elements (the first stands for the rest of the page), and the characters outside links by skipped and article element.
         self.parts = [Part(0, 0, 0, 0, False)]
@@ -181,6 +191,8 @@ class Page:
             self.articles.append(self.articles[container] or (place if name in ("main", "article") else 0))
             if name == "main":
                 self.mains.add(place)
+            elif name in ("html", "body"):
+                self.frames.add(place)
             container = place
         self.open.append((name, container, skipped, linked or name == "a"))
         self.counts[name] = self.counts.get(name, 0) + 1
@@ -213,20 +225,47 @@ class Page:
                     break
                 container, value = self.parents[container], value / 2
         place = max(range(len(scores)), key=scores.__getitem__)
-        score = scores[place]
-        # An article is taken whole, with its headline.
-        while self.articles[self.parents[place]]:
-            place = self.parents[place]
-        return place, score
+        return self.whole(place), scores[place]
+
+    def whole(self, place: int) -> int:
+        """The container of the whole article, with headline and lead, of which ``place`` holds a part.
+
+        That is the outermost main or article element, or else the last
+        container on the way up to the body that adds text mostly outside links.
+        """
+        if self.articles[place]:
+            return self.articles[place]
+        found = above = place
+        while (above := self.parents[above]) and above not in self.frames:
+            added, outside = (more - less for more, less in zip(self.sizes[above], self.sizes[found], strict=True))
+            if 2 * outside < added:
+                break
+            if added:
+                found = above
+        return found
 
     def under(self, paths: list[int]) -> str:
-        """Blocks under the first of ``paths`` that the page has, or else under its own best container."""
+        """Blocks of the article that the first of ``paths`` on the page belongs to, or else of the page's own best container.
+
+        Without a main or article element the article can be spread over
+        containers of several paths, so those around the first one's or
+        beside them count too.
+        """
         present = set(self.keys)
-        path = next((path for path in paths if path in present), None)
-        chosen = self.best()[0] if path is None else -1
+        found = [path for path in paths if path in present]
+        places = [place for place, key in enumerate(self.keys) if key == found[0]] if found else [self.best()[0]]
+        if len(found) > 1:
+            loose = {place for place in places if not self.articles[place]}
+            beside, around = {self.parents[place] for place in loose}, set()
+            for place in loose:
+                while (place := self.parents[place]) and place not in self.frames and place not in around:
+                    around.add(place)
+            others = set(found[1:])
+            places += [place for place, key in enumerate(self.keys) if key in others and place and place not in self.frames and (place in around or self.parents[place] in beside)]
+        chosen = set(map(self.whole, places))
         inside: list[bool] = []
-        for place, (key, parent) in enumerate(zip(self.keys, self.parents, strict=True)):
-            inside.append(key == path or place == chosen or (place > 0 and inside[parent]))
+        for place, parent in enumerate(self.parents):
+            inside.append(place in chosen or (place > 0 and inside[parent]))
         return "\n\n".join(text for container, text, _ in self.blocks if inside[container])
 
 

@@ -31,6 +31,20 @@ def test_pages_of_a_host_agree_on_the_place_of_the_text(spark):
     assert texts[5] == "Brief news."
 
 
+def test_headline_and_lead_belong_to_the_text(spark):
+    page = "<body><div class='links'><a href='/'>Other pages of this site</a></div><div class='post'><h1>Title</h1><div class='lead'>{}</div><div class='text'>{}</div></div></body>"
+    lead, text = ("A lead of some length. " * 9).strip(), ("The text goes on and on. " * 40).strip()
+    rows = [(i, "http://d.example/", page.format(lead, text)) for i in range(3)]
+    found = {row["text"] for row in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {f"Title\n\n{lead}\n\n{text}"}
+
+
+def test_text_in_containers_of_several_paths():
+    page = pages.Page("<body><div class='a'>One part.</div><div class='b'>Another part.</div><div class='c'>Something else.</div></body>")
+    a, b = page.keys[2:4]
+    assert page.under([b, a]) == "One part.\n\nAnother part."
+
+
 @pytest.mark.parametrize("html", ["<p>a<p>b", "<div><p>a</p>b", "<!-- x --><p>a</p><p>b", "<p>a</b></p><b><p>b</b>"])
 def test_broken_markup(html):
     assert pages.Page(html).under([]) == "a\n\nb"
