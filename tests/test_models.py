@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -103,6 +105,21 @@ def test_sweep_trials_stop_on_their_own(spark, sf001):
     assert q.trials_frame(spark, results).where("best").count() == 1
 
 
+def test_sweep_trials_wait_fifty_rounds_for_a_better_loss(spark, monkeypatch):
+    # Made up: a loss that rises after the first round, is lowest in round 40 and would fall again too late.
+    losses = [0.6] + [0.7] * 38 + [0.5] + [0.8] * 50 + [0.1] * 911
+
+    def pipeline(rounds, *settings, **options):
+        stage = SimpleNamespace(transform=lambda rows: rows, evaluateEachIteration=lambda rows: losses[:rounds], getNumTrees=rounds)
+        return SimpleNamespace(fit=lambda rows: SimpleNamespace(stages=[stage, stage]))
+
+    monkeypatch.setattr(q, "boosted_pipeline", pipeline)
+    monkeypatch.setattr(q, "score", lambda model, rows: model.stages[-1].getNumTrees)
+    monkeypatch.setattr(q, "auc", lambda rounds, column: rounds / 100)
+    trial = q.Trial(1, 4, 0.5, 1.0)
+    assert q.run_sweep(spark.range(1), spark.range(1), [trial]) == [(trial, 0.4, 40)]
+
+
 def test_forest_is_repeatable(spark, sf001):
     a = jobs.forest_scores(spark, sf001)
     b = jobs.forest_scores(spark, sf001)
