@@ -81,9 +81,15 @@ class LongestMatch:
 
 @lru_cache(maxsize=1)
 def automaton(rank_file: bytes) -> LongestMatch:
-    """The automaton of a byte-level vocabulary: pieces with a leading space start words, those without continue them."""
+    """The automaton of a byte-level vocabulary: pieces with a leading space start words, those without continue them.
+
+    A word that none of the first fits starts with one of the others, which
+    can spell every byte.
+    """
     pieces = {base64.b64decode(line.split()[0]) for line in rank_file.splitlines() if line}
-    return LongestMatch({p[1:] for p in pieces if p[:1] == b" " and len(p) > 1}, {p for p in pieces if p[:1] != b" "})
+    starting, continuing = {p[1:] for p in pieces if p[:1] == b" " and len(p) > 1}, {p for p in pieces if p[:1] != b" "}
+    others = {p for p in continuing if not any(p[:end] in starting for end in range(1, len(p) + 1))}
+    return LongestMatch(starting | others, continuing)
 
 
 def token_counts(text: Column, rank_file: bytes) -> Column:

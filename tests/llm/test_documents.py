@@ -63,6 +63,12 @@ def test_token_counts_of_odd_rows(odd_docs, ranks):
     assert found[5] == (60_000, 60_000)
 
 
+def test_words_that_no_starting_piece_fits_are_spelled_by_the_others():
+    pieces = [bytes([byte]) for byte in range(256)] + [b" a", " 字".encode(), "漢".encode(), "漢字".encode()]
+    automaton = token_counts.automaton(b"\n".join(base64.b64encode(piece) + b" 0" for piece in pieces))
+    assert [automaton.count(word.encode()) for word in ("漢字漢漢字", "字漢", "é", "ab")] == [3, 2, 2, 2]
+
+
 def test_groups_of_near_copies_equal_all_pairs(spark):
     draw = random.Random(5)
     texts = [" ".join(draw.choices("a b c d e f g h".split(), k=draw.randint(0, 9))) for _ in range(250)]
