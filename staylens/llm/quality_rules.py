@@ -98,8 +98,14 @@ def many_symbols(texts: pa.Array) -> np.ndarray:
 
 
 def shouting(texts: pa.Array) -> np.ndarray:
-    """More ASCII capitals than small letters."""
-    return bytes_in(texts, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") > bytes_in(texts, "abcdefghijklmnopqrstuvwxyz")
+    """More capitals than other letters, of any alphabet."""
+    more = bytes_in(texts, "ABCDEFGHIJKLMNOPQRSTUVWXYZ") - bytes_in(texts, "abcdefghijklmnopqrstuvwxyz")
+    # Characters beyond ASCII have at least one byte more; they are only looked at where they can turn the verdict.
+    beyond = np.diff(offsets_of(texts)) - pc.utf8_length(texts).to_numpy()
+    rejected, close = more > 0, np.flatnonzero(np.abs(more) <= beyond)
+    unclear = texts.take(pa.array(close))
+    rejected[close] = 2 * pc.count_substring_regex(unclear, r"\p{Lu}").to_numpy() > pc.count_substring_regex(unclear, r"\p{L}").to_numpy()
+    return rejected
 
 
 def table_cells(texts: pa.Array) -> np.ndarray:

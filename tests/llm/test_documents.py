@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -141,6 +142,11 @@ def test_rule_counts_equal_plain_counts(spark):
         assert row["base_failed"] == (len(words) < 50 or 2 * len(again) > len(words)) and not (row["base_failed"] and row["kept"])
 
 
+def test_capitals_are_compared_with_the_letters_of_all_alphabets():
+    texts = ["Страны NATO провели встречу", "حلف NATO اليوم", "ВНИМАНИЕ ВСЕМ", "NATO é", "NATO summit", "THE END of", "漢字", "", "ÀÉ a"]
+    assert quality_rules.shouting(pa.array(texts)).tolist() == [False, False, True, True, False, True, False, False, True]
+
+
 def test_rule_order_does_not_change_the_verdict(odd_docs):
     text = F.col("text")
     passed = odd_docs.select(quality_rules.passes(text, quality_rules.RULES).alias("a"), quality_rules.passes(text, quality_rules.RULES[::-1]).alias("b"))
