@@ -13,16 +13,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TEXT = r"^-?[0-9]+$"
+END_MARK = "end"
 
 
 def json_object(value: Column) -> Column:
     """The JSON object in ``value`` as MAP<STRING, STRING>; NULL for NULL, broken or non-object text.
 
-    The parser stops after the first object it reads. Inside brackets it has
-    to read the text to its end, so anything after the object counts as broken.
+    The parser stops after the first object it reads, so the value is put in
+    a list before an end mark of its own. Only when the list holds exactly
+    these two has the value been read to its end.
     """
-    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(objects) == 1, objects[0])
+    text = F.concat(F.lit("["), value, F.lit(f', {{"": "{END_MARK}"}}]'))
+    objects = F.from_json(text, "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    # Inside a lambda the parsed list is computed once, however often it is used.
+    return F.transform(F.array(objects), lambda o: F.when((F.size(o) == 2) & (F.try_element_at(o[1], F.lit("")) == END_MARK), o[0]))[0]
 
 
 def field(obj: Column, name: str) -> Column:
@@ -37,13 +41,9 @@ def integer(text: Column, dtype: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
-def object_fields(value: Column, names: list[str]) -> tuple[Column, dict[str, Column]]:
-    """Parse JSON object text once; return (is-an-object flag, field text by lower-case name).
+def text_field(obj: Column, name: str) -> Column:
+    """Text of a field under its usual lower-case name, else under any other case.
 
-    Each field is first read under its usual lower-case spelling with a
-    plain map lookup; only when that gives NULL is the map searched
-    ignoring case, so well-formed records never pay for the search.
+    Well-formed records are read with a plain map lookup and never pay for the search.
     """
-    as_map = json_object(value)
-    out = {n: F.coalesce(F.try_element_at(as_map, F.lit(n)), field(as_map, n)) for n in names}
-    return as_map.isNotNull(), out
+    return F.coalesce(F.try_element_at(obj, F.lit(name)), field(obj, name))

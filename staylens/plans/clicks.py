@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.json_fields import integer, object_fields
+from staylens.functions.json_fields import integer, json_object, text_field
 from staylens.operators.changelog import asof_lookup, asof_values, latest_by_key, version_intervals
 from staylens.operators.lookup import MAX_BROADCAST_BYTES, bounded_broadcast, lookup_size
 from staylens.operators.rollups import DEFAULT_END, DEFAULT_START, bucket_series, in_range, nested_top, series_summary
@@ -35,10 +35,11 @@ def decode_clicks(records: DataFrame) -> DataFrame:
     Field names match ignoring case; ``status``, ``bytes``, ``userid`` and
     ``_time`` accept a JSON number or integer text, else NULL.
     """
-    is_object, f = object_fields(F.col("value"), CLICK_FIELDS)
-    parsed = records.select("partition", "offset", "rowtime", is_object.alias("_ok"), *[f[n].alias(f"_f_{n}") for n in CLICK_FIELDS])
-    text = {n: F.col(f"_f_{n}") for n in CLICK_FIELDS}
-    return parsed.where("_ok").select(
+    # Exploding a list of one object or none parses every value once; a filter on the object would parse it again.
+    objects = F.array_compact(F.array(json_object(F.col("value"))))
+    parsed = records.select("partition", "offset", "rowtime", F.explode(objects).alias("_object"))
+    text = {n: text_field(F.col("_object"), n) for n in CLICK_FIELDS}
+    return parsed.select(
         "partition",
         "offset",
         "rowtime",

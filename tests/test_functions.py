@@ -77,6 +77,11 @@ def test_json_fields_tolerate_quoting_case_and_extras(spark):
         '{"status":200',
         "[1,2]",
         None,
+        '{"status":200}]',
+        '{"status":200}] x',
+        '{"status":200}, {"":"end"}',
+        '{"status":200} {',
+        "",
     ]
     df = spark.createDataFrame([(v,) for v in values], "v string").select(json_object(F.col("v")).alias("o"))
     out = df.select(
