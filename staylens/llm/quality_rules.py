@@ -109,8 +109,8 @@ def shouting(texts: pa.Array) -> np.ndarray:
 
 
 def table_cells(texts: pa.Array) -> np.ndarray:
-    """More than one cell border for every eight spaces."""
-    return 8 * bytes_in(texts, "|") > bytes_in(texts, " ")
+    """More than one cell border for every eight characters of white space."""
+    return 8 * bytes_in(texts, "|") > bytes_in(texts, " \t\n\v\f\r")
 
 
 def odd_word_length(texts: pa.Array) -> np.ndarray:
@@ -125,6 +125,7 @@ def stuck_words(texts: pa.Array) -> np.ndarray:
     words, bounds = words_of(texts)
     codes = words.dictionary_encode().indices.to_numpy()
     same = np.append(False, codes[1:] == codes[:-1])[: len(codes)]
+    same[bounds[:-1][bounds[:-1] < len(codes)]] = False  # what comes before is another text
     return 5 * row_sums(same, bounds) > np.diff(bounds)
 
 
