@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.models import quality as q
+from staylens.models.boosting import BoostedTrees, Settings
 from staylens.operators.records import binarize, normalize_names, tagged_union
 from staylens.plans.wine import FEATURES, HIGH_QUALITY_SCORE, wine_samples
 from staylens.sources.files import read_csv_inferred, replace_path, save_table
@@ -66,62 +67,44 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees with early stopping on a validation part; rounds and AUCs."""
-    shared_dir(spark)  # boosting cuts its lineage there every few rounds
     split = _split(spark, data_dir)
-    train = q.fit_rows(split.where(F.col("split") == "train"))
-    fit_part, valid_part = q.validation_split(train)
-    fit = q.fit_boosted_early_stopping(fit_part, valid_part)
-    test = q.fit_rows(split.where(F.col("split") == "test"))
-    row = (fit.rounds, q.auc(q.score(fit.model, valid_part), "probability"), q.auc(q.score(fit.model, test), "probability"))
+    train, test = (q.fit_rows(split.where(F.col("split") == part)).drop("split") for part in ("train", "test"))
+    model = q.fit_boosted(train)
+    row = (len(model.trees), *(q.auc(q.score(model, rows), "probability") for rows in (train.where(q.validates(train.columns)), test)))
     return spark.createDataFrame([row], "rounds INT, validation_auc DOUBLE, test_auc DOUBLE")
 
 
-def _sweep(spark: SparkSession, split: DataFrame, trials: int) -> DataFrame:
-    shared_dir(spark)  # boosting cuts its lineage there every few rounds
-    train = q.fit_rows(split.where(F.col("split") == "train"))
-    fit_part, valid_part = q.validation_split(train)
-    results = q.run_sweep(fit_part, valid_part, q.draw_trials(trials), parallelism=SWEEP_PARALLELISM)
-    return q.trials_frame(spark, results)
+def _sweep(split: DataFrame, trials: int) -> DataFrame:
+    train = q.fit_rows(split.where(F.col("split") == "train")).drop("split")
+    return q.run_sweep(train, q.draw_trials(trials), SWEEP_PARALLELISM)
 
 
 def param_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """96 seeded random boosted-tree trials, ten at a time; the trial log is written and returned."""
-    log = _sweep(spark, _split(spark, data_dir), SWEEP_TRIALS)
+    log = _sweep(_split(spark, data_dir), SWEEP_TRIALS)
     path = f"{run_dir(spark, 'param_sweep')}/trials"
-    return replace_path(log, path).drop("rounds")
+    return replace_path(log, path).drop("rounds", "reg_alpha", "reg_lambda")
 
 
-def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIALS) -> tuple[DataFrame, PipelineModel, DataFrame]:
+def choose_model(spark: SparkSession, split: DataFrame, trials: int = SWEEP_TRIALS) -> tuple[DataFrame, PipelineModel | BoostedTrees, DataFrame]:
     """Forest against the refitted best sweep trial on the test rows; returns (comparison, chosen, trial log)."""
-    log = _sweep(spark, split, trials)
-    best = log.where("best").first()
-    train = q.fit_rows(split.where(F.col("split") == "train"))
-    test = q.fit_rows(split.where(F.col("split") == "test"))
-    forest = q.forest_pipeline().fit(q.in_fixed_layout(train))
-    boosted = q.boosted_pipeline(best["rounds"], best["learning_rate"], best["max_depth"], q.min_instances(best["min_child_weight"])).fit(train)
-    forest_auc = q.auc(q.score(forest, test), "probability")
-    boosted_auc = q.auc(q.score(boosted, test), "probability")
-    chosen_name = "forest" if forest_auc >= boosted_auc else "boosted"
-    forest_params = json.dumps({"num_trees": 10, "seed": q.SEED})
-    boosted_params = json.dumps(
-        {
-            "trial": best["trial"], "max_depth": best["max_depth"], "learning_rate": best["learning_rate"],
-            "min_child_weight": best["min_child_weight"], "rounds": best["rounds"], "seed": q.SEED,
-        }
-    )
-    rows = [
-        ("forest", forest_auc, chosen_name == "forest", forest_params),
-        ("boosted", boosted_auc, chosen_name == "boosted", boosted_params),
-    ]
-    comparison = spark.createDataFrame(rows, "model STRING, test_auc DOUBLE, chosen BOOLEAN, params STRING")
-    return comparison, forest if chosen_name == "forest" else boosted, log
+    log = _sweep(split, trials)
+    best = log.where("best").first().asDict()
+    train, test = (q.fit_rows(split.where(F.col("split") == part)).drop("split") for part in ("train", "test"))
+    settings = Settings(**{name: best[name] for name in ("max_depth", "learning_rate", "min_child_weight", "reg_alpha", "reg_lambda")})
+    models = {"forest": q.forest_pipeline().fit(q.in_fixed_layout(train)), "boosted": q.fit_boosted(train, settings, best["rounds"])}
+    params = {"forest": {"num_trees": 10, "seed": q.SEED}, "boosted": {name: best[name] for name in ("trial", "rounds")} | vars(settings) | {"seed": q.SEED}}
+    found = {name: q.auc(q.score(model, test), "probability") for name, model in models.items()}
+    chosen = "forest" if found["forest"] >= found["boosted"] else "boosted"
+    rows = [(name, found[name], name == chosen, json.dumps(params[name])) for name in models]
+    return spark.createDataFrame(rows, "model STRING, test_auc DOUBLE, chosen BOOLEAN, params STRING"), models[chosen], log
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare forest and tuned boosted trees on the test rows; save the chosen model for batch scoring."""
     comparison, chosen, log = choose_model(spark, _split(spark, data_dir))
     work = run_dir(spark, MODEL_JOB)
-    chosen.write().save(f"{work}/model")
+    q.save_model(spark, chosen, f"{work}/model")
     log.write.parquet(f"{work}/trials")
     # Written last: a run whose candidates table is complete has a complete model.
     comparison.write.parquet(f"{work}/candidates")
@@ -131,7 +114,7 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_table(spark: SparkSession, samples: DataFrame, model_path: str, out_path: str) -> DataFrame:
     """Load a saved model, check the input columns, write ``samples`` plus ``prediction`` to ``out_path``."""
     q.check_features(samples)
-    model = PipelineModel.load(model_path)
+    model = q.load_model(spark, model_path)
     scored = q.score(model, samples, "prediction")
     return replace_path(scored, out_path)
 
@@ -173,6 +156,6 @@ def quality_model(spark: SparkSession, red_path: str, white_path: str, work_dir:
     comparison, chosen, log = choose_model(spark, split, trials)
     log.write.parquet(f"{work_dir}/trials")
     comparison.write.parquet(f"{work_dir}/candidates")
-    chosen.write().save(f"{work_dir}/model")
-    scored = q.score(PipelineModel.load(f"{work_dir}/model"), split.drop("split"), "prediction")
+    q.save_model(spark, chosen, f"{work_dir}/model")
+    scored = q.score(q.load_model(spark, f"{work_dir}/model"), split.drop("split"), "prediction")
     return save_table(scored, "quality_scores", f"{work_dir}/scored")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from types import SimpleNamespace
-
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -49,18 +47,13 @@ def test_feature_importance_laws(spark, sf001):
     assert {r.feature: r.rank for r in rows}["alcohol"] <= 3
 
 
-def test_stopping_round():
-    losses = [5, 4, 3, 3.5, 3.2] + [3.1] * 60
-    assert q.stopping_round(losses, 50) == (3, True)
-    assert q.stopping_round([3, 2, 1], 50) == (3, False)
-
-
 def test_trials_are_seeded_and_in_range():
     a, b = q.draw_trials(96), q.draw_trials(96)
     assert a == b and len(a) == 96
     assert all(4 <= t.max_depth <= 30 for t in a)
     assert all(0.0497 <= t.learning_rate <= 1.0 for t in a)
     assert all(0.367 <= t.min_child_weight <= 20.1 for t in a)
+    assert all(0.0067 <= t.reg_alpha <= 0.368 and 0.0024 <= t.reg_lambda <= 0.368 for t in a)
 
 
 def test_scoring_rejects_missing_or_text_features(spark, sf001):
@@ -96,28 +89,14 @@ def test_a_second_model_run_replaces_the_scores(spark, sf001, scratch):
         assert spark.table("staylens.quality_scores").count() == scored.count()
 
 
-def test_sweep_trials_stop_on_their_own(spark, sf001):
-    fit_part, valid_part = q.validation_split(q.fit_rows(wine_jobs.wine_samples(spark, sf001)))
-    results = q.run_sweep(fit_part, valid_part, q.draw_trials(4))
-    rounds = [r for _, _, r in results]
-    assert len(set(rounds)) > 1 and max(rounds) < q.MAX_ROUNDS
-    assert all(0 <= a <= 1 for _, a, _ in results)
-    assert q.trials_frame(spark, results).where("best").count() == 1
-
-
-def test_sweep_trials_wait_fifty_rounds_for_a_better_loss(spark, monkeypatch):
-    # Made up: a loss that rises after the first round, is lowest in round 40 and would fall again too late.
-    losses = [0.6] + [0.7] * 38 + [0.5] + [0.8] * 50 + [0.1] * 911
-
-    def pipeline(rounds, *settings, **options):
-        stage = SimpleNamespace(transform=lambda rows: rows, evaluateEachIteration=lambda rows: losses[:rounds], getNumTrees=rounds)
-        return SimpleNamespace(fit=lambda rows: SimpleNamespace(stages=[stage, stage]))
-
-    monkeypatch.setattr(q, "boosted_pipeline", pipeline)
-    monkeypatch.setattr(q, "score", lambda model, rows: model.stages[-1].getNumTrees)
-    monkeypatch.setattr(q, "auc", lambda rounds, column: rounds / 100)
-    trial = q.Trial(1, 4, 0.5, 1.0)
-    assert q.run_sweep(spark.range(1), spark.range(1), [trial]) == [(trial, 0.4, 40)]
+def test_sweep_logs_every_trial(spark, sf001):
+    train = q.fit_rows(wine_jobs.wine_samples(spark, sf001))
+    log = q.run_sweep(train, q.draw_trials(12)).collect()
+    assert [row["trial"] for row in log] == list(range(1, 13))
+    assert len({row["rounds"] for row in log}) > 1 and all(1 <= row["rounds"] < q.MAX_ROUNDS for row in log)
+    assert [row["trial"] for row in log if row["best"]] == [max(log, key=lambda row: (row["validation_auc"], -row["trial"]))["trial"]]
+    assert q.run_sweep(train.repartition(3), q.draw_trials(12), trial_rows=train.count()).collect() == log
+    assert len(q.run_sweep(train, q.draw_trials(3), trial_rows=300).collect()) == 3
 
 
 def test_forest_is_repeatable(spark, sf001):
