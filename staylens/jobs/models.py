@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import time
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +12,9 @@ from staylens.models import quality as q
 from staylens.models.boosting import BoostedTrees, Settings
 from staylens.operators.records import binarize, normalize_names, tagged_union
 from staylens.plans.wine import FEATURES, HIGH_QUALITY_SCORE, wine_samples
-from staylens.sources.files import read_csv_inferred, replace_path, save_table
+from staylens.sources.files import read_csv_inferred, replace_path
 from staylens.sources.tables import read_table
-from staylens.workspace import is_complete, run_dir, shared_dir, subfolders
+from staylens.workspace import is_complete, run_dir, run_name, shared_dir, subfolders
 
 SWEEP_TRIALS = 96
 SWEEP_PARALLELISM = 10
@@ -145,17 +143,16 @@ def read_wine_files(spark: SparkSession, red_path: str, white_path: str) -> Data
 def quality_model(spark: SparkSession, red_path: str, white_path: str, work_dir: str, trials: int = SWEEP_TRIALS) -> DataFrame:
     """End to end: read files, label, split, fit and tune, keep the better model, score the table.
 
-    Writes the trial log, the candidates (parameters and test AUC), the
-    chosen model and the scored table to a new folder under ``work_dir``,
-    named by the UTC time; the model is reloaded from storage before
-    scoring. Table ``quality_scores`` then stands for the newest scores, so
-    a later run replaces it without deleting files of an earlier one.
+    Each run writes its trial log, candidates (parameters and test AUC) and
+    chosen model to a new folder under ``work_dir``; the model is reloaded
+    from there before scoring. The scores replace those of the run before at
+    ``work_dir/scored`` (see ``read_replaced``), also in another process.
     """
-    work_dir = f"{work_dir}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    run = f"{work_dir}/{run_name()}"
     split = q.with_split(read_wine_files(spark, red_path, white_path))
     comparison, chosen, log = choose_model(spark, split, trials)
-    log.write.parquet(f"{work_dir}/trials")
-    comparison.write.parquet(f"{work_dir}/candidates")
-    q.save_model(spark, chosen, f"{work_dir}/model")
-    scored = q.score(q.load_model(spark, f"{work_dir}/model"), split.drop("split"), "prediction")
-    return save_table(scored, "quality_scores", f"{work_dir}/scored")
+    log.write.parquet(f"{run}/trials")
+    comparison.write.parquet(f"{run}/candidates")
+    q.save_model(spark, chosen, f"{run}/model")
+    scored = q.score(q.load_model(spark, f"{run}/model"), split.drop("split"), "prediction")
+    return replace_path(scored, f"{work_dir}/scored")

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from staylens.sources.catalog import create_schema
-from staylens.workspace import owned
+from staylens.workspace import exists, file_system, is_complete, run_name, subfolders
 
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # The schema that holds the named tables of this library's jobs, so that no table of another owner is replaced.
 TABLE_SCHEMA = "staylens"
 
+# In a folder whose dataset is replaced as a whole: whose it is, and where its versions are. Plain readers skip both names.
+OWNER_MARK, VERSIONS = "_staylens", "_versions"
+
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -110,14 +113,26 @@ def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "o
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the dataset at ``path`` with ``df`` and return it read back from storage.
 
-    A new path is simply written.  An existing one is replaced only when it
-    lies inside a folder this run created (``workspace.run_dir``); anything
-    else raises instead of deleting data the job did not make.
+    The folder keeps complete versions side by side, and ``read_replaced``
+    reads the newest finished one. Readers therefore see the old rows until
+    all new ones are there, and ``df`` may itself come from the version that
+    it replaces. A marker shows that the folder belongs to this library; any
+    other folder or file at ``path`` is refused. Older versions are left to
+    whoever looks after the storage.
     """
     spark = df.sparkSession
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-    if exists and not owned(path):
-        raise ValueError(f"refusing to replace {path}: not made by this run")
-    df.write.mode("overwrite" if exists else "errorifexists").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    if not exists(spark, f"{path}/{OWNER_MARK}"):
+        if exists(spark, path):
+            raise ValueError(f"refusing to replace {path}: it holds data of another owner")
+        fs, marker = file_system(spark, f"{path}/{OWNER_MARK}")
+        fs.create(marker).close()
+    df.write.format(fmt).save(f"{path}/{VERSIONS}/{run_name()}")
+    return read_replaced(spark, path, fmt)
+
+
+def read_replaced(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of a dataset kept by ``replace_path``."""
+    for version in reversed(subfolders(spark, f"{path}/{VERSIONS}")):
+        if is_complete(spark, f"{path}/{VERSIONS}/{version}"):
+            return spark.read.format(fmt).load(f"{path}/{VERSIONS}/{version}")
+    raise FileNotFoundError(f"no complete version under {path}")

@@ -62,45 +62,44 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir must name a folder on shared storage")
 
 
-_OWNED: set[str] = set()
+def run_name() -> str:
+    """A new name that sorts after those made before it, by UTC time to the microsecond."""
+    seconds, fraction = divmod(time.time_ns() // 1000, 1_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{fraction:06d}-{uuid.uuid4().hex[:12]}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, below the shared folder.
 
     The name starts with the UTC time, so the newest run of a job sorts
-    last.  Folders made here are remembered as owned by this process: only
-    they may be replaced later in the same run.
+    last.
     """
-    base = shared_dir(spark)
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    path = f"{base}/staylens/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/staylens/{job}/{run_name()}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    _OWNED.add(path)
     return path
 
 
-def owned(path: str) -> bool:
-    """True when ``path`` lies inside a folder made by ``run_dir`` in this process."""
-    return any(path == d or path.startswith(d + "/") for d in _OWNED)
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly inside ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    fs, hpath = file_system(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()) if fs.exists(hpath) else []
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from staylens.jobs import models as jobs
 from staylens.jobs import wine as wine_jobs
 from staylens.models import quality as q
+from staylens.sources.files import read_replaced
 
 
 def test_split_is_disjoint_complete_and_stable(spark, data_root):
@@ -86,7 +87,7 @@ def test_a_second_model_run_replaces_the_scores(spark, sf001, scratch):
     for _ in range(2):
         scored = jobs.quality_model(spark, f"{scratch}/red", f"{scratch}/white", f"{scratch}/work", trials=3)
         assert scored.where("prediction BETWEEN 0 AND 1").count() > 0
-        assert spark.table("staylens.quality_scores").count() == scored.count()
+        assert read_replaced(spark, f"{scratch}/work/scored").exceptAll(scored).count() == 0
 
 
 def test_sweep_logs_every_trial(spark, sf001):

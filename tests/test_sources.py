@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from staylens.jobs.geo import read_hotel_files, read_weather_tree
 from staylens.operators.records import mask_fields, normalize_names, to_topic_records, with_surrogate_id
 from staylens.plans.bookings import BOOKING_SCHEMA
 from staylens.sources.catalog import create_schema, drop_views, register_views
-from staylens.sources.files import read_avro, replace_path, save_table, write_avro, write_parquet
+from staylens.sources.files import VERSIONS, read_avro, read_replaced, replace_path, save_table, write_avro, write_parquet
 from staylens.sources.tables import read_table
 from staylens.streaming.sinks import run_append
 from staylens.streaming.sources import avro_stream, from_kafka_layout
@@ -91,6 +94,24 @@ def test_replace_path_refuses_foreign_data(spark, scratch):
     assert spark.read.parquet(f"{scratch}/foreign").count() == 2
 
 
+def test_replace_path_switches_between_complete_versions(spark, scratch):
+    path = f"{scratch}/kept"
+    old = replace_path(spark.range(3), path)
+    program = f"""
+import sys
+from staylens.sources.files import read_replaced, replace_path
+from staylens.workspace import build_session
+spark = build_session("local[1]")
+replace_path(read_replaced(spark, sys.argv[1]).selectExpr("id + 10 AS id"), sys.argv[1])
+"""
+    subprocess.run([sys.executable, "-c", program, path], check=True, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert sorted(row["id"] for row in read_replaced(spark, path).collect()) == [10, 11, 12]
+    assert old.count() == 3
+    # A version whose write was cut off is passed over.
+    spark.range(99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/{VERSIONS}/99990101")
+    assert read_replaced(spark, path).count() == 3
+
+
 def test_weather_tree_round_trip_with_folder_values_as_integers(spark, sf001, scratch):
     weather = read_table(spark, sf001, "weather")
     folder = f"{scratch}/weather"
