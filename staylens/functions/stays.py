@@ -13,6 +13,7 @@ STAY_CLASSES = (
 )
 LONG_STAY_LABEL = "Long stay"
 ERROR_LABEL = "Erroneus data"
+CATEGORIES = [*(label for _, label in STAY_CLASSES), LONG_STAY_LABEL, ERROR_LABEL]
 
 
 def stay_category(

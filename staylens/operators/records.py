@@ -43,12 +43,16 @@ def binarize(c: Column, threshold: float) -> Column:
     return (c >= F.lit(threshold)).cast("int")
 
 
-def to_topic_records(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
-    """Rows as topic records: JSON key of ``key_cols`` and JSON value of all columns, NULLs written out."""
+def to_topic_records(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str] | None = None, beside: Sequence[str] = ()) -> DataFrame:
+    """Rows as topic records: JSON key of ``key_cols`` and JSON value of ``value_cols`` (default: all), NULLs written out.
+
+    Columns ``beside`` are kept next to the record.
+    """
     opts = {"ignoreNullFields": "false"}
     return df.select(
-        F.to_json(F.struct(*[F.col(c) for c in key_cols]), opts).alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value"),
+        F.to_json(F.struct(*key_cols), opts).alias("key"),
+        F.to_json(F.struct(*(value_cols or df.columns)), opts).alias("value"),
+        *beside,
     )
 
 

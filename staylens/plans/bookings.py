@@ -70,6 +70,12 @@ def stay_categories(bookings: DataFrame) -> DataFrame:
     return n.select("id", F.col("nights").cast("int"), stay_category(F.col("nights")).alias("stay_category"))
 
 
+def delivered_classes(deliveries: DataFrame) -> DataFrame:
+    """delivery, hotel_id and stay_category of every delivered record."""
+    n = nights(parse_date("srch_ci"), parse_date("srch_co"))
+    return deliveries.select("delivery", "hotel_id", stay_category(n).alias("stay_category"))
+
+
 def drop_empty_records(bookings: DataFrame) -> DataFrame:
     """Skip records whose value fields are all NULL (tombstones)."""
     cond = F.lit(False)

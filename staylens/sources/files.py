@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +75,26 @@ def read_avro(spark: SparkSession, path: str, schema: StructType | str | None =
     raise RuntimeError("no Avro reader available") from last_error
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write Avro container files, by the short format name or the file-format class."""
+def avro_schema(schema: StructType) -> str:
+    """Avro record schema of a flat Spark schema; only fields that may be NULL may be null there."""
+    names = {"bigint": "long", "int": "int", "double": "double", "string": "string", "boolean": "boolean"}
+    kinds = [names[field.dataType.simpleString()] for field in schema]
+    fields = [{"name": field.name, "type": [kind, "null"] if field.nullable else kind} for field, kind in zip(schema, kinds, strict=True)]
+    return json.dumps({"type": "record", "name": "record", "fields": fields})
+
+
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists", schema: StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+    """Write Avro container files, by the short format name or the file-format class.
+
+    ``schema`` declares the written fields, all but those of ``partition_by``; a NULL in a required one fails the job.
+    """
     last_error: Exception | None = None
     for fmt in AVRO_FORMATS:
+        writer = df.write.mode(mode).format(fmt).partitionBy(*partition_by)
+        if schema is not None:
+            writer = writer.option("avroSchema", avro_schema(schema))
         try:
-            df.write.mode(mode).format(fmt).save(path)
+            writer.save(path)
             return
         except Exception as err:
             last_error = err

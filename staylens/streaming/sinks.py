@@ -84,10 +84,15 @@ def latest_version(spark, folder: str) -> str:
     A version whose write was cut off (no finished-write marker) is passed
     over; the micro-batch that makes it is replayed when the stream restarts.
     """
-    for b in sorted(_batch_ids(spark, folder), reverse=True):
-        if is_complete(spark, f"{folder}/batch_id={b}"):
-            return f"{folder}/batch_id={b}"
-    raise FileNotFoundError(f"no table version under {folder}")
+    finished = finished_batches(spark, folder)
+    if not finished:
+        raise FileNotFoundError(f"no table version under {folder}")
+    return f"{folder}/batch_id={max(finished)}"
+
+
+def finished_batches(spark, folder: str) -> list[int]:
+    """Ids of the micro-batches whose ``batch_id=<n>`` folder inside ``folder`` was written completely."""
+    return [b for b in _batch_ids(spark, folder) if is_complete(spark, f"{folder}/batch_id={b}")]
 
 
 def _batch_ids(spark, folder: str) -> list[int]:
