@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from staylens.operators.rollups import reaching
 from staylens.plans import clicks as plan
 from staylens.sources.tables import read_table, table_path
-from staylens.streaming.clicks import topic_pipeline
+from staylens.streaming.changelog import snapshot_table
+from staylens.streaming.clicks import TABLE_KEYS, topic_pipeline
+from staylens.streaming.sinks import run_changelog_tables
+from staylens.streaming.sources import parquet_stream
 from staylens.workspace import run_dir
 
 
@@ -40,8 +43,9 @@ def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_web_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current row of every web user."""
-    return plan.current_users(_users(spark, data_dir))
+    """Current row of every web user, kept by reading the changelog as a stream into a checkpointed table."""
+    updates = parquet_stream(spark, table_path(data_dir, "user_updates"))
+    return spark.read.parquet(snapshot_table(updates, ["user_id"], ["offset"], plan.USER_VALUES, run_dir(spark, "latest_web_users"), "web_users"))
 
 
 def latest_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +74,9 @@ def asof_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_per_min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks per user per minute."""
-    return plan.events_per_min(plan.clicks(_records(spark, data_dir)))
+    """Clicks per user per minute, kept by reading the topic as a stream into a checkpointed table."""
+    windows = plan.events_per_min(plan.clicks(parquet_stream(spark, table_path(data_dir, "clickstream"))))
+    return spark.read.parquet(run_changelog_tables(windows, run_dir(spark, "events_per_min"), TABLE_KEYS["events_per_min"], {"events": lambda rows: rows})["events"])
 
 
 def pages_per_min(spark: SparkSession, data_dir: str) -> DataFrame:

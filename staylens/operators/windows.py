@@ -125,18 +125,3 @@ def sessionize(
         *[F.sum(f"_sum_{c}").alias(f"sum_{c}") for c in sum_cols],
     )
     return merged.select(*keys, "session_start", "session_end", "events", *[f"sum_{c}" for c in sum_cols])
-
-
-def streaming_sessions(
-    df: DataFrame, keys: Sequence[str], ts: str, gap_s: int, sum_cols: Sequence[str] = (), watermark: str | None = None
-) -> DataFrame:
-    """Session aggregate for a streaming DataFrame (Spark's native session window state)."""
-    if watermark:
-        df = df.withWatermark(ts, watermark)
-    out = df.groupBy(*keys, F.session_window(F.col(ts), _seconds(gap_s)).alias("_s")).agg(
-        F.min(ts).alias("session_start"),
-        F.max(ts).alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        *[F.sum(c).alias(f"sum_{c}") for c in sum_cols],
-    )
-    return out.drop("_s")

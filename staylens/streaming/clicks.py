@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.operators.lookup import bounded_broadcast
-from staylens.operators.windows import streaming_sessions
 from staylens.plans import clicks as plan
 from staylens.streaming.changelog import finish_snapshot, start_snapshot
-from staylens.streaming.sinks import finish_changelog_tables, run_append, start_changelog_tables, start_export, start_to_tables, table_paths
+from staylens.streaming.sessions import SESSION_KEYS, present, session_changes
+from staylens.streaming.sinks import Outputs, finish_changelog_tables, run_append, start_changelog_tables, start_export
 from staylens.streaming.sources import parquet_stream
 
 
@@ -41,13 +41,12 @@ def split_enriched(enriched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 
 
 def tables_from_enriched(enriched: DataFrame, watermark: str | None = None) -> dict[str, DataFrame]:
-    """The seven windowed click tables over a streaming (or batch) frame of enriched clicks."""
+    """Changes of the seven windowed click tables over a stream of enriched clicks."""
     c, uc, cc = split_enriched(enriched)
-    sessions = streaming_sessions(uc.where(F.col("username").isNotNull()).select("username", "event_ts"), ["username"], "event_ts", 30, watermark=watermark)
     return {
         "events_per_min": plan.events_per_min(c, watermark),
         "pages_per_min": plan.pages_per_min(c, watermark),
-        "user_sessions": sessions.select("username", F.col("session_end").alias("event_ts"), "events"),
+        "user_sessions": session_changes(uc, watermark=watermark),
         "error_alerts": plan.error_alerts(c, watermark=watermark),
         "errors_per_min": plan.errors_per_min(c, watermark),
         "code_counts": plan.code_counts(cc, watermark),
@@ -55,17 +54,11 @@ def tables_from_enriched(enriched: DataFrame, watermark: str | None = None) -> d
     }
 
 
-def window_tables(records: DataFrame, users: DataFrame, codes: DataFrame, watermark: str | None = None) -> dict[str, DataFrame]:
-    """The seven windowed click tables straight from click topic records."""
-    return tables_from_enriched(enriched_clicks(records, users, codes), watermark)
-
-
-WINDOW_TABLES = ["events_per_min", "pages_per_min", "user_sessions", "error_alerts", "errors_per_min", "code_counts", "user_ip_activity"]
 # Columns that identify a row of each windowed table: its group keys and window start (session end for sessions).
 TABLE_KEYS = {
     "events_per_min": ["userid", "event_ts"],
     "pages_per_min": ["userid", "event_ts"],
-    "user_sessions": ["username", "event_ts"],
+    "user_sessions": SESSION_KEYS,
     "error_alerts": ["status", "event_ts"],
     "errors_per_min": ["status", "event_ts"],
     "code_counts": ["code", "definition", "event_ts"],
@@ -73,8 +66,9 @@ TABLE_KEYS = {
 }
 
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
+def _outputs(name: str) -> Outputs:
+    """The table as it is, but for sessions that are gone."""
+    return {name: present if name == "user_sessions" else lambda rows: rows}
 
 
 def clickstream_tables(
@@ -98,10 +92,10 @@ def clickstream_tables(
     lookups joined once, not once per query.
     With ``tables`` each table is a query with its own checkpoint that
     writes only the windows a micro-batch changed (update mode) and folds
-    them into the table every ``compact_every`` batches.  Sessions cannot
-    be updated in place: without a ``watermark`` they are kept in complete
-    mode; with one, closed sessions are appended once.  With ``export``
-    every update is written as time-stamped JSON documents.
+    them into the table every ``compact_every`` batches.  With ``export``
+    every update is written as time-stamped JSON documents; a session that
+    is gone, because a late click lengthened it or joined it to another,
+    is exported with NULL events.  A ``watermark`` bounds the state.
     Returns table and export paths.
     """
     paths: dict[str, str] = {}
@@ -118,32 +112,20 @@ def clickstream_tables(
     def source() -> DataFrame:
         return parquet_stream(spark, enriched_path, enriched_schema, max_files_per_trigger)
 
-    def mode(name: str) -> str:
-        if name != "user_sessions":
-            return "update"
-        return "append" if watermark else "complete"
-
     # All queries start together and run side by side; each keeps its own checkpoint.
     running: list[StreamingQuery] = []
     if tables:
         for name, table in tables_from_enriched(source(), watermark).items():
-            if mode(name) == "complete":
-                running.append(start_to_tables(table, f"{work_dir}/{name}", {name: _identity}))
-            else:
-                outputs = {name: _identity}
-                running.append(start_changelog_tables(table, f"{work_dir}/{name}", TABLE_KEYS[name], outputs, compact_every, mode(name)))
+            running.append(start_changelog_tables(table, f"{work_dir}/{name}", TABLE_KEYS[name], _outputs(name), compact_every))
     if export:
         for name, table in tables_from_enriched(source(), watermark).items():
-            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name, output_mode=mode(name)))
+            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name))
             paths[f"export/{name}"] = f"{work_dir}/export/table={name}"
     for query in running:
         query.awaitTermination()
     if tables:
-        for name in WINDOW_TABLES:
-            if mode(name) == "complete":
-                paths.update(table_paths(spark, f"{work_dir}/{name}", [name]))
-            else:
-                paths.update(finish_changelog_tables(spark, f"{work_dir}/{name}", TABLE_KEYS[name], {name: _identity}))
+        for name, keys in TABLE_KEYS.items():
+            paths.update(finish_changelog_tables(spark, f"{work_dir}/{name}", keys, _outputs(name)))
     return paths
 
 

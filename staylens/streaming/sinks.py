@@ -13,8 +13,7 @@ Two ways to keep a table:
   version, and the outputs are built from it.  Work per micro-batch
   follows the changes, not the size of the table.
 * ``start_to_tables`` (complete mode): every micro-batch rewrites the whole
-  result.  Only for aggregates Spark cannot emit as updates (session
-  windows without a watermark) or for small, bounded results.
+  result.  Only for small, bounded results.
 """
 
 from __future__ import annotations
@@ -199,53 +198,22 @@ def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "pa
     return out_path
 
 
-def start_export(
-    stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
-) -> StreamingQuery:
+def start_export(stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts") -> StreamingQuery:
     """Start exporting every update of a windowed table as JSON documents with ``EVENT_TS`` in epoch ms.
 
     Documents land in ``<export_root>/table=<table>/batch_id=<n>``, one
-    folder per micro-batch, rewritten only when that batch is replayed.
-    In complete mode (tables Spark cannot emit as updates) each full
-    result is kept next to the checkpoint and only rows that differ from
-    the previous micro-batch's result are exported, so a document still
-    stands for a new or changed row.
+    folder per micro-batch, rewritten only when that batch is replayed. The
+    newest document of every key gives the table; one whose figures are all
+    NULL takes its row back.
     """
-    out = f"{export_root}/table={table}"
-    results = f"{checkpoint}-results"
-
-    def changed(batch: DataFrame, batch_id: int) -> DataFrame:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
-        current = spark.read.parquet(f"{results}/batch_id={batch_id}")
-        earlier = [b for b in _batch_ids(spark, results) if b < batch_id and is_complete(spark, f"{results}/batch_id={b}")]
-        if not earlier:
-            return current
-        return current.exceptAll(spark.read.parquet(f"{results}/batch_id={max(earlier)}"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if output_mode == "complete":
-            batch = changed(batch, batch_id)
         docs = batch.select(
             F.to_json(
                 F.struct(*[F.col(c) for c in batch.columns if c != ts_col], F.unix_millis(F.col(ts_col)).alias("EVENT_TS")),
                 {"ignoreNullFields": "false"},
             ).alias("document")
         )
-        docs.write.mode("overwrite").text(f"{out}/batch_id={batch_id}")
-
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
+        docs.write.mode("overwrite").text(f"{export_root}/table={table}/batch_id={batch_id}")
 
-def export_documents(
-    stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts", output_mode: str = "update"
-) -> str:
-    """``start_export`` and wait until the available input is processed; returns the export folder."""
-    start_export(stream, export_root, checkpoint, table, ts_col, output_mode).awaitTermination()
-    return f"{export_root}/table={table}"
+    return stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -15,18 +15,17 @@ def city_weather_stream(
     work_dir: str,
     k: int = 10,
     max_files_per_trigger: int | None = None,
-    output_mode: str = "complete",
+    output_mode: str = "update",
     compact_every: int = 10,
     only: str | None = None,
 ) -> dict[str, str]:
     """Stream hotel weather files; keep ``city_daily_stats``, ``top_cities`` and ``top_city_series``.
 
     The stream's state is the (city, day, hotel name) partial aggregate,
-    and the three tables are rolled up from it.  In ``complete`` mode every
-    micro-batch rolls up the whole state.  In ``update`` mode a micro-batch
-    writes only the partials it changed; they are folded into a state table
-    per key every ``compact_every`` batches and at the end of the run, so a
-    long-running stream over a large state does not rewrite it per batch.
+    and the three tables are rolled up from it.  In ``update`` mode a
+    micro-batch writes only the partials it changed; they are folded into a
+    state table per key every ``compact_every`` batches and at the end of
+    the run.  In ``complete`` mode every micro-batch rolls up the whole state.
     ``only`` names a single table to keep; the top cities alone need no more
     state than one row per city and hotel name.
     Returns the table paths.  Calling again with the same ``work_dir``

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 
@@ -16,6 +17,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
+from staylens.streaming.sessions import SESSION_KEYS, present, session_changes
 from staylens.streaming.sinks import changed_rows, compact, latest_version, run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
@@ -150,7 +152,7 @@ def test_changed_rows_take_newest_per_key_and_skip_an_unfinished_state(spark, sc
     assert sorted(tuple(r) for r in changed_rows(spark, work, ["k"], upto=1).collect()) == [("a", 2), ("b", 1)]
 
 
-def test_click_tables_with_a_watermark_keep_every_row_and_close_sessions(spark, sf001, scratch):
+def test_click_tables_with_a_watermark_keep_every_row(spark, sf001, scratch):
     from staylens.streaming.clicks import clickstream_tables
 
     records = read_table(spark, sf001, "clickstream")
@@ -164,39 +166,40 @@ def test_click_tables_with_a_watermark_keep_every_row_and_close_sessions(spark,
     # a day of allowed lateness drops no click, so the updated tables equal the batch tables
     assert rows_of(spark.read.parquet(paths["events_per_min"]).collect()) == rows_of(click_plan.events_per_min(c).collect())
     assert rows_of(spark.read.parquet(paths["error_alerts"]).collect()) == rows_of(click_plan.error_alerts(c).collect())
-    # sessions are appended once closed: every appended session is a final batch session
-    batch_sessions = set(rows_of(click_plan.user_sessions(click_plan.user_clickstream(records, read_table(spark, sf001, "user_updates"))).collect()))
-    appended = set(rows_of(spark.read.parquet(paths["user_sessions"]).collect()))
-    assert appended and appended <= batch_sessions
+    sessions = click_plan.user_sessions(click_plan.user_clickstream(records, read_table(spark, sf001, "user_updates")))
+    assert rows_of(spark.read.parquet(paths["user_sessions"]).collect()) == rows_of(sessions.collect())
 
 
-def test_complete_mode_export_sends_only_changed_sessions(spark, sf001, scratch):
+def test_session_documents_replay_to_the_table(spark, sf001, scratch):
     from staylens.streaming.clicks import clickstream_tables
 
     records = read_table(spark, sf001, "clickstream")
     updates = read_table(spark, sf001, "user_updates")
-    users = click_plan.current_users(updates)
     codes = click_plan.current_codes(read_table(spark, sf001, "status_codes"))
     src = f"{scratch}/clicks"
-    first = records.where("partition = 0")
-    _drop_file(first, scratch, src, "a")
-    _drop_file(records.where("partition <> 0"), scratch, src, "b")
-    paths = clickstream_tables(spark, src, users, codes, f"{scratch}/work", tables=False, max_files_per_trigger=1)
-    docs = spark.read.text(paths["export/user_sessions"]).select(
-        "batch_id",
-        F.get_json_object("value", "$.username").alias("username"),
-        F.get_json_object("value", "$.EVENT_TS").cast("bigint").alias("ms"),
-        F.get_json_object("value", "$.events").cast("bigint").alias("events"),
-    )
-
-    def sessions(clicks):
-        rows = click_plan.user_sessions(click_plan.user_clickstream(clicks, updates))
-        return {(r.username, int(r.event_ts.timestamp() * 1000), r.events) for r in rows.collect()}
-
-    before, after = sessions(first), sessions(records)
-    sent = {b: {(r.username, r.ms, r.events) for r in docs.where(F.col("batch_id") == b).collect()} for b in (0, 1)}
-    assert sent[0] == before
-    assert sent[1] == after - before
+    for partition in range(3):
+        _drop_file(records.where(F.col("partition") % 3 == partition), scratch, src, f"{partition}")
+    paths = clickstream_tables(spark, src, click_plan.current_users(updates), codes, f"{scratch}/work", tables=False, max_files_per_trigger=1)
+    replayed = {}
+    for row in spark.read.text(paths["export/user_sessions"]).orderBy("batch_id").collect():
+        document = json.loads(row["value"])
+        replayed[document["username"], document["EVENT_TS"]] = document["events"]
+    final = click_plan.user_sessions(click_plan.user_clickstream(records, updates)).collect()
+    assert None in replayed.values()
+    assert {key: events for key, events in replayed.items() if events is not None} == {(row["username"], int(row["event_ts"].timestamp() * 1000)): row["events"] for row in final}
+
+
+def test_a_micro_batch_writes_only_the_sessions_of_its_users(spark, scratch):
+    # Made up: (user, seconds) of clicks in three arrivals; the last one joins two sessions of one user.
+    arrivals = [[("ann", 0), ("ann", 30), ("ann", 61), ("ann", 200), ("bob", 5)], [("bob", 36), ("bob", 400)], [("ann", 45), ("ann", 90)]]
+    sessions = [{("ann", 30, 2), ("ann", 61, 1), ("ann", 200, 1), ("bob", 5, 1)}, {("bob", 36, 1), ("bob", 400, 1)}, {("ann", 30, None), ("ann", 61, None), ("ann", 90, 5)}]
+    for batch_id, (clicks, expected) in enumerate(zip(arrivals, sessions, strict=True)):
+        _drop_file(spark.createDataFrame(clicks, "username string, at long").selectExpr("username", "timestamp_seconds(at) AS event_ts"), scratch, f"{scratch}/in", f"{batch_id}")
+        table = run_changelog_tables(session_changes(parquet_stream(spark, f"{scratch}/in")), f"{scratch}/work", SESSION_KEYS, {"t": present})["t"]
+        written = spark.read.parquet(f"{scratch}/work/changes/batch_id={batch_id}").selectExpr("username", "unix_seconds(event_ts)", "events")
+        assert {tuple(row) for row in written.collect()} == expected
+    final = {tuple(row) for row in spark.read.parquet(table).selectExpr("username", "unix_seconds(event_ts)", "events").collect()}
+    assert final == {("ann", 90, 5), ("ann", 200, 1), ("bob", 5, 1), ("bob", 36, 1), ("bob", 400, 1)}
 
 
 def test_a_replayed_compaction_rewrites_its_state_from_the_older_one(spark, scratch):
