@@ -130,8 +130,9 @@ class Page:
         self.counts: dict[str, int] = {}
         self.text: list[str] = []
         self.linked = 0
-        at = 0
-        while tag := TAG.search(html, at):
+        # No tag ends behind the last ">", and what was looked for once in vain isn't looked for again.
+        at, last, never_closed = 0, html.rfind(">") + 1, set()
+        while tag := TAG.search(html, at, last):
             self.say(html[at : tag.start()])
             at = tag.end()
             name = (tag[2] or "").lower()
@@ -141,11 +142,13 @@ class Page:
             elif tag[1]:
                 self.end(name)
             elif name in RAW:
-                close = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                close = None if name in never_closed else re.compile(rf"</{name}\s*>", re.I).search(html, at)
+                if not close:
+                    never_closed.add(name)
                 at = close.end() if close else len(html) if name in ("script", "style") else at
             elif name:
                 self.start(name, tag[3], tag.start())
-        self.say(html[at:])
+        self.say(html[at:].partition("<!--")[0])
         self.flush()
 
     def say(self, text: str) -> None:

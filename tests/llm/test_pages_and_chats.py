@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,3 +99,10 @@ def test_control_strings_come_back_unchanged(spark):
     assert found[1]["trained"] == "".join(text or "" for text in texts)
     assert [tuple(turn) for turn in found[2]["turns"]] == [("", "x"), ("", "x")]
     assert chat_format.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+@pytest.mark.parametrize("html", ["<a" * 200_000, "x > y" + "<a" * 200_000, "<textarea>" * 50_000, "<p>" * 50_000, "text <!-- " * 50_000])
+def test_pages_of_unclosed_tags_take_linear_time(html):
+    began = time.process_time()
+    pages.Page(html)
+    assert time.process_time() - began < 5
