@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -60,6 +61,42 @@ WITH RECURSIVE merging(piece, step, tokens) AS (
 SELECT arg_max(tokens, step) AS tokens FROM merging GROUP BY piece ORDER BY piece
 """
 
+# The same result in fewer steps, for pieces of LONG bytes or more: a step contracts all places of the lowest-ranked pair
+# that don't overlap, unless one of them would form a pair of lower rank, which has to be merged before the next place.
+LONG = 200
+MERGE_LONG_SQL = """
+WITH RECURSIVE merging(piece, step, tokens) AS (
+    SELECT piece, 0, tokens FROM pieces
+    UNION ALL
+    (WITH lowest AS (
+        SELECT piece, any_value(rank) AS merged, list(pos ORDER BY pos) AS spots
+        FROM (
+            SELECT *, pos - min(pos) OVER (PARTITION BY piece, run) AS place
+            FROM (SELECT *, pos - row_number() OVER (PARTITION BY piece ORDER BY pos) AS run
+                  FROM (SELECT piece, min(rank) AS rank, unnest(arg_min(spots, rank)) AS pos
+                        FROM (SELECT piece, rank, list(pos) AS spots
+                              FROM (SELECT piece, pos, tokens[pos]::BIGINT << 32 | tokens[pos + 1] AS pair
+                                    FROM (SELECT *, unnest(range(1, len(tokens))) AS pos FROM merging))
+                              JOIN merges USING (pair)
+                              GROUP BY piece, rank)
+                        GROUP BY piece)))
+        WHERE place % 2 = 0
+        GROUP BY piece
+    ), chosen AS (
+        SELECT piece, merged, unnest(CASE WHEN
+            list_has_any(lower_after, list_select(tokens, list_transform(spots, lambda spot: spot - 1)))
+            OR list_has_any(lower_before, list_select(tokens, list_transform(spots, lambda spot: spot + 2)))
+            OR list_contains(lower_before, merged) THEN spots[1:1] ELSE spots END) AS pos
+        FROM merging JOIN lowest USING (piece) LEFT JOIN lower USING (merged)
+    )
+    SELECT piece, step + 1, list(coalesce(merged, token) ORDER BY pos)
+    FROM (SELECT piece, step, unnest(tokens) AS token, unnest(range(1, len(tokens) + 1)) AS pos FROM merging SEMI JOIN lowest USING (piece))
+    LEFT JOIN chosen USING (piece, pos) ANTI JOIN (SELECT piece, pos + 1 AS pos FROM chosen) USING (piece, pos)
+    GROUP BY piece, step)
+)
+SELECT arg_max(tokens, step) AS tokens FROM merging GROUP BY piece ORDER BY piece
+"""
+
 DECODE_SQL = """
 SELECT unhex(string_agg(bytes, '' ORDER BY pos)) AS bytes
 FROM (SELECT run, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos FROM runs)
@@ -103,10 +140,23 @@ class BytePairs:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "128MB"})
+        self.beside = np.zeros((256, 256), bool)
+        for token in ranks:
+            self.beside[[*token[:-1]], [*token[1:]]] = True
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "128MB", "temp_directory": ""})
         merges = pa.table({"pair": [p for p, _ in halves], "rank": [r for _, r in halves]})
+        # Few tokens can form a pair that ranks below them: with these tokens after or before them.
+        lower = defaultdict(lambda: ([], []))
+        for pair, rank in halves:
+            first, second = pair >> 32, pair & 0xFFFFFFFF
+            if rank < first:
+                lower[first][0].append(second)
+            if rank < second:
+                lower[second][1].append(first)
+        limits = pa.table({"merged": [*lower], "lower_before": [before for before, _ in lower.values()], "lower_after": [after for _, after in lower.values()]})
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "bytes": [token.hex() for token in ranks]})
         self.db.register("given", merges).execute("CREATE TABLE merges AS FROM given").unregister("given")
+        self.db.register("given", limits).execute("CREATE TABLE lower AS FROM given").unregister("given")
         self.db.register("given", vocabulary).execute("CREATE TABLE vocabulary AS FROM given").unregister("given")
         self.pattern = regex.compile(SPLIT_PATTERN)
         self.parts, self.pieces, self.runs = Memo(pa.string(), TOKENS, remembered), Memo(pa.string(), TOKENS, remembered), Memo(pa.binary(), pa.binary(), remembered)
@@ -119,13 +169,33 @@ class BytePairs:
 
     def merge(self, pieces: pa.Array) -> pa.Array:
         """Token ids of each (distinct, non-empty) piece."""
+        pieces = pieces.cast(pa.binary())
+        long = pc.greater_equal(pc.binary_length(pieces), LONG).to_numpy(zero_copy_only=False)
+        if not long.any():
+            return self.run(MERGE_SQL, pieces)
+        # No token ever spans two bytes that stand side by side in none. Long pieces are cut there, and equal parts merged once.
+        whole = pieces.filter(pa.array(long))
+        data, ends = np.frombuffer(whole.buffers()[2], np.uint8)[: offsets_of(whole)[-1]], offsets_of(whole)
+        apart = np.append(True, ~self.beside[data[:-1], data[1:]])
+        apart[ends[:-1]] = True
+        cuts = np.append(np.flatnonzero(apart), len(data)).astype(np.int32)
+        parts = pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)]).dictionary_encode()
+        short = pc.less(pc.binary_length(parts.dictionary), LONG)
+        order = np.argsort(~short.to_numpy(zero_copy_only=False), kind="stable")
+        found = pa.concat_arrays([self.run(MERGE_SQL, parts.dictionary.filter(short)), self.run(MERGE_LONG_SQL, parts.dictionary.filter(pc.invert(short)))])
+        merged = joined(found.take(pa.array(np.argsort(order))).take(parts.indices), np.searchsorted(cuts, ends))
+        places = np.where(long, len(pieces) - long.sum() + np.cumsum(long) - 1, np.cumsum(~long) - 1)
+        return pa.concat_arrays([self.run(MERGE_SQL, pieces.filter(pa.array(~long))), merged]).take(pa.array(places))
+
+    def run(self, sql: str, pieces: pa.Array) -> pa.Array:
+        """Token ids of the pieces, by one of the merge queries."""
         found = []
         for start in range(0, len(pieces), PIECES_PER_QUERY):
             part = pieces.slice(start, PIECES_PER_QUERY)
             offsets = offsets_of(part)
             data = np.frombuffer(part.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
             tokens = pa.ListArray.from_arrays(offsets - offsets[0], pa.array(self.byte_tokens[data]))
-            found.append(self.query(MERGE_SQL, "pieces", pa.table({"piece": np.arange(len(part)), "tokens": tokens})).cast(TOKENS))
+            found.append(self.query(sql, "pieces", pa.table({"piece": np.arange(len(part)), "tokens": tokens})).cast(TOKENS))
         return pa.concat_arrays(found) if found else pa.array([], TOKENS)
 
     def split(self, parts: pa.Array) -> pa.Array:
