@@ -7,8 +7,8 @@ of theirs of average content, so that length neither favours nor condemns.
 Adding Gumbel noise to every weight and taking the k largest sums draws k
 documents without replacement, each in proportion to its weight.
 
-k is the number of documents that are about as likely under the target model
-or likelier, so it follows the data.
+Unless the caller chooses k, it is the number of documents that are about as
+likely under the target model or likelier, so it follows the data.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from staylens.workspace import materialize
 
 BUCKETS = 1 << 16
 
-# Labelled documents that the target model is counted on, at most. The other model is counted on all text.
+# Labelled documents that the target model is counted on, at most, unless the caller says otherwise. The other model is counted on all text.
 TARGET_ROWS = 20_000
 
 # Occurrences by which a bucket must outweigh chance before its ratio moves away from one.
@@ -59,8 +59,8 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([rows, rows[1:][inside]]), (np.concatenate([tokens, pairs[inside]]) % np.uint64(BUCKETS)).astype(np.int64)
 
 
-def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
-    """Log ratio of the two models for each bucket; ``target`` (doc_id) names the target documents in ``docs``.
+def log_ratios(docs: DataFrame, target: DataFrame, target_rows: int = TARGET_ROWS) -> np.ndarray:
+    """Log ratio of the two models for each bucket; ``target`` (doc_id) names the target documents in ``docs``, of which ``target_rows`` count at most.
 
     Buckets with little evidence stay near 0. So do all of them when there
     is no target document.
@@ -82,7 +82,7 @@ def log_ratios(docs: DataFrame, target: DataFrame) -> np.ndarray:
             yield flags[start : start + len(part)]
             start += len(part)
 
-    named = F.broadcast(target.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_ROWS).select(F.col("doc_id").alias("target_id")).distinct())
+    named = F.broadcast(target.orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows).select(F.col("doc_id").alias("target_id")).distinct())
     marked = docs.select("doc_id", "text").join(named, F.col("doc_id") == F.col("target_id"), "left").select("text", F.col("target_id").isNotNull())
     counted = marked.mapInArrow(count, "bucket long, everywhere long, in_target long").groupBy("bucket").agg(F.sum("everywhere"), F.sum("in_target"))
     everywhere, in_target = np.zeros(BUCKETS), np.zeros(BUCKETS)
@@ -114,10 +114,12 @@ def gumbel(seed: int) -> Column:
 
 
 def kth_largest(rows: DataFrame, column: str, k: int) -> float:
-    """The ``k``-th largest value of ``column``, found by counting in ever narrower bins; infinity for k = 0."""
-    if k <= 0:
+    """The ``k``-th largest value of ``column``, found by counting in ever narrower bins; infinity for k = 0, the least value where there are fewer."""
+    low, high, total = rows.agg(F.min(column), F.max(column), F.count(column)).first()
+    if k <= 0 or not total:
         return float("inf")
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if k >= total:
+        return low
     while low < high:
         place = F.floor((F.col(column) - low) / (high - low) * 1000)
         bins = rows.where(F.col(column).between(low, high)).groupBy(place.alias("bin")).agg(F.count("*").alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
@@ -129,21 +131,23 @@ def kth_largest(rows: DataFrame, column: str, k: int) -> float:
     return low
 
 
-def resample(docs: DataFrame, target: DataFrame, seed: int = 0) -> tuple[DataFrame, np.ndarray, float]:
+def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, target_rows: int = TARGET_ROWS) -> tuple[DataFrame, np.ndarray, float]:
     """((doc_id, log_weight, score) of every row, the models' log ratios, and the least score that is drawn).
 
     Rows that tie with the last one drawn are drawn too, so repeated rows
-    share their fate.
+    share their fate. With ``k`` at or above the number of rows all are drawn.
     """
-    ratios = log_ratios(docs, target)
+    ratios = log_ratios(docs, target, target_rows)
     weighed = docs.select("doc_id", log_weight(F.col("text"), ratios).alias("log_weight"))
     scored = materialize(weighed.withColumn("score", F.col("log_weight") + gumbel(seed)))
-    return scored, ratios, kth_largest(scored, "score", scored.where(F.col("log_weight") >= RESEMBLES).count())
+    if k is None:
+        k = scored.where(F.col("log_weight") >= RESEMBLES).count()
+    return scored, ratios, kth_largest(scored, "score", k)
 
 
-def resampled(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def resampled(docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, target_rows: int = TARGET_ROWS) -> DataFrame:
     """The rows of ``docs`` that are drawn, with their columns unchanged; ``labels`` (doc_id, quality) names good texts by a 1."""
-    _, ratios, least = resample(docs, labels.where("quality = 1"), seed)
+    _, ratios, least = resample(docs, labels.where("quality = 1"), k, seed, target_rows)
     return docs.where(log_weight(F.col("text"), ratios) + gumbel(seed) >= least)
 
 

@@ -25,7 +25,7 @@ from staylens.sources.tables import read_table
 
 BUCKETS = 1 << 20
 
-# Documents the classifier is fitted on, at most: toxic examples, and unlabelled texts.
+# Documents the classifier is fitted on, at most, unless the caller says otherwise: toxic examples, and unlabelled texts.
 TOXIC_ROWS = 4_000
 UNLABELLED_ROWS = 8_000
 
@@ -96,8 +96,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit the classifier on a bounded sample: toxic examples by ``labels`` (doc_id, toxic), unlabelled ones from ``docs``.
+def train(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> Model:
+    """Fit the classifier on at most ``toxic_rows`` toxic examples by ``labels`` (doc_id, toxic) and ``unlabelled_rows`` texts of ``docs``.
 
     The class prior is the toxic share among the labels. Only rows outside
     the held-out fifth count. Without any toxic example nothing is toxic.
@@ -110,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     def drawn(rows: DataFrame, most: int, toxic: bool) -> DataFrame:
         return rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select(F.col("doc_id").alias("drawn_id"), F.lit(toxic).alias("is_toxic"))
 
-    sample = drawn(known.where("toxic = 1"), TOXIC_ROWS, True).union(drawn(docs.where(~held_out(F.col("doc_id"))), UNLABELLED_ROWS, False))
+    sample = drawn(known.where("toxic = 1"), toxic_rows, True).union(drawn(docs.where(~held_out(F.col("doc_id"))), unlabelled_rows, False))
 
     @F.arrow_udf("array<int>")
     def present(texts: pa.Array) -> pa.Array:
@@ -157,9 +157,9 @@ def toxicity(text: Column, model: Model) -> Column:
     return score(text)
 
 
-def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def without_toxic(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> DataFrame:
     """Rows of ``docs`` that score below one half, with their columns unchanged."""
-    return docs.where(toxicity(F.col("text"), train(docs, labels)) < 0.5)
+    return docs.where(toxicity(F.col("text"), train(docs, labels, toxic_rows, unlabelled_rows)) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
