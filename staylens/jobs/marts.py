@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.plans import marts
 from staylens.sources.files import save_table
@@ -35,6 +38,26 @@ def long_stay_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persist(spark, plan, "long_stay_weather")
 
 
+def hotel_marts(spark: SparkSession, data_dir: str, schema: str = "datalake") -> DataFrame:
+    """Land both inputs in ``schema``, build the four marts from the landed tables, save them there too, and count every table's rows.
+
+    A later run replaces these six tables and no others.
+    """
+    work = run_dir(spark, "hotel_marts")
+    saved = lambda name, df: save_table(df, name, f"{work}/{name}", schema=schema)
+    weather, bookings = (saved(name, read_table(spark, data_dir, name)) for name in ("hotel_weather", "bookings"))
+    tables = {
+        "hotel_weather": weather,
+        "bookings": bookings,
+        "hottest_hotels": saved("hottest_hotels", marts.hottest_hotels(weather)),
+        "temperature_swing": saved("temperature_swing", marts.temperature_swing(weather)),
+        "busiest_hotels": saved("busiest_hotels", marts.busiest_hotels(bookings)),
+        "long_stay_weather": saved("long_stay_weather", marts.long_stay_weather(bookings, weather)),
+    }
+    counts = [table.select(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, table in tables.items()]
+    return reduce(DataFrame.union, counts)
+
+
 def booking_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest check-in and latest check-out over all bookings."""
     return marts.booking_date_bounds(read_table(spark, data_dir, "bookings"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staylens.plans import summaries
 from staylens.plans import weather as plan
 from staylens.sources.tables import read_table, table_path
 from staylens.streaming.weather import city_weather_stream as run_city_weather_stream
@@ -42,3 +44,12 @@ def top_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_hotel_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct hotel names per city and day."""
     return plan.city_hotel_count_approx(read_table(spark, data_dir, "hotel_weather"))
+
+
+def country_month_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct hotel names per country and month, from stored daily sketches; the newest day is added to the others."""
+    store, weather = f"{run_dir(spark, 'country_month_hotels')}/days", read_table(spark, data_dir, "hotel_weather")
+    newest = weather.agg(F.max("wthr_date")).first()[0]
+    summaries.add_days(weather.where(~F.col("wthr_date").eqNullSafe(newest)), store)
+    summaries.add_days(weather.where(F.col("wthr_date").eqNullSafe(newest)), store)
+    return summaries.country_months(spark.read.schema("country string, names binary, day date").parquet(store))

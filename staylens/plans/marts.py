@@ -222,3 +222,9 @@ SELECT id, CAST(year(ms) AS VARCHAR) || '-' || CAST(month(ms) AS VARCHAR) AS m,
        day(last_day(ms)) - days_with_reading AS missing_days
 FROM m
 """
+
+HOTEL_MARTS_SQL = f"""
+SELECT 'hotel_weather' AS table_name, count(*) AS rows FROM hotel_weather UNION ALL SELECT 'bookings', count(*) FROM bookings
+UNION ALL SELECT 'hottest_hotels', count(*) FROM ({HOTTEST_HOTELS_SQL}) UNION ALL SELECT 'temperature_swing', count(*) FROM ({TEMPERATURE_SWING_SQL})
+UNION ALL SELECT 'busiest_hotels', count(*) FROM ({BUSIEST_HOTELS_SQL}) UNION ALL SELECT 'long_stay_weather', count(*) FROM ({LONG_STAY_WEATHER_SQL})
+"""

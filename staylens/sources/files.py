@@ -109,20 +109,19 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partiti
     writer.parquet(path)
 
 
-def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
-    """Save ``df`` as table ``name`` of the library's own schema and return the table as now stored.
+def save_table(df: DataFrame, name: str, path: str | None = None, mode: str = "overwrite", fmt: str = "parquet", schema: str = TABLE_SCHEMA) -> DataFrame:
+    """Save ``df`` as table ``name`` of ``schema`` (made if missing) and return the table as now stored.
 
     With ``path`` the table's files live there (an external table on shared
     storage); otherwise in the session's warehouse folder.  Reading the
     table back cuts the lineage: later steps start from the written files.
     """
-    create_schema(df.sparkSession, TABLE_SCHEMA)
-    name = f"{TABLE_SCHEMA}.{name}"
+    create_schema(df.sparkSession, schema)
     writer = df.write.mode(mode).format(fmt)
     if path:
         writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+    writer.saveAsTable(f"{schema}.{name}")
+    return df.sparkSession.table(f"{schema}.{name}")
 
 
 def replace_path(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

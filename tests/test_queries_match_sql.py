@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from staylens.jobs import bookings as booking_jobs
 from staylens.jobs import clicks as click_jobs
@@ -16,6 +17,7 @@ from staylens.plans import geo as geo_sql
 from staylens.plans import marts as mart_sql
 from staylens.plans import weather as weather_sql
 from staylens.plans import wine as wine_sql
+from staylens.plans.summaries import add_days, country_months
 from tests.conftest import duck_rows, rows_of
 
 CASES = {
@@ -23,6 +25,7 @@ CASES = {
     "hottest_hotels": (mart_jobs.hottest_hotels, mart_sql.HOTTEST_HOTELS_SQL),
     "temperature_swing": (mart_jobs.temperature_swing, mart_sql.TEMPERATURE_SWING_SQL),
     "long_stay_weather": (mart_jobs.long_stay_weather, mart_sql.LONG_STAY_WEATHER_SQL),
+    "hotel_marts": (mart_jobs.hotel_marts, mart_sql.HOTEL_MARTS_SQL),
     "booking_date_bounds": (mart_jobs.booking_date_bounds, mart_sql.BOOKING_DATE_BOUNDS_SQL),
     "booking_month_spine": (mart_jobs.booking_month_spine, mart_sql.BOOKING_MONTH_SPINE_SQL),
     "stay_months": (mart_jobs.stay_months, mart_sql.STAY_MONTHS_SQL),
@@ -57,6 +60,7 @@ CASES = {
     "hotel_geohash": (geo_jobs.hotel_geohash, geo_sql.HOTEL_GEOHASH_SQL),
     "weather_geohash": (geo_jobs.weather_geohash, geo_sql.WEATHER_GEOHASH_SQL),
     "geohash_cell_summary": (geo_jobs.geohash_cell_summary, geo_sql.GEOHASH_CELL_SUMMARY_SQL),
+    "hotel_daily_weather": (geo_jobs.hotel_daily_weather, geo_sql.HOTEL_DAILY_WEATHER_SQL),
     "booking_mask": (booking_jobs.booking_mask, booking_sql.BOOKING_MASK_SQL),
     "booking_dates": (booking_jobs.booking_dates, booking_sql.BOOKING_DATES_SQL),
     "booking_conform": (booking_jobs.booking_conform, booking_sql.BOOKING_CONFORM_SQL),
@@ -88,8 +92,6 @@ def test_matches_sql_odd_rows(spark, odd, name):
 
 
 def test_approximate_hotel_counts_stay_within_bound(spark, data_root):
-    from pyspark.sql import functions as F
-
     from staylens.plans.weather import city_daily_stats
 
     data = f"{data_root}/sf0.1"
@@ -102,3 +104,19 @@ def test_approximate_hotel_counts_stay_within_bound(spark, data_root):
         | ((F.col("hotel_count") > 0) & (F.col("hotel_count_approx") < 1))
     )
     assert bad.count() == 0
+
+
+def test_country_months_come_from_stored_days(spark, data_root, scratch):
+    weather = spark.read.parquet(f"{data_root}/sf0.1/hotel_weather.parquet")
+    month = F.trunc(F.to_date("wthr_date"), "month").alias("month")
+    exact = {tuple(row)[:2]: row["names"] for row in weather.groupBy("country", month).agg(F.count_distinct("name").alias("names")).collect()}
+    found = {tuple(row)[:2]: row["hotels_approx"] for row in weather_jobs.country_month_hotels(spark, f"{data_root}/sf0.1").collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[key] - names) <= max(1, 0.1 * names) for key, names in exact.items())
+    # Made up: days that come one after another, the second of them twice, and a country without names.
+    rows = [("A", "x", "2025-06-01"), ("A", "y", "2025-06-02"), ("A", "x", "2025-06-02"), ("A", "x", "2025-07-01"), ("B", None, "2025-06-02")]
+    days = spark.createDataFrame(rows, "country string, name string, wthr_date string")
+    for day in ("2025-06-01", "2025-06-02", "2025-06-02", "2025-07-01"):
+        add_days(days.where(F.col("wthr_date") == day), f"{scratch}/days")
+    stored = country_months(spark.read.parquet(f"{scratch}/days")).selectExpr("country", "month(month)", "hotels_approx")
+    assert sorted(tuple(row) for row in stored.collect()) == [("A", 6, 2), ("A", 7, 1), ("B", 6, 0)]
