@@ -10,6 +10,7 @@ from staylens.plans import clicks as plan
 from staylens.sources.tables import read_table, table_path
 from staylens.streaming.changelog import snapshot_table
 from staylens.streaming.clicks import TABLE_KEYS, topic_pipeline
+from staylens.streaming.levels import level_traffic as keep_level_traffic
 from staylens.streaming.sinks import run_changelog_tables
 from staylens.streaming.sources import parquet_stream
 from staylens.workspace import run_dir
@@ -24,9 +25,10 @@ def _windowed(spark: SparkSession, data_dir: str, length_s: int) -> DataFrame:
     return reaching(_records(spark, data_dir), "rowtime", length_s)
 
 
-def _before_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks with user names up to the session gap after the dashboards' range, which shows where its last sessions end."""
-    return plan.user_clickstream(reaching(_records(spark, data_dir), "rowtime", 30, start=None), _users(spark, data_dir))
+def _session_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks with user names of all sessions that end in the dashboards' range, and up to the gap after it, which shows where the last ones end."""
+    records, users = _records(spark, data_dir), _users(spark, data_dir)
+    return plan.user_clickstream(reaching(records, "rowtime", 30, start=plan.open_sessions_since(records, users)), users)
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def user_ip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session dashboard series."""
-    return plan.session_series(plan.user_sessions(_before_end(spark, data_dir)))
+    return plan.session_series(plan.user_sessions(_session_clicks(spark, data_dir)))
 
 
 def page_view_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ def event_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_session_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraping-client dashboard series."""
-    return plan.heavy_session_series(plan.malicious_user_sessions(_before_end(spark, data_dir)))
+    return plan.heavy_session_series(plan.malicious_user_sessions(_session_clicks(spark, data_dir)))
 
 
 def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +156,12 @@ def series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.session_series_summary(session_series(spark, data_dir))
 
 
+def level_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly traffic per membership level, kept by reading clicks and user changes as streams."""
+    topics = [parquet_stream(spark, table_path(data_dir, name)) for name in ("clickstream", "user_updates")]
+    return keep_level_traffic(*topics, run_dir(spark, "level_traffic"))
+
+
 def clickstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three topics as streams into seven windowed tables and export their updates; rows and documents per table."""
     work = run_dir(spark, "clickstream_tables")

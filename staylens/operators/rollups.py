@@ -36,15 +36,13 @@ def in_range(df: DataFrame, ts: str, start: dt.datetime, end: dt.datetime) -> Da
     return df.where((F.col(ts) >= _ts_literal(start)) & (F.col(ts) < _ts_literal(end)))
 
 
-def reaching(records: DataFrame, ts: str, length_s: int, start: dt.datetime | None = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
+def reaching(records: DataFrame, ts: str, length_s: int, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Records that windows of ``length_s`` seconds starting in the range can hold.
 
-    Without ``start`` nothing is cut at the front, as for sessions, which
-    may begin long before the range. The condition is a plain comparison
-    with constants, so it reaches the file scan.
+    The condition is a plain comparison with constants, so it reaches the
+    file scan.
     """
-    kept = records.where(F.col(ts) < _ts_literal(end + dt.timedelta(seconds=length_s)))
-    return kept if start is None else kept.where(F.col(ts) >= _ts_literal(start))
+    return in_range(records, ts, start, end + dt.timedelta(seconds=length_s))
 
 
 def bucket_start(ts: Column, width_s: int) -> Column:

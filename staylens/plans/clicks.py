@@ -153,6 +153,16 @@ def user_ip_activity(user_clicks: DataFrame, watermark: str | None = None) -> Da
     return counts.where(F.col("count") > 1)
 
 
+def traffic_per_level(level_clicks: DataFrame) -> DataFrame:
+    """Clicks, distinct users, errors and bytes per membership level and ``hour``; no level is a level of its own."""
+    return level_clicks.groupBy("level", "hour").agg(
+        F.count("*").alias("clicks"),
+        F.count_distinct("userid").alias("users"),
+        F.count_if(F.col("status") > 400).alias("errors"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"),
+    )
+
+
 def user_sessions(user_clicks: DataFrame, gap_s: int = 30) -> DataFrame:
     """Clicks per username session; ``event_ts`` is the session's last click."""
     src = user_clicks.where(F.col("username").isNotNull()).select("username", "event_ts")
@@ -170,6 +180,28 @@ def malicious_user_sessions(user_clicks: DataFrame, min_kbytes: float = 1024.0,
     return out.where(F.col("kbytes") > min_kbytes)
 
 
+def open_sessions_since(
+    records: DataFrame, user_updates: DataFrame, start: dt.datetime = DEFAULT_START, gap_s: int = 30, step: dt.timedelta = dt.timedelta(hours=1)
+) -> dt.datetime:
+    """A time from which on the clicks hold every session that is still open at ``start`` from its first click.
+
+    Looks back by ``step``, then twice as far each time, until no open
+    session begins at the very edge of what was read. So a range in the
+    middle of a long history costs a look at the hours before it, not at all
+    of them. Sessions per username and address are parts of those per
+    username, so the time holds for them too.
+    """
+    gap = dt.timedelta(seconds=gap_s)
+    while True:
+        since = start - step
+        before = user_clickstream(in_range(records, "rowtime", since, start), user_updates).where("username is not null")
+        sessions = sessionize(before, ["username"], "event_ts", gap_s)
+        at_edge = in_range(in_range(sessions, "session_start", since, since + gap), "session_end", start - gap, start)
+        if at_edge.isEmpty():
+            return since
+        step *= 2
+
+
 def alert_series(alerts: DataFrame, start: dt.datetime = DEFAULT_START, end: dt.datetime = DEFAULT_END) -> DataFrame:
     """Peak alert count per top-ten status in 60 s buckets."""
     return bucket_series(alerts, "event_ts", "errors", F.max, "max_errors", 60, start, end, top=["status"])
@@ -272,6 +304,15 @@ SELECT c.partition, c."offset", c.event_ts, c.userid, m.s.username AS username,
 FROM c LEFT JOIN m ON c.partition = m.partition AND c."offset" = m."offset"
 """
 
+LEVEL_TRAFFIC_SQL = f"""
+WITH c AS ({CLICKS_SQL}),
+m AS (SELECT c.partition, c."offset", arg_max(struct_pack(level := v.level), struct_pack(t := v.rowtime, o := v."offset")) AS s
+      FROM c JOIN user_updates v ON c.userid = v.user_id AND v.rowtime AT TIME ZONE 'UTC' <= c.event_ts GROUP BY 1, 2)
+SELECT m.s.level AS level, date_trunc('hour', c.event_ts) AS event_ts, count(*) AS clicks, count(DISTINCT c.userid) AS users,
+       count(*) FILTER (c.status > 400) AS errors, coalesce(sum(c.bytes), 0)::BIGINT AS bytes
+FROM c LEFT JOIN m ON c.partition = m.partition AND c."offset" = m."offset" GROUP BY 1, 2
+"""
+
 ASOF_ERROR_CODES_SQL = f"""
 WITH c AS ({CLICKS_SQL}),
 v AS (SELECT code, rowtime AT TIME ZONE 'UTC' AS vt, "offset" AS vo, definition FROM status_codes),

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from staylens.jobs import clicks as click_jobs
+from staylens.operators.rollups import in_range
+from staylens.plans import clicks as clicks_plan
 from staylens.plans import geo, marts, wine
 from staylens.sources.tables import read_table
+from tests.conftest import rows_of
 
 
 def _plan(df) -> str:
@@ -46,3 +51,24 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(avg_tmpr_c)]" in plan
     assert "ReadSchema: struct<id:bigint,avg_tmpr_c:double,year:int,month:int>" in plan
+
+
+def test_session_scan_starts_before_the_oldest_open_session(spark):
+    # Made up: user 1 clicks every 20 s for three hours up to the start, user 2 last clicked long before, user 3 begins at the start.
+    start = dt.datetime(2026, 3, 5)
+    clicks = [(1, start - dt.timedelta(seconds=20 * n)) for n in range(-3, 540)] + [(2, start - dt.timedelta(days=2)), (3, start)]
+    rows = [(f'{{"userid": {user}}}', offset, at.isoformat(" ")) for offset, (user, at) in enumerate(clicks)]
+    records = spark.createDataFrame(rows, "value string, offset long, at string").selectExpr("value", "0 as partition", "offset", "timestamp(at) as rowtime")
+    users = spark.range(1, 4).selectExpr(
+        "id as user_id", "id as registered_at", "concat('u', id) as username", "'' as first_name", "'' as last_name", "'' as city", "'' as level", "id as offset"
+    )
+    since = clicks_plan.open_sessions_since(records, users, start)
+    assert since == start - dt.timedelta(hours=4)
+    every = clicks_plan.user_sessions(clicks_plan.user_clickstream(records, users))
+    bounded = clicks_plan.user_sessions(clicks_plan.user_clickstream(in_range(records, "rowtime", since, start + dt.timedelta(days=1)), users))
+    assert rows_of(bounded.collect()) == rows_of(in_range(every, "event_ts", start, start + dt.timedelta(days=1)).collect())
+    assert clicks_plan.open_sessions_since(records.where("offset > 600"), users, start) == start - dt.timedelta(hours=1)
+
+
+def test_session_dashboard_scan_has_a_lower_time_bound(spark, sf001):
+    assert "GreaterThanOrEqual(rowtime," in _plan(click_jobs._session_clicks(spark, sf001))

@@ -41,6 +41,7 @@ CASES = {
     "asof_user_clickstream": (click_jobs.asof_user_clickstream, click_sql.ASOF_USER_CLICKSTREAM_SQL),
     "asof_error_codes": (click_jobs.asof_error_codes, click_sql.ASOF_ERROR_CODES_SQL),
     "events_per_min": (click_jobs.events_per_min, click_sql.EVENTS_PER_MIN_SQL),
+    "level_traffic": (click_jobs.level_traffic, click_sql.LEVEL_TRAFFIC_SQL),
     "pages_per_min": (click_jobs.pages_per_min, click_sql.PAGES_PER_MIN_SQL),
     "user_sessions": (click_jobs.user_sessions, click_sql.USER_SESSIONS_SQL),
     "error_alerts": (click_jobs.error_alerts, click_sql.ERROR_ALERTS_SQL),

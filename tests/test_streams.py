@@ -17,6 +17,7 @@ from staylens.plans import weather as weather_plan
 from staylens.sources.tables import read_table
 from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
+from staylens.streaming.levels import keep_asof_hours, level_traffic, newest_hours
 from staylens.streaming.sessions import SESSION_KEYS, present, session_changes
 from staylens.streaming.sinks import changed_rows, compact, latest_version, run_changelog_tables, run_to_tables
 from staylens.streaming.sources import parquet_stream
@@ -227,3 +228,38 @@ def test_click_pipeline_keeps_tables_and_exports_their_updates(spark, data_root)
     assert len(rows) == 7
     assert all(row["documents"] >= row["rows"] for row in rows.values())
     assert rows["events_per_min"]["rows"] == click_jobs.events_per_min(spark, f"{data_root}/sf0.001").count()
+
+
+def test_late_clicks_and_late_user_changes_correct_reported_hours(spark, sf001, scratch):
+    clicks, users = read_table(spark, sf001, "clickstream"), read_table(spark, sf001, "user_updates")
+    # Later user changes come first, and clicks of all hours in both deliveries.
+    parts = [(clicks.where("partition = 0"), users.where("offset % 2 = 1")), (clicks.where("partition > 0"), users.where("offset % 2 = 0"))]
+    columns = [*click_plan.CLICK_COLUMNS]
+    for number, (some_clicks, some_users) in enumerate(parts):
+        _drop_file(some_clicks, scratch, f"{scratch}/clicks", f"c{number}")
+        _drop_file(some_users, scratch, f"{scratch}/users", f"u{number}")
+        streams = parquet_stream(spark, f"{scratch}/clicks", clicks.schema), parquet_stream(spark, f"{scratch}/users", users.schema)
+        traffic = level_traffic(*streams, f"{scratch}/levels")
+        keep_asof_hours(*streams, ["username", "city"], f"{scratch}/joined", lambda joined: joined)
+    expected = click_plan.asof_user_clickstream(clicks, users)
+    assert rows_of(newest_hours(spark, f"{scratch}/joined").select(*columns).collect()) == rows_of(expected.collect())
+    at_once = click_jobs.level_traffic(spark, sf001)
+    assert rows_of(traffic.collect()) == rows_of(at_once.collect())
+
+
+def test_late_user_change_touches_only_hours_it_applies_to(spark, scratch):
+    # Made up: two users click in two hours each; then one change arrives late.
+    value = '{"userid": %d, "status": "200", "bytes": "7"}'
+    rows = [("k", value % user, 0, 10 * user + hour, f"2026-03-02 0{hour}:30:00") for user in (1, 2) for hour in (1, 2)]
+    clicks = spark.createDataFrame(rows, "key string, value string, partition int, offset long, t string").selectExpr("key", "value", "partition", "offset", "timestamp(t) as rowtime")
+    users = spark.sql("select 1L as user_id, 'Gold' as level, timestamp'2026-03-02 02:00:00' as rowtime, 5L as offset")
+    _drop_file(clicks, scratch, f"{scratch}/clicks", "a")
+    _drop_file(users.limit(0), scratch, f"{scratch}/users", "none")
+    for late in (False, True):
+        if late:
+            _drop_file(users, scratch, f"{scratch}/users", "late")
+        streams = parquet_stream(spark, f"{scratch}/clicks", clicks.schema), parquet_stream(spark, f"{scratch}/users", users.schema)
+        found = level_traffic(*streams, f"{scratch}/levels").selectExpr("level", "hour(event_ts)", "clicks", "users", "errors", "bytes")
+        second = [("Gold", 2, 1, 1, 0, 7), (None, 2, 1, 1, 0, 7)] if late else [(None, 2, 2, 2, 0, 14)]
+        assert rows_of(found.collect()) == rows_of([(None, 1, 2, 2, 0, 14), *second])
+    assert {row[0].hour for row in spark.read.parquet(f"{scratch}/levels/hours/batch_id=1").select("hour").collect()} == {2}
