@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.plans import marts
+from staylens.plans import marts, occupancy
 from staylens.sources.files import save_table
 from staylens.sources.tables import read_table
 from staylens.workspace import run_dir
@@ -87,3 +87,13 @@ def long_stay_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without a reading per hotel and month."""
     return marts.hotel_reading_gaps(read_table(spark, data_dir, "hotel_weather"))
+
+
+def hotel_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied rooms and guests per hotel and night, to plan staff and prices."""
+    return occupancy.hotel_occupancy(read_table(spark, data_dir, "bookings"))
+
+
+def occupancy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected rooms per hotel for the three months after the cut-off, from the bookings made before it."""
+    return occupancy.occupancy_forecast(read_table(spark, data_dir, "bookings"))

@@ -40,6 +40,23 @@ def latest_by_key(
     return snap
 
 
+def changed_versions(changelog: DataFrame, key: str, ts: str, values: Sequence[str], slice_s: int = 86_400) -> DataFrame:
+    """Versions that differ in some value from the version before them; NULL equals NULL.
+
+    Times must be unique per key. As in ``version_intervals``, versions are
+    compared within (key, time slice), and the last one of a slice is
+    carried on to the key's next slice.
+    """
+    sliced = changelog.select(
+        key, ts, F.struct(*values).alias("_version"), F.floor(F.unix_micros(ts) / F.lit(slice_s * 1_000_000)).alias("_slice")
+    )
+    before = F.lag("_version").over(Window.partitionBy(key, "_slice").orderBy(ts))
+    lasts = sliced.groupBy(key, "_slice").agg(F.max_by("_version", ts).alias("_last"))
+    carried = lasts.select(key, "_slice", F.lag("_last").over(Window.partitionBy(key).orderBy("_slice")).alias("_carried"))
+    compared = sliced.withColumn("_before", before).join(carried, [key, "_slice"])
+    return compared.where(~F.col("_version").eqNullSafe(F.coalesce("_before", "_carried"))).select(key, ts, "_version.*")
+
+
 def version_intervals(
     changelog: DataFrame,
     key: str,

@@ -9,12 +9,15 @@ from staylens.jobs import bookings as booking_jobs
 from staylens.jobs import clicks as click_jobs
 from staylens.jobs import geo as geo_jobs
 from staylens.jobs import marts as mart_jobs
+from staylens.jobs import visitors as visitor_jobs
 from staylens.jobs import weather as weather_jobs
 from staylens.jobs import wine as wine_jobs
 from staylens.plans import bookings as booking_sql
 from staylens.plans import clicks as click_sql
 from staylens.plans import geo as geo_sql
 from staylens.plans import marts as mart_sql
+from staylens.plans import occupancy as occupancy_sql
+from staylens.plans import visitors as visitor_sql
 from staylens.plans import weather as weather_sql
 from staylens.plans import wine as wine_sql
 from staylens.plans.summaries import add_days, country_months
@@ -32,6 +35,12 @@ CASES = {
     "hotel_month_visits": (mart_jobs.hotel_month_visits, mart_sql.HOTEL_MONTH_VISITS_SQL),
     "long_stay_readings": (mart_jobs.long_stay_readings, mart_sql.LONG_STAY_READINGS_SQL),
     "hotel_reading_gaps": (mart_jobs.hotel_reading_gaps, mart_sql.HOTEL_READING_GAPS_SQL),
+    "hotel_occupancy": (mart_jobs.hotel_occupancy, occupancy_sql.HOTEL_OCCUPANCY_SQL),
+    "occupancy_forecast": (mart_jobs.occupancy_forecast, occupancy_sql.OCCUPANCY_FORECAST_SQL),
+    "platinum_page_errors": (visitor_jobs.platinum_page_errors, visitor_sql.MEMBER_PAGE_ERRORS_SQL),
+    "page_transitions": (visitor_jobs.page_transitions, visitor_sql.PAGE_TRANSITIONS_SQL),
+    "linked_accounts": (visitor_jobs.linked_accounts, visitor_sql.LINKED_ACCOUNTS_SQL),
+    "user_history": (visitor_jobs.user_history, visitor_sql.USER_HISTORY_SQL),
     "click_lateness": (click_jobs.click_lateness, click_sql.CLICK_LATENESS_SQL),
     "click_decode": (click_jobs.click_decode, click_sql.DECODED_CLICKS_SQL),
     "latest_web_users": (click_jobs.latest_web_users, click_sql.CURRENT_USERS_SQL),
@@ -60,6 +69,7 @@ CASES = {
     "fill_coordinates": (geo_jobs.fill_coordinates, geo_sql.FILL_COORDINATES_SQL),
     "hotel_geohash": (geo_jobs.hotel_geohash, geo_sql.HOTEL_GEOHASH_SQL),
     "weather_geohash": (geo_jobs.weather_geohash, geo_sql.WEATHER_GEOHASH_SQL),
+    "nearest_weather": (geo_jobs.nearest_weather, geo_sql.NEAREST_WEATHER_SQL),
     "geohash_cell_summary": (geo_jobs.geohash_cell_summary, geo_sql.GEOHASH_CELL_SUMMARY_SQL),
     "hotel_daily_weather": (geo_jobs.hotel_daily_weather, geo_sql.HOTEL_DAILY_WEATHER_SQL),
     "booking_mask": (booking_jobs.booking_mask, booking_sql.BOOKING_MASK_SQL),
