@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.jobs import bookings as booking_jobs
 from staylens.jobs import clicks as click_jobs
+from staylens.jobs import erasure as erasure_jobs
 from staylens.jobs import geo as geo_jobs
 from staylens.jobs import marts as mart_jobs
 from staylens.jobs import visitors as visitor_jobs
@@ -41,6 +42,7 @@ CASES = {
     "page_transitions": (visitor_jobs.page_transitions, visitor_sql.PAGE_TRANSITIONS_SQL),
     "linked_accounts": (visitor_jobs.linked_accounts, visitor_sql.LINKED_ACCOUNTS_SQL),
     "user_history": (visitor_jobs.user_history, visitor_sql.USER_HISTORY_SQL),
+    "erase_deleted_users": (erasure_jobs.erase_deleted_users, erasure_jobs.ERASED_ROWS_SQL),
     "click_lateness": (click_jobs.click_lateness, click_sql.CLICK_LATENESS_SQL),
     "click_decode": (click_jobs.click_decode, click_sql.DECODED_CLICKS_SQL),
     "latest_web_users": (click_jobs.latest_web_users, click_sql.CURRENT_USERS_SQL),
