@@ -58,6 +58,20 @@ def test_nearest_weather_ignores_the_date_line(spark):
     assert rows_of(found.collect()) == [("1", "d1", 22.0, 6.0), ("1", "d2", 33.0, 2.0)]
 
 
+def test_nearest_weather_compares_few_of_many_dense_points(spark):
+    # Made up: 3,000 points in a town, of which only a far one reports on the last day, and one nearer than it is out of reach.
+    hotels = spark.range(300).selectExpr("string(id) as id", "'n' as name", "'c' as country", "'t' as city", "'' as address", "id / 1e4 as latitude", "id / 2e4 as longitude")
+    places = spark.createDataFrame([], "place_id long, country string, city string, latitude double, longitude double, match_rank int")
+    town = spark.range(3000).selectExpr("id % 60 / 1e3 as lat", "id div 60 / 1e3 as lng", "explode(array('d1', 'd2')) as wthr_date", "double(id) as avg_tmpr_c")
+    weather = town.unionByName(spark.createDataFrame([(0.3, 0.0, "d3", 1.0), (0.0, -0.4, "d3", 2.0), (0.6, 0.0, "d4", 3.0)], town.schema))
+    found = geo.nearest_weather(hotels, places, weather)
+    plain = hotels.crossJoin(weather).withColumn("km", geo._distance_km("latitude", "longitude", "lat", "lng")).where("km <= 50")
+    plain = plain.groupBy("id", "wthr_date").agg(F.min("km"), F.min_by("avg_tmpr_c", F.struct("km", "lat", "lng")))
+    assert rows_of(found.select("id", "wthr_date", "distance_km", "avg_tmpr_c").collect()) == rows_of(plain.collect())
+    spots, points = hotels.select("latitude", "longitude"), town.select("lat", "lng").distinct()
+    assert geo.near_pairs(spots, points, 50.0, 4).count() < 100 * 300
+
+
 def test_forecast_is_learned_from_earlier_bookings_and_beats_what_is_booked(spark, sf001):
     bookings = read_table(spark, sf001, "bookings")
     forecast = occupancy.occupancy_forecast(bookings).cache()
