@@ -49,6 +49,21 @@ def test_trees_equal_a_plain_version(settings):
         margin += expected
 
 
+def test_only_the_lighter_child_of_nodes_that_can_split_is_summed():
+    class Counted(TaskRows):
+        asked = 0
+
+        def sums(self, tree, nodes):
+            self.asked += len(nodes)
+            return super().sums(tree, nodes)
+
+    random = np.random.default_rng(3)
+    bins = random.integers(0, 64, (2000, 4)).astype(np.int32)
+    rows = Counted(bins, random.integers(0, 2, 2000).astype(float), np.zeros(2000, bool))
+    (tree,) = boost(rows, Settings(20, 0.1, 1.0), 1, None)
+    assert len(tree.left) > 100 and rows.asked <= len(tree.left) / 2
+
+
 class Losses:
     """Rows that only know how the validation loss goes on."""
 
