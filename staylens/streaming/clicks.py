@@ -10,7 +10,7 @@ from staylens.operators.lookup import bounded_broadcast
 from staylens.plans import clicks as plan
 from staylens.streaming.changelog import finish_snapshot, start_snapshot
 from staylens.streaming.sessions import SESSION_KEYS, present, session_changes
-from staylens.streaming.sinks import Outputs, finish_changelog_tables, run_append, start_changelog_tables, start_export
+from staylens.streaming.sinks import Outputs, document_writer, finish_changelog_tables, run_append, start_changelog_tables, start_export
 from staylens.streaming.sources import parquet_stream
 
 
@@ -93,7 +93,8 @@ def clickstream_tables(
     With ``tables`` each table is a query with its own checkpoint that
     writes only the windows a micro-batch changed (update mode) and folds
     them into the table every ``compact_every`` batches.  With ``export``
-    every update is written as time-stamped JSON documents; a session that
+    every update is written as time-stamped JSON documents, with ``tables``
+    by the same query, so that no window is counted twice; a session that
     is gone, because a late click lengthened it or joined it to another,
     is exported with NULL events.  A ``watermark`` bounds the state.
     Returns table and export paths.
@@ -108,18 +109,20 @@ def clickstream_tables(
     paths["enriched"] = enriched_path
     enriched_schema = spark.read.parquet(enriched_path).schema
 
-    # Stage 2: the table and export queries read the typed, enriched rows as a stream.
+    # Stage 2: the queries of the tables read the typed, enriched rows as a stream.
     def source() -> DataFrame:
         return parquet_stream(spark, enriched_path, enriched_schema, max_files_per_trigger)
 
     # All queries start together and run side by side; each keeps its own checkpoint.
     running: list[StreamingQuery] = []
-    if tables:
-        for name, table in tables_from_enriched(source(), watermark).items():
-            running.append(start_changelog_tables(table, f"{work_dir}/{name}", TABLE_KEYS[name], _outputs(name), compact_every))
-    if export:
-        for name, table in tables_from_enriched(source(), watermark).items():
-            running.append(start_export(table, f"{work_dir}/export", f"{work_dir}/{name}/checkpoint-export", name))
+    for name, table in tables_from_enriched(source(), watermark).items() if tables or export else ():
+        folder = f"{work_dir}/{name}"
+        if tables:
+            documents = document_writer(f"{work_dir}/export", name) if export else None
+            running.append(start_changelog_tables(table, folder, TABLE_KEYS[name], _outputs(name), compact_every, export=documents))
+        else:
+            running.append(start_export(table, f"{work_dir}/export", f"{folder}/checkpoint-export", name))
+        if export:
             paths[f"export/{name}"] = f"{work_dir}/export/table={name}"
     for query in running:
         query.awaitTermination()

@@ -152,18 +152,23 @@ def start_changelog_tables(
     compact_every: int = 10,
     output_mode: str = "update",
     query_name: str | None = None,
+    export: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` writing each micro-batch's changed rows, compacted per key every ``compact_every`` batches.
 
     ``keys`` identify a row of the stream's result (group keys and window
     start).  Changes land in ``changes/batch_id=<n>``; compacted state in
     ``state/batch_id=<n>``; outputs in ``tables/<name>/batch_id=<n>``.
+    ``export`` is called with the written changes of every batch and its id.
     Call ``finish_changelog_tables`` after the query stops so the newest
     changes are compacted too.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{work_dir}/changes/batch_id={batch_id}")
+        path = f"{work_dir}/changes/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if export:
+            export(batch.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
         if batch_id % compact_every == 0:
             compact(batch.sparkSession, work_dir, keys, outputs, batch_id)
 
@@ -198,8 +203,8 @@ def run_append(stream: DataFrame, out_path: str, checkpoint: str, fmt: str = "pa
     return out_path
 
 
-def start_export(stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts") -> StreamingQuery:
-    """Start exporting every update of a windowed table as JSON documents with ``EVENT_TS`` in epoch ms.
+def document_writer(export_root: str, table: str, ts_col: str = "event_ts") -> Callable[[DataFrame, int], None]:
+    """Writes the updates of a windowed table in one micro-batch as JSON documents with ``EVENT_TS`` in epoch ms.
 
     Documents land in ``<export_root>/table=<table>/batch_id=<n>``, one
     folder per micro-batch, rewritten only when that batch is replayed. The
@@ -216,4 +221,10 @@ def start_export(stream: DataFrame, export_root: str, checkpoint: str, table: st
         )
         docs.write.mode("overwrite").text(f"{export_root}/table={table}/batch_id={batch_id}")
 
+    return write
+
+
+def start_export(stream: DataFrame, export_root: str, checkpoint: str, table: str, ts_col: str = "event_ts") -> StreamingQuery:
+    """Start exporting every update of a windowed table as JSON documents (see ``document_writer``)."""
+    write = document_writer(export_root, table, ts_col)
     return stream.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -19,7 +19,9 @@ from staylens.streaming.bookings import booking_stream
 from staylens.streaming.changelog import snapshot_table
 from staylens.streaming.levels import keep_asof_hours, level_traffic, newest_hours
 from staylens.streaming.sessions import SESSION_KEYS, present, session_changes
-from staylens.streaming.sinks import changed_rows, compact, latest_version, run_changelog_tables, run_to_tables
+from staylens.streaming.sinks import (
+    changed_rows, compact, document_writer, finish_changelog_tables, latest_version, run_changelog_tables, run_to_tables, start_changelog_tables,
+)
 from staylens.streaming.sources import parquet_stream
 from staylens.streaming.weather import city_weather_stream
 from tests.conftest import rows_of
@@ -230,6 +232,17 @@ def test_click_pipeline_keeps_tables_and_exports_their_updates(spark, data_root)
     assert rows["events_per_min"]["rows"] == click_jobs.events_per_min(spark, f"{data_root}/sf0.001").count()
 
 
+def test_one_query_keeps_a_table_and_exports_its_updates(spark, data_root, scratch):
+    source = parquet_stream(spark, f"{data_root}/sf0.001/clickstream.parquet")
+    counts = click_plan.events_per_min(click_plan.clicks(source))
+    keys, outputs = ["userid", "event_ts"], {"events": lambda rows: rows}
+    start_changelog_tables(counts, f"{scratch}/work", keys, outputs, export=document_writer(f"{scratch}/documents", "events")).awaitTermination()
+    kept = spark.read.parquet(finish_changelog_tables(spark, f"{scratch}/work", keys, outputs)["events"])
+    read = "from_json(value, 'userid long, events long, EVENT_TS long') as d"
+    documents = spark.read.text(f"{scratch}/documents").selectExpr(read).selectExpr("d.userid", "d.events", "d.EVENT_TS")
+    assert rows_of(documents.collect()) == rows_of(kept.selectExpr("userid", "events", "unix_millis(event_ts)").collect())
+
+
 def test_late_clicks_and_late_user_changes_correct_reported_hours(spark, sf001, scratch):
     clicks, users = read_table(spark, sf001, "clickstream"), read_table(spark, sf001, "user_updates")
     # Later user changes come first, and clicks of all hours in both deliveries.
