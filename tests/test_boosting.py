@@ -104,6 +104,36 @@ def test_one_task_and_many_give_the_same_trees(spark, sf001, scratch, monkeypatc
     assert again.where(F.col("probability").isNull() == q.complete()).count() == 0
 
 
+def test_small_nodes_are_finished_in_tasks(spark, sf001, monkeypatch):
+    passes, sums = [], boosting.SharedRows.sums
+    monkeypatch.setattr(boosting.SharedRows, "sums", lambda rows, tree, nodes: passes.append(len(nodes)) or sums(rows, tree, nodes))
+    train = q.fit_rows(jobs.train_test_split(spark, sf001)).drop("split")
+    fits, asked = [], []
+    for task_rows in (10**6, 0, train.count() // 2):
+        passes.clear()
+        fits.append(q.fit_boosted(train, Settings(20, 0.3, 0.2), 1, task_rows).trees[0])
+        asked.append(len(passes))
+    for other in fits[1:]:
+        assert all(np.array_equal(x, y) for x, y in zip(vars(fits[0]).values(), vars(other).values(), strict=True))
+    # Every level needs a pass over all rows only as long as a node is large.
+    assert asked[0] == 0 and 1 <= asked[2] <= asked[1] / 2
+
+
+def test_validation_loss_is_the_same_in_one_task_and_many(spark, sf001):
+    train = q.fit_rows(jobs.train_test_split(spark, sf001)).drop("split")
+    binned = boosting.with_bins(train, q.MODEL_FEATURES, boosting.cut_points(train, q.MODEL_FEATURES), q.LABEL, q.validates(train.columns))
+    table = binned.toPandas()
+    alone = TaskRows(np.stack(table["bins"]), table["label"].to_numpy(), table["held"].to_numpy())
+    shared = boosting.SharedRows(binned.repartition(3), len(q.MODEL_FEATURES))
+    for _ in range(2):
+        assert np.isclose(alone.begin(), shared.begin(), atol=1e-5)
+        tree = boosting.grow(alone, Settings(3, 0.3))
+        alone.add(tree)
+        shared.add(tree)
+    assert np.isclose(alone.begin(), shared.begin(), atol=1e-5) and alone.begin() < 0.69
+    shared.close()
+
+
 def test_boosted_trees_job(spark, sf001):
     row = jobs.boosted_trees(spark, sf001).first()
     assert 1 <= row["rounds"] <= q.MAX_ROUNDS and row["test_auc"] >= 0.7 and row["validation_auc"] <= 1
