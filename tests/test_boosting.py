@@ -134,6 +134,15 @@ def test_validation_loss_is_the_same_in_one_task_and_many(spark, sf001):
     shared.close()
 
 
+def test_models_are_saved_and_loaded_a_few_trees_at_a_time(spark, scratch, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_WRITE", 2)
+    trees = [Tree(value=np.array([float(i)])) for i in range(11)]
+    BoostedTrees(["alcohol"], [np.array([9.5])], trees).save(spark, f"{scratch}/model")
+    files = spark.read.parquet(f"{scratch}/model/trees").groupBy(F.input_file_name()).count().collect()
+    assert max(row["count"] for row in files) <= 2
+    assert [tree.value[0] for tree in BoostedTrees.load(spark, f"{scratch}/model").trees] == list(range(11))
+
+
 def test_boosted_trees_job(spark, sf001):
     row = jobs.boosted_trees(spark, sf001).first()
     assert 1 <= row["rounds"] <= q.MAX_ROUNDS and row["test_auc"] >= 0.7 and row["validation_auc"] <= 1
