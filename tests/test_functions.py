@@ -31,6 +31,11 @@ def test_geohash_golden_values(spark):
     assert [r.swapped for r in out] == [g[2] for g in GOLDEN]
 
 
+def test_geohash_is_compiled(spark):
+    df = spark.range(3).select(geohash(F.col("id") * 1.5, F.col("id") * 2.5).alias("g"))
+    assert "*(1) Project" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_geohash_null_nan_and_range(spark):
     rows = [(None, 1.0), (1.0, None), (float("nan"), 1.0), (91.0, 0.0), (0.0, 180.5), (90.0, 180.0), (-90.0, -180.0)]
     out = [r.g for r in spark.createDataFrame(rows, "lat double, lon double").select(geohash("lat", "lon").alias("g")).collect()]
