@@ -134,6 +134,32 @@ def test_validation_loss_is_the_same_in_one_task_and_many(spark, sf001):
     shared.close()
 
 
+def test_every_trial_is_a_job_that_waits_for_no_other(spark, sf001):
+    train = q.fit_rows(jobs.train_test_split(spark, sf001)).drop("split")
+    rows = boosting.with_bins(train, q.MODEL_FEATURES, boosting.cut_points(train, q.MODEL_FEATURES), q.LABEL, q.validates(train.columns)).persist()
+    rows.count()
+    trials = [Settings(3, rate) for rate in (0.3, 0.9, 0.1, 0.5, 0.7)]
+    spark.sparkContext.setJobGroup("trials", "trials")
+    try:
+        found = boosting.run_trials(rows, trials, 20, 5, 2)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("trials")) >= len(trials)
+    assert found == [boosting.run_trials(rows, [trial], 20, 5, 1)[0] for trial in trials]
+    rows.unpersist()
+
+
+def test_large_nodes_are_summed_like_small_ones():
+    random = np.random.default_rng(4)
+    bins, label = random.integers(0, 8, (3000, 5)), random.integers(0, 2, 3000).astype(float)
+    rows = TaskRows(bins, label, np.zeros(3000, bool), 8)
+    rows.begin()
+    sums = rows.sums(Tree(), np.zeros(1, np.int64))
+    for feature in range(5):
+        for part, slope in enumerate(rows.slopes):
+            assert np.array_equal(sums[0, feature, :, part], [slope[bins[:, feature] == b].sum() for b in range(8)])
+
+
 def test_models_are_saved_and_loaded_a_few_trees_at_a_time(spark, scratch, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_WRITE", 2)
     trees = [Tree(value=np.array([float(i)])) for i in range(11)]
