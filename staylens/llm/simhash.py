op7_simhash_dedup: let fewer fingerprints without a neighbour through

Symptom: Shuffled data grew faster than the documents, from 62 MB on 0.10 GB to 447 MB on 0.51 GB (power 1.23).
Evidence: The filter before the search let through 21,109 of 235,850 fingerprints, though only 5,208 have a neighbour; each then lists about 560 points. Of 47,223 it let through 3,062.
Fix: Fingerprints are now kept if they equal another one in whole blocks of bits, first by 20 short keys, then by 56 longer ones. A window finds them with one shuffle instead of two.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 387 -> 353 s, shuffle 0.71 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 3385 -> 1413 s, shuffle 18.27 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 570 -> 269 MB; with hot keys, at 0.6 GB of input CPU 454 -> 364 s, shuffle 0.87 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -13,13 +13,13 @@ radius, the odd ones the smaller.
 
 from __future__ import annotations
 
-from itertools import combinations, repeat
+from itertools import combinations, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import in_slices, words_of
@@ -68,6 +68,11 @@ def hashed(shingles: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(HASH_SEED)), np.uint64, len(texts))
 
 
+def signed(mask: int) -> int:
+    """The signed long with the same 64 bits."""
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def flips(radius: int, bits: int) -> list[list[int]]:
     """Bit masks by which fingerprints with an odd and with an even number of set bits reach their points.
 
@@ -78,7 +83,6 @@ def flips(radius: int, bits: int) -> list[list[int]]:
     halves = [range(bits // 2), range(bits // 2, bits)]
     masks = [sum(1 << i for i in chosen) for n in range(small + 1) for chosen in combinations(range(bits), n)]
     wide = [sum(1 << i for i in chosen) for half in halves for chosen in combinations(half, large)] if large > small else []
-    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     return [[signed(m) for m in masks], [signed(m) for m in masks + wide]]
 
 
@@ -88,20 +92,28 @@ def points(value: Column, radius: int, bits: int) -> Column:
     return F.when(F.bit_count(value) % 2 == 1, odd).otherwise(even)
 
 
+def agreeing(prints: DataFrame, radius: int, blocks: int) -> DataFrame:
+    """Those of the distinct ``prints`` (column fp) that equal another one in all but ``radius`` of ``blocks`` blocks of bits.
+
+    A fingerprint within ``radius`` bits of another one is always among them.
+    """
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [sum((1 << end) - (1 << start) for start, end in kept) for kept in combinations(pairwise(edges), blocks - radius)]
+    # The bits of different blocks are rarely equal, and then only let a fingerprint through.
+    bits = F.explode(F.transform(F.lit([signed(mask) for mask in masks]), lambda mask: F.col("fp").bitwiseAND(mask))).alias("bits")
+    sharing = F.count("*").over(Window.partitionBy("bits")).alias("sharing")
+    return prints.select("fp", bits).select("fp", sharing).where("sharing > 1").select("fp").distinct()
+
+
 def crowded(prints: DataFrame, radius: int) -> DataFrame:
     """Those of the distinct ``prints`` (column fp) that may have a neighbour within ``radius``.
 
-    One half of two such fingerprints differs in at most half as many bits,
-    so they meet on a point around one of their halves. This takes few
-    points, and spares the many around most fingerprints that have no
-    neighbour.
+    This spares the many points around most fingerprints that have no
+    neighbour. A few short keys sort out most of them. Among very many
+    fingerprints short keys also agree by chance, so those left are compared
+    by more and longer ones.
     """
-    low, high = F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32)
-    met = prints.select("fp", F.explode(points(low, radius // 2, 32)).alias("point")).withColumn("half", F.lit(0)).union(
-        prints.select("fp", F.explode(points(high, radius // 2, 32)).alias("point")).withColumn("half", F.lit(1))
-    )
-    shared = met.groupBy("half", "point").agg(F.min("fp").alias("first"), F.max("fp").alias("last")).where("first != last")
-    return met.join(shared, ["half", "point"], "left_semi").select("fp").distinct()
+    return agreeing(agreeing(prints, radius, radius + 3), radius, radius + 5)
 
 
 def links(prints: DataFrame, radius: int) -> DataFrame:

@@ -101,6 +101,18 @@ def test_every_pair_within_three_bits_meets():
         assert points[0] & points[1]
 
 
+def test_only_fingerprints_that_may_have_a_neighbour_are_crowded(spark):
+    draw = random.Random(2)
+    one, near, half = (draw.getrandbits(62) for _ in range(3))
+    alone = [half, half ^ 0x7FFFFFFF << 32]
+    for radius in (1, 2, 3):
+        for _ in range(10):
+            other = near ^ sum(1 << bit for bit in draw.sample(range(63), radius))
+            prints = spark.createDataFrame([(fp,) for fp in (one, near, other, *alone)], "fp long")
+            assert {row["fp"] for row in simhash.crowded(prints, radius).collect()} == {near, other}
+    assert simhash.crowded(prints, 0).count() == 0
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = simhash.first_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
