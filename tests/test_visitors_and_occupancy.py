@@ -72,6 +72,20 @@ def test_nearest_weather_compares_few_of_many_dense_points(spark):
     assert geo.near_pairs(spots, points, 50.0, 4).count() < 100 * 300
 
 
+def test_nearest_weather_reads_only_lacking_days_again(spark):
+    # Made up: five points near one hotel. The farthest alone reports on d2, and one reading has no date.
+    hotels = spark.createDataFrame([("1", "n", "c", "t", "", 0.0, 0.0)] * 2, geo.HOTEL_SCHEMA)
+    places = spark.createDataFrame([], "place_id long, country string, city string, latitude double, longitude double, match_rank int")
+    readings = [(0.01 * n, 0.0, "d1", float(n)) for n in range(1, 6)] + [(0.05, 0.0, "d2", 7.0), (0.05, 0.0, "d2", 9.0), (0.02, 0.0, None, 4.0), (0.01, 0.0, "d3", None)]
+    weather = spark.createDataFrame(readings, "lat double, lng double, wthr_date string, avg_tmpr_c double")
+    found = geo.nearest_weather(hotels, places, weather)
+    assert {(row["wthr_date"], row["avg_tmpr_c"]) for row in found.collect()} == {("d1", 1.0), ("d2", 8.0), (None, 4.0)} and found.count() == 3
+    daily = spark.createDataFrame([("d1",), ("d1",), ("d2",), (None,)], "wthr_date string")
+    days = weather.select("wthr_date")
+    assert {row[0] for row in geo.lacking_days(days, daily, 2).collect()} == {"d2", "d3", None}
+    assert geo.lacking_days(days, daily, 0).isEmpty()
+
+
 def test_forecast_is_learned_from_earlier_bookings_and_beats_what_is_booked(spark, sf001):
     bookings = read_table(spark, sf001, "bookings")
     forecast = occupancy.occupancy_forecast(bookings).cache()
