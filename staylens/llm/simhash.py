op7_simhash_dedup: link near copies without gathering them in lists

Symptom: Linking the fingerprints that meet on a point took more CPU time than any other step outside Python.
Evidence: Of 4.5 million points nearly all hold one fingerprint, yet each got a list and a struct, before and after the shuffle: 12 CPU seconds and 61 MB on 0.51 GB.
Fix: A window now takes the nearest fingerprint of each point. Its tasks keep a fixed number, so that none has to sort a large part.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 387 -> 353 s, shuffle 0.71 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 3385 -> 1413 s, shuffle 18.27 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 570 -> 269 MB; with hot keys, at 0.6 GB of input CPU 454 -> 364 s, shuffle 0.87 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -123,11 +123,12 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     ball around it, so their number has a fixed bound.
     """
     # A few bytes of fingerprints become many points, so they are spread before, not by their own size.
-    spread = crowded(prints, radius).repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
-    met = spread.select("fp", F.explode(points(F.col("fp"), radius, 64)).alias("point"))
-    near = F.struct(F.bit_count(F.col("fp").bitwiseXOR(F.col("point"))).alias("flips"), "fp")
-    groups = met.groupBy("point").agg(F.min(near)["fp"].alias("a"), F.collect_list("fp").alias("members")).where(F.size("members") > 1)
-    pairs = groups.select("a", F.explode("members").alias("b")).where("a != b").distinct()
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = crowded(prints, radius).repartition(parts, F.xxhash64("fp"))
+    # With a fixed number of parts, Spark doesn't merge them into few large ones to sort.
+    met = spread.select("fp", F.explode(points(F.col("fp"), radius, 64)).alias("point")).repartition(parts, "point")
+    by_distance = Window.partitionBy("point").orderBy(F.bit_count(F.col("fp").bitwiseXOR(F.col("point"))), "fp")
+    pairs = met.select(F.first("fp").over(by_distance).alias("a"), F.col("fp").alias("b")).where("a != b").distinct()
     return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= radius)
 
 

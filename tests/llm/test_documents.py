@@ -113,6 +113,14 @@ def test_only_fingerprints_that_may_have_a_neighbour_are_crowded(spark):
     assert simhash.crowded(prints, 0).count() == 0
 
 
+def test_fingerprints_on_one_point_are_linked_to_the_nearest_without_gathering_them(spark):
+    prints = spark.createDataFrame([(0b1,), (0b10,), (0b100,), (0b111,), (0xFFFF << 20,)], "fp long")
+    found = simhash.links(prints, 3)
+    assert {fp for row in found.collect() for fp in row} == {0b1, 0b10, 0b100, 0b111}
+    assert all((row["a"] ^ row["b"]).bit_count() <= 3 for row in found.collect())
+    assert "collect_list" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_one_of_each_group_stays(odd_docs):
     kept = simhash.first_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
